@@ -14,8 +14,16 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schema as S
+from ..operators import constraints as C
+from ..operators import dead_letters as DL
 from ..operators import validate as V
-from ..sources.tables import Tables
+from ..operators.dimensions import load_sessions as load_sessions_op
+from ..operators.dimensions import load_users as load_users_op
+from ..operators.ingest import IngestRun, ingest_raw
+from ..operators.warehouse import Warehouse, drop_months_before, layout_events
+from ..operators.warehouse import append_events as append_events_op
+from ..session import new_run_dir
+from ..sources.tables import Tables, read_events_table
 from . import reports as R
 
 
@@ -120,3 +128,156 @@ def pack_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def typed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.typed_events(Tables(spark, tables_dir).event_log)
+
+
+# --- constraints -----------------------------------------------------------
+
+def user_batch_violations(spark: SparkSession, tables_dir: str, as_of: datetime = S.SAMPLE_AS_OF) -> DataFrame:
+    return C.user_batch_violations(Tables(spark, tables_dir).user_batch, as_of)
+
+
+def event_log_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.event_log_violations(Tables(spark, tables_dir).event_log)
+
+
+def duplicate_event_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.duplicate_event_keys(Tables(spark, tables_dir).event_log)
+
+
+def duplicate_batch_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return C.duplicate_batch_keys(t.user_batch, t.web_users, t.session_batch, t.web_sessions)
+
+
+def orphan_sessions(spark: SparkSession, tables_dir: str, as_of: datetime = S.SAMPLE_AS_OF) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return C.orphan_sessions(t.web_sessions, t.session_batch, t.web_users, t.user_batch, as_of)
+
+
+def orphan_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return C.orphan_events(t.event_log, t.web_sessions, t.web_users)
+
+
+def session_user_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return C.session_user_mismatch(t.event_log, t.web_sessions)
+
+
+# --- dead letters ----------------------------------------------------------
+
+def dead_letter_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return DL.dead_letter_lookup(Tables(spark, tables_dir).broken_events)
+
+
+def dead_letter_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return DL.dead_letter_repeats(Tables(spark, tables_dir).broken_events)
+
+
+def dead_letter_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return DL.dead_letter_error_summary(Tables(spark, tables_dir).broken_events)
+
+
+# --- loading and ingestion (these write to a new run folder) ---------------
+
+def _load_dimensions(spark: SparkSession, tables_dir: str, run_dir: str, as_of: datetime) -> Warehouse:
+    """Copy the stored tables into a new warehouse, then load the user batch
+    and, against the users table that results, the session batch."""
+    t = Tables(spark, tables_dir)
+    wh = Warehouse.from_tables(spark, tables_dir, f"{run_dir}/warehouse")
+    users = load_users_op(wh.users(), t.user_batch, as_of)
+    users.inserted.write.mode("append").parquet(wh.path("users"))
+    users.quarantined.write.mode("append").parquet(f"{run_dir}/quarantine/users")
+    sessions = load_sessions_op(wh.sessions(), t.session_batch, wh.users(), as_of)
+    sessions.inserted.write.mode("append").parquet(wh.path("sessions"))
+    sessions.quarantined.write.mode("append").parquet(f"{run_dir}/quarantine/sessions")
+    return wh
+
+
+def load_users(spark: SparkSession, tables_dir: str, as_of: datetime = S.SAMPLE_AS_OF) -> DataFrame:
+    """The users table after inserting the user batch."""
+    run_dir = new_run_dir(spark, "load-users")
+    t = Tables(spark, tables_dir)
+    wh = Warehouse.from_tables(spark, tables_dir, f"{run_dir}/warehouse", include=("users",))
+    result = load_users_op(wh.users(), t.user_batch, as_of)
+    result.inserted.write.mode("append").parquet(wh.path("users"))
+    result.quarantined.write.mode("append").parquet(f"{run_dir}/quarantine/users")
+    return wh.users()
+
+
+def load_sessions(spark: SparkSession, tables_dir: str, as_of: datetime = S.SAMPLE_AS_OF) -> DataFrame:
+    """The sessions table after loading users, then sessions."""
+    run_dir = new_run_dir(spark, "load-sessions")
+    return _load_dimensions(spark, tables_dir, run_dir, as_of).sessions()
+
+
+def _ingest(spark: SparkSession, tables_dir: str, label: str, as_of: datetime) -> tuple[Warehouse, IngestRun]:
+    run_dir = new_run_dir(spark, label)
+    wh = _load_dimensions(spark, tables_dir, run_dir, as_of)
+    run = ingest_raw(spark, Tables(spark, tables_dir).raw_events, wh, f"{run_dir}/ingest")
+    return wh, run
+
+
+def ingest_raw_events(spark: SparkSession, tables_dir: str, as_of: datetime = S.SAMPLE_AS_OF) -> DataFrame:
+    """The events appended by one ingestion run of the raw feed."""
+    return _ingest(spark, tables_dir, "ingest", as_of)[1].accepted()
+
+
+def dead_letter_rows(spark: SparkSession, tables_dir: str, as_of: datetime = S.SAMPLE_AS_OF) -> DataFrame:
+    """The dead letters appended by one ingestion run of the raw feed."""
+    return _ingest(spark, tables_dir, "ingest", as_of)[1].dead_letters()
+
+
+def ingest_counts(spark: SparkSession, tables_dir: str, as_of: datetime = S.SAMPLE_AS_OF) -> DataFrame:
+    return _ingest(spark, tables_dir, "ingest", as_of)[1].counts()
+
+
+def events_by_type_after_ingest(spark: SparkSession, tables_dir: str, as_of: datetime = S.SAMPLE_AS_OF) -> DataFrame:
+    """The daily run: load users and sessions, ingest the feed, then report
+    the traffic mix over the updated events table."""
+    wh, _ = _ingest(spark, tables_dir, "daily", as_of)
+    return R.events_by_type(wh.events())
+
+
+def replay_dead_letters(spark: SparkSession, tables_dir: str, as_of: datetime = S.SAMPLE_AS_OF) -> DataFrame:
+    """Stored dead letters that pass after repair and are loaded as events."""
+    run_dir = new_run_dir(spark, "replay")
+    wh = _load_dimensions(spark, tables_dir, run_dir, as_of)
+    run = DL.replay_dead_letters(spark, Tables(spark, tables_dir).broken_events, wh, f"{run_dir}/replay")
+    return run.accepted()
+
+
+def append_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the stored events, as one batch, to a new events table."""
+    run_dir = new_run_dir(spark, "append")
+    t = Tables(spark, tables_dir)
+    return append_events_op(
+        spark, t.event_log, f"{run_dir}/events", t.web_sessions, t.web_users, f"{run_dir}/staging"
+    )
+
+
+def layout_event_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The events table rewritten for time, type and user lookups."""
+    path = f"{new_run_dir(spark, 'layout')}/events"
+    layout_events(Tables(spark, tables_dir).event_log, path)
+    return read_events_table(spark, path)
+
+
+RETENTION_CUTOFF = datetime(2026, 2, 10, tzinfo=S.SAMPLE_AS_OF.tzinfo)
+
+
+def retention_drop_months(spark: SparkSession, tables_dir: str, cutoff: datetime = RETENTION_CUTOFF) -> DataFrame:
+    """Load the events into a managed month-partitioned table, drop the
+    months wholly before the cutoff, and report the rows of the kept months."""
+    run_dir = new_run_dir(spark, "retention")
+    database = "eventide_" + run_dir.rsplit("-", 1)[1]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{run_dir}/warehouse'")
+    table = f"{database}.events"
+    (
+        Tables(spark, tables_dir).event_log.select(*S.EVENT_COLUMNS)
+        .sortWithinPartitions("event_month", "occurred_at")
+        .write.partitionBy("event_month").format("parquet").saveAsTable(table)
+    )
+    dropped = drop_months_before(spark, table, cutoff)
+    spark.createDataFrame([(m,) for m in dropped], "event_month date").write.parquet(f"{run_dir}/dropped_months")
+    return R.rows_per_month(spark.table(table))
