@@ -102,7 +102,7 @@ def parsed_payloads(raw: DataFrame, text: str = "raw_json", arrival: str = "rece
     ``_tag_ok``. The JSON text is parsed once per row.
     """
     src = raw.select("*", J.parse(_c(text)).alias("_v"))
-    obj = J.is_object(_c(text), F.col("_v"))
+    obj = F.coalesce(J.is_object(_c(text), F.col("_v")), F.lit(False))
     tag = J.as_type(J.field(F.col("_v"), "event_type"), "string")
     names = ["event_id", "session_id", "user_id", "occurred_at", *_FIELD_RULES]
     # Variant values and their JSON kinds, once per field.
@@ -139,7 +139,7 @@ def parsed_payloads(raw: DataFrame, text: str = "raw_json", arrival: str = "rece
         cols += [value.alias(f"_val_{name}"), ok.alias(f"_ok_{name}")]
 
     step = step.select(*raw.columns, "_object", "_tag", *cols)
-    tag_ok = F.col("_object") & F.col("_tag").isin(*S.EVENT_TYPES)
+    tag_ok = F.col("_object") & F.coalesce(F.col("_tag").isin(*S.EVENT_TYPES), F.lit(False))
     keep = [F.when(tag_ok, F.col(f"_val_{n}")).alias(n) for n in names]
     oks = [F.col(f"_ok_{n}") for n in names]
     return step.select(
