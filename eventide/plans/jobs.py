@@ -20,10 +20,14 @@ from ..operators import validate as V
 from ..operators.dimensions import load_sessions as load_sessions_op
 from ..operators.dimensions import load_users as load_users_op
 from ..operators.ingest import IngestRun, ingest_raw
-from ..operators.warehouse import Warehouse, drop_months_before, layout_events
+from ..operators.seed import seed_events as seed_events_op
+from ..operators.seed import seed_month_counts as seed_month_counts_op
+from ..operators.warehouse import Warehouse, drop_months_before, layout_events, write_events
 from ..operators.warehouse import append_events as append_events_op
 from ..session import new_run_dir
-from ..sources.tables import Tables, read_events_table
+from ..sources.tables import Tables, read_events_table, read_stream_table
+from ..streaming import reports as SR
+from ..streaming.ingest import StreamIngest
 from . import reports as R
 
 
@@ -281,3 +285,79 @@ def retention_drop_months(spark: SparkSession, tables_dir: str, cutoff: datetime
     dropped = drop_months_before(spark, table, cutoff)
     spark.createDataFrame([(m,) for m in dropped], "event_month date").write.parquet(f"{run_dir}/dropped_months")
     return R.rows_per_month(spark.table(table))
+
+
+# --- streaming (each run keeps its checkpoint in a new run folder) ---------
+
+def _stream_ingest(spark: SparkSession, tables_dir: str, label: str, as_of: datetime) -> StreamIngest:
+    run_dir = new_run_dir(spark, label)
+    wh = _load_dimensions(spark, tables_dir, run_dir, as_of)
+    ingest = StreamIngest(spark, wh, f"{run_dir}/stream")
+    ingest.run_until_done(read_stream_table(spark, tables_dir, "raw_events"))
+    return ingest
+
+
+def stream_ingest_raw_events(spark: SparkSession, tables_dir: str, as_of: datetime = S.SAMPLE_AS_OF) -> DataFrame:
+    """The raw feed ingested as a stream; the events the stream appended."""
+    return _stream_ingest(spark, tables_dir, "stream-ingest", as_of).accepted()
+
+
+def stream_dead_letter_rows(spark: SparkSession, tables_dir: str, as_of: datetime = S.SAMPLE_AS_OF) -> DataFrame:
+    """The raw feed ingested as a stream; the dead letters the stream appended."""
+    return _stream_ingest(spark, tables_dir, "stream-ingest", as_of).dead_letters()
+
+
+def stream_ingest_bounded(
+    spark: SparkSession,
+    tables_dir: str,
+    max_files_per_trigger: int = 1,
+    duration_s: float = 0,
+    total_rows: int = 0,
+) -> DataFrame:
+    """Streaming ingestion against the stored users and sessions with bounds
+    on batch size (files per micro-batch), run time and total rows; 0 lifts
+    the time and total bounds."""
+    run_dir = new_run_dir(spark, "stream-bounded")
+    wh = Warehouse.from_tables(spark, tables_dir, f"{run_dir}/warehouse")
+    ingest = StreamIngest(spark, wh, f"{run_dir}/stream")
+    stream = read_stream_table(spark, tables_dir, "raw_events", max_files_per_trigger)
+    ingest.run_bounded(stream, duration_s=duration_s, total_rows=total_rows)
+    return ingest.accepted()
+
+
+def stream_events_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run_dir = new_run_dir(spark, "stream-by-type")
+    result = SR.stream_events_by_type(spark, read_stream_table(spark, tables_dir, "event_log"), run_dir)
+    return SR.latest_events_by_type(result)
+
+
+def stream_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run_dir = new_run_dir(spark, "stream-hourly")
+    result = SR.stream_hourly_counts(spark, read_stream_table(spark, tables_dir, "event_log"), run_dir)
+    return SR.current_hourly_counts(result)
+
+
+def stream_error_rate_top_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run_dir = new_run_dir(spark, "stream-top-users")
+    t = Tables(spark, tables_dir)
+    result = SR.stream_error_rate_top_users(
+        spark, read_stream_table(spark, tables_dir, "event_log"), t.web_users, t.web_sessions, run_dir
+    )
+    return SR.latest_top_users(result)
+
+
+# --- seeding -----------------------------------------------------------------
+
+SEED_ROWS = 1_000_000
+
+
+def seed_events(spark: SparkSession, tables_dir: str, n: int = SEED_ROWS, as_of: datetime = S.SAMPLE_AS_OF, seed: int = 42) -> DataFrame:
+    """N stand-in events on the stored sessions, written month-partitioned."""
+    path = f"{new_run_dir(spark, 'seed')}/events"
+    write_events(seed_events_op(spark, Tables(spark, tables_dir).web_sessions, n, as_of, seed), path)
+    return read_events_table(spark, path)
+
+
+def seed_month_counts(spark: SparkSession, tables_dir: str, n: int = SEED_ROWS, as_of: datetime = S.SAMPLE_AS_OF, seed: int = 42) -> DataFrame:
+    """Seed N events, then count them per monthly partition."""
+    return seed_month_counts_op(seed_events(spark, tables_dir, n, as_of, seed), n)

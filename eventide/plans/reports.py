@@ -137,18 +137,17 @@ EVENTS_HOURLY_MATRIX_24H_SQL = _MATRIX_SQL.format(
 
 # --- error rates -----------------------------------------------------------
 
-def user_error_rates(users: DataFrame, sessions: DataFrame, events: DataFrame) -> DataFrame:
-    """Event and error counts per user, each event counted for its session's user.
-
-    Events are first counted per session: the partial aggregate collapses a
-    hot session inside every task, and the joins then see one row per session
-    instead of one per event. Events of unknown sessions, and sessions of
-    unknown users, drop out at the inner joins.
-    """
-    per_session = events.groupBy("session_id").agg(
+def session_counts(events: DataFrame) -> DataFrame:
+    """Events and error events per session."""
+    return events.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col("event_type") == "error", F.lit(1))).alias("e"),
     )
+
+
+def rates_from_session_counts(per_session: DataFrame, users: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per-user totals and error rate from per-session counts ``(session_id,
+    n, e)``, each session counted for its owner."""
     per_user = (
         per_session.join(sessions.select("session_id", "user_id"), "session_id")
         .groupBy("user_id")
@@ -164,17 +163,26 @@ def user_error_rates(users: DataFrame, sessions: DataFrame, events: DataFrame) -
     )
 
 
-def error_rate_top_users(users: DataFrame, sessions: DataFrame, events: DataFrame, k: int = 10) -> DataFrame:
-    """The k users with the highest rounded error rate, then volume, then id.
+def rank_by_error_rate(rates: DataFrame, k: int = 10) -> DataFrame:
+    """``orderBy().limit()`` plans as a top-k (TakeOrderedAndProject): each
+    task keeps k rows, and no full sort happens."""
+    return rates.orderBy(F.desc("error_rate_pct"), F.desc("total_events"), F.asc("user_id")).limit(k)
+
 
-    ``orderBy().limit()`` plans as a top-k (TakeOrderedAndProject): each task
-    keeps k rows, and no full sort happens.
+def user_error_rates(users: DataFrame, sessions: DataFrame, events: DataFrame) -> DataFrame:
+    """Event and error counts per user, each event counted for its session's user.
+
+    Events are first counted per session: the partial aggregate collapses a
+    hot session inside every task, and the joins then see one row per session
+    instead of one per event. Events of unknown sessions, and sessions of
+    unknown users, drop out at the inner joins.
     """
-    return (
-        user_error_rates(users, sessions, events)
-        .orderBy(F.desc("error_rate_pct"), F.desc("total_events"), F.asc("user_id"))
-        .limit(k)
-    )
+    return rates_from_session_counts(session_counts(events), users, sessions)
+
+
+def error_rate_top_users(users: DataFrame, sessions: DataFrame, events: DataFrame, k: int = 10) -> DataFrame:
+    """The k users with the highest rounded error rate, then volume, then id."""
+    return rank_by_error_rate(user_error_rates(users, sessions, events), k)
 
 
 def error_rate_chart_rows(users: DataFrame, sessions: DataFrame, events: DataFrame, k: int = 10, threshold: float = 10.0) -> DataFrame:

@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from .. import schema as S
-from ..session import configure
+from ..session import configure, hadoop_fs
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, jpath = hadoop_fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 # Stored and incoming tables of a folder, with their schemas.
 TABLES: dict[str, StructType] = {
@@ -35,12 +40,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table read as a stream of its files, with the declared schema."""
+    """A table read as a stream of its files, with the declared schema.
+
+    A dataset that is a folder streams its files as they appear; a dataset
+    that is one file streams from the folder of tables, filtered to it.
+    """
     configure(spark)
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def read_events_table(spark: SparkSession, path: str) -> DataFrame:
