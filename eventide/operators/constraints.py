@@ -164,3 +164,87 @@ def session_user_mismatch(events: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+USER_BATCH_VIOLATIONS_SQL = """
+SELECT batch_row, user_id, 'not_null:user_id' AS rule FROM user_batch WHERE user_id IS NULL
+UNION ALL
+SELECT batch_row, user_id, 'not_null:platform' FROM user_batch WHERE platform IS NULL
+UNION ALL
+SELECT batch_row, user_id, 'not_allowed:platform' FROM user_batch
+WHERE platform IS NOT NULL AND platform NOT IN ('web', 'mobile', 'api')
+"""
+
+EVENT_LOG_VIOLATIONS_SQL = """
+SELECT event_id, occurred_at, rule FROM (
+  SELECT event_id, occurred_at, 'not_null:event_id' AS rule FROM event_log WHERE event_id IS NULL
+  UNION ALL SELECT event_id, occurred_at, 'not_null:session_id' FROM event_log WHERE session_id IS NULL
+  UNION ALL SELECT event_id, occurred_at, 'not_null:user_id' FROM event_log WHERE user_id IS NULL
+  UNION ALL SELECT event_id, occurred_at, 'not_null:event_type' FROM event_log WHERE event_type IS NULL
+  UNION ALL SELECT event_id, occurred_at, 'not_null:occurred_at' FROM event_log WHERE occurred_at IS NULL
+  UNION ALL SELECT event_id, occurred_at, 'not_null:properties' FROM event_log WHERE properties IS NULL
+  UNION ALL SELECT event_id, occurred_at, 'not_null:event_month' FROM event_log WHERE event_month IS NULL
+  UNION ALL SELECT event_id, occurred_at, 'not_allowed:event_type' FROM event_log
+    WHERE event_type NOT IN ('page_view', 'click', 'purchase', 'signup', 'error')
+  UNION ALL SELECT event_id, occurred_at, 'wrong_month:event_month' FROM event_log
+    WHERE event_month <> CAST(date_trunc('month', occurred_at AT TIME ZONE 'UTC') AS DATE)
+  UNION ALL SELECT event_id, occurred_at, 'not_object:properties' FROM event_log
+    WHERE properties IS NOT NULL AND coalesce(json_type(try_cast(properties AS JSON)), '') <> 'OBJECT'
+)
+"""
+
+DUPLICATE_EVENT_KEYS_SQL = """
+SELECT event_id, occurred_at, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT (event_id, session_id, user_id, event_type, occurred_at, properties, event_month)) AS BIGINT)
+         AS distinct_rows
+FROM event_log
+GROUP BY event_id, occurred_at
+HAVING count(*) > 1
+"""
+
+_BATCH_KEYS_SQL = """
+SELECT '{table}' AS table_name, k.key, CAST(k.batch_rows AS BIGINT) AS batch_rows,
+       s.key IS NOT NULL AS stored, v.versions > 1 AS conflicting
+FROM (SELECT {key} AS key, count(*) AS batch_rows FROM {batch} GROUP BY {key}) k
+LEFT JOIN (SELECT DISTINCT {key} AS key FROM {stored}) s ON s.key = k.key
+JOIN (
+  SELECT key, count(DISTINCT ({cols})) AS versions FROM (
+    SELECT {key} AS key, {cols} FROM {batch} UNION ALL SELECT {key} AS key, {cols} FROM {stored}
+  ) GROUP BY key
+) v ON v.key = k.key
+WHERE k.batch_rows > 1 OR s.key IS NOT NULL
+"""
+
+DUPLICATE_BATCH_KEYS_SQL = (
+    _BATCH_KEYS_SQL.format(table="users", key="user_id", batch="user_batch", stored="web_users",
+                           cols="created_at, country, platform")
+    + "UNION ALL"
+    + _BATCH_KEYS_SQL.format(table="sessions", key="session_id", batch="session_batch", stored="web_sessions",
+                             cols="user_id, started_at, user_agent")
+)
+
+ORPHAN_SESSIONS_SQL = """
+WITH known AS (
+  SELECT user_id FROM web_users
+  UNION SELECT user_id FROM user_batch WHERE platform IN ('web', 'mobile', 'api') AND user_id IS NOT NULL
+)
+SELECT 'stored' AS source, session_id, user_id, CAST(NULL AS BIGINT) AS batch_row FROM web_sessions s
+WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.user_id = s.user_id)
+UNION ALL
+SELECT 'batch', session_id, user_id, batch_row FROM session_batch s
+WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.user_id = s.user_id)
+"""
+
+ORPHAN_EVENTS_SQL = """
+SELECT event_id, occurred_at, session_id, user_id, 'missing:session_id' AS rule FROM event_log e
+WHERE NOT EXISTS (SELECT 1 FROM web_sessions s WHERE s.session_id = e.session_id)
+UNION ALL
+SELECT event_id, occurred_at, session_id, user_id, 'missing:user_id' FROM event_log e
+WHERE NOT EXISTS (SELECT 1 FROM web_users u WHERE u.user_id = e.user_id)
+"""
+
+SESSION_USER_MISMATCH_SQL = """
+SELECT e.event_id, e.occurred_at, e.session_id, e.user_id AS event_user_id, s.user_id AS session_user_id
+FROM event_log e JOIN web_sessions s ON s.session_id = e.session_id
+WHERE e.user_id <> s.user_id
+"""

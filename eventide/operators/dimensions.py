@@ -81,3 +81,39 @@ def load_sessions(
     inserted = _first_per_key(candidates, "session_id").select(*SESSION_COLUMNS)
     table = stored.select(*SESSION_COLUMNS).unionByName(inserted)
     return LoadResult(table, inserted, quarantined)
+
+
+LOAD_USERS_SQL = """
+WITH completed AS (
+  SELECT user_id, coalesce(created_at, TIMESTAMPTZ '2026-04-23 00:00:00+00') AS created_at,
+         coalesce(country, 'KR') AS country, platform, batch_row
+  FROM user_batch
+),
+candidates AS (
+  SELECT * FROM completed c
+  WHERE platform IN ('web', 'mobile', 'api') AND user_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM web_users u WHERE u.user_id = c.user_id)
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY batch_row) = 1
+)
+SELECT user_id, created_at, country, platform FROM web_users
+UNION ALL
+SELECT user_id, created_at, country, platform FROM candidates
+"""
+
+LOAD_SESSIONS_SQL = f"""
+WITH users AS ({LOAD_USERS_SQL}),
+completed AS (
+  SELECT session_id, user_id, coalesce(started_at, TIMESTAMPTZ '2026-04-23 00:00:00+00') AS started_at,
+         user_agent, batch_row
+  FROM session_batch
+),
+candidates AS (
+  SELECT * FROM completed c
+  WHERE EXISTS (SELECT 1 FROM users u WHERE u.user_id = c.user_id)
+    AND NOT EXISTS (SELECT 1 FROM web_sessions s WHERE s.session_id = c.session_id)
+  QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY batch_row) = 1
+)
+SELECT session_id, user_id, started_at, user_agent FROM web_sessions
+UNION ALL
+SELECT session_id, user_id, started_at, user_agent FROM candidates
+"""

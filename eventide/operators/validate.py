@@ -271,3 +271,35 @@ def typed_events(events: DataFrame) -> DataFrame:
     return step.select(
         "event_id", "session_id", "user_id", "event_type", "occurred_at", "event_month", *cols
     )
+
+
+def _typed_sql() -> str:
+    owners: dict[str, list[str]] = {}
+    for t, rules in S.PAYLOAD_RULES.items():
+        for r in rules:
+            owners.setdefault(r.name, []).append(t)
+    cols = []
+    for n in S.TYPED_PAYLOAD_COLUMNS:
+        rule = _FIELD_RULES[n]
+        types = ", ".join(f"'{t}'" for t in owners[n])
+        jt = f"json_type(p, '$.{n}')"
+        if rule.kind == "whole":
+            value = (
+                f"CASE WHEN {jt} IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(p, '$.{n}') AS BIGINT) "
+                f"WHEN {jt} = 'DOUBLE' AND CAST(json_extract(p, '$.{n}') AS DOUBLE) = "
+                f"floor(CAST(json_extract(p, '$.{n}') AS DOUBLE)) THEN CAST(CAST(json_extract(p, '$.{n}') AS DOUBLE) AS BIGINT) END"
+            )
+        elif rule.kind == "amount":
+            value = f"CASE WHEN {jt} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(p, '$.{n}') AS DOUBLE) END"
+        else:
+            value = f"CASE WHEN {jt} = 'VARCHAR' THEN json_extract_string(p, '$.{n}') END"
+        cols.append(f"CASE WHEN event_type IN ({types}) THEN {value} END AS {n}")
+    return (
+        "SELECT event_id, session_id, user_id, event_type, occurred_at, event_month,\n       "
+        + ",\n       ".join(cols)
+        + "\nFROM (SELECT *, CASE WHEN json_type(try_cast(properties AS JSON)) = 'OBJECT' "
+        "THEN try_cast(properties AS JSON) END AS p FROM event_log)"
+    )
+
+
+TYPED_EVENTS_SQL = _typed_sql()
