@@ -37,18 +37,27 @@ def pct_half_up(part: Column, whole: Column) -> Column:
 
 
 def canonical_uuid(text: Column) -> Column:
-    """Lower-case, hyphenated 8-4-4-4-12 form of an accepted UUID text."""
-    hexdigits = F.regexp_replace(
-        F.regexp_replace(F.lower(text), r"^urn:uuid:", ""), r"[{}\-]", ""
-    )
-    return F.concat_ws(
-        "-",
-        F.substring(hexdigits, 1, 8),
-        F.substring(hexdigits, 9, 4),
-        F.substring(hexdigits, 13, 4),
-        F.substring(hexdigits, 17, 4),
-        F.substring(hexdigits, 21, 12),
+    """Lower-case, hyphenated 8-4-4-4-12 form of a text that matches
+    :data:`UUID_PATTERN`. Braces and the ``urn:uuid:`` prefix are cut by
+    position and hyphens are only inserted into the plain 32-digit form, so
+    the common hyphenated input costs one ``lower``."""
+    core = (
+        F.when(text.startswith("{"), F.substring(text, 2, F.length(text) - 2))
+        .when(F.length(text) > 36, F.substring(text, 10, 36))
+        .otherwise(text)
     )
+    core = F.lower(core)
+    return F.when(
+        F.length(core) == 32,
+        F.concat_ws(
+            "-",
+            F.substring(core, 1, 8),
+            F.substring(core, 9, 4),
+            F.substring(core, 13, 4),
+            F.substring(core, 17, 4),
+            F.substring(core, 21, 12),
+        ),
+    ).otherwise(core)
 
 
 def digest_uuid(*parts: Column) -> Column:

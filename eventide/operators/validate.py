@@ -51,10 +51,11 @@ def _whole_from_number(value: Column) -> Column:
     return F.when(whole, J.as_type(value, "bigint"))
 
 
-def _rule_value_ok(value: Column, kind: Column, rule: S.FieldRule) -> tuple[Column, Column]:
+def _rule_value_ok(value: Column, kind: Column, rule: S.FieldRule, text: Column | None = None) -> tuple[Column, Column]:
     """(typed value, passes) of one payload field; the value is null unless it
-    passes, and takes the rule's default when absent."""
-    text = J.as_type(value, "string")
+    passes, and takes the rule's default when absent. ``text`` is the value
+    read as a string, when already at hand."""
+    text = J.as_type(value, "string") if text is None else text
     if rule.kind == "text":
         typed = F.when(kind == "string", text)
         good = typed.isNotNull()
@@ -112,18 +113,20 @@ def parsed_payloads(raw: DataFrame, text: str = "raw_json", arrival: str = "rece
         F.when(obj, tag).alias("_tag"),
         *[F.when(obj, J.field(F.col("_v"), n)).alias(f"_f_{n}") for n in names],
     )
-    step = step.select("*", *[J.kind(F.col(f"_f_{n}")).alias(f"_k_{n}") for n in names])
+    step = step.select(
+        "*",
+        *[J.kind(F.col(f"_f_{n}")).alias(f"_k_{n}") for n in names],
+        *[J.as_type(F.col(f"_f_{n}"), "string").alias(f"_s_{n}") for n in names],
+    )
 
     cols: list[Column] = []
     for name, required in _UUID_FIELDS:
-        k, v = F.col(f"_k_{name}"), F.col(f"_f_{name}")
-        s = J.as_type(v, "string")
+        k, s = F.col(f"_k_{name}"), F.col(f"_s_{name}")
         good = (k == "string") & s.rlike(UUID_PATTERN)
         ok = F.when(k == "absent", F.lit(not required)).otherwise(F.coalesce(good, F.lit(False)))
         cols += [F.when(good, canonical_uuid(s)).alias(f"_val_{name}"), ok.alias(f"_ok_{name}")]
 
-    k, v = F.col("_k_occurred_at"), F.col("_f_occurred_at")
-    s = J.as_type(v, "string")
+    k, v, s = F.col("_k_occurred_at"), F.col("_f_occurred_at"), F.col("_s_occurred_at")
     from_text = F.when((k == "string") & s.rlike(ISO_TIME_PATTERN), s.try_cast("timestamp"))
     micros = F.try_multiply(J.as_type(v, "decimal(20,6)"), F.lit(1000000)).try_cast("bigint")
     from_number = F.when(k == "number", F.timestamp_micros(micros))
@@ -135,7 +138,7 @@ def parsed_payloads(raw: DataFrame, text: str = "raw_json", arrival: str = "rece
     ]
 
     for name, rule in _FIELD_RULES.items():
-        value, ok = _rule_value_ok(F.col(f"_f_{name}"), F.col(f"_k_{name}"), rule)
+        value, ok = _rule_value_ok(F.col(f"_f_{name}"), F.col(f"_k_{name}"), rule, F.col(f"_s_{name}"))
         cols += [value.alias(f"_val_{name}"), ok.alias(f"_ok_{name}")]
 
     step = step.select(*raw.columns, "_object", "_tag", *cols)
