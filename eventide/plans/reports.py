@@ -73,7 +73,7 @@ def events_hourly_24h(events: DataFrame, as_of: datetime = S.SAMPLE_AS_OF, hours
 
 
 EVENTS_HOURLY_24H_SQL = """
-SELECT date_trunc('hour', occurred_at) AS hour, event_type, count(*) AS total
+SELECT date_trunc('hour', occurred_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour, event_type, count(*) AS total
 FROM event_log
 WHERE occurred_at >= TIMESTAMPTZ '2026-04-22 00:00:00+00'
 GROUP BY 1, 2
@@ -81,7 +81,7 @@ ORDER BY hour, total DESC, event_type
 """
 
 EVENTS_HOURLY_ALL_SQL = """
-SELECT date_trunc('hour', occurred_at) AS hour, event_type, count(*) AS total
+SELECT date_trunc('hour', occurred_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour, event_type, count(*) AS total
 FROM event_log
 GROUP BY 1, 2
 ORDER BY hour, event_type
@@ -117,17 +117,16 @@ def events_hourly_matrix_24h(events: DataFrame, as_of: datetime = S.SAMPLE_AS_OF
 
 
 _MATRIX_SQL = """
-SELECT date_trunc('hour', occurred_at) AS hour,
-       strftime(date_trunc('hour', occurred_at), '%m/%d %H:%M') AS hour_label,
+SELECT h AT TIME ZONE 'UTC' AS hour,
+       strftime(h, '%m/%d %H:%M') AS hour_label,
        CAST(count(*) FILTER (WHERE event_type = 'page_view') AS BIGINT) AS page_view,
        CAST(count(*) FILTER (WHERE event_type = 'click') AS BIGINT) AS click,
        CAST(count(*) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS purchase,
        CAST(count(*) FILTER (WHERE event_type = 'signup') AS BIGINT) AS signup,
        CAST(count(*) FILTER (WHERE event_type = 'error') AS BIGINT) AS error
-FROM event_log
-{where}
-GROUP BY 1
-ORDER BY hour
+FROM (SELECT date_trunc('hour', occurred_at AT TIME ZONE 'UTC') AS h, event_type FROM event_log {where})
+GROUP BY h
+ORDER BY h
 """
 EVENTS_HOURLY_MATRIX_SQL = _MATRIX_SQL.format(where="")
 EVENTS_HOURLY_MATRIX_24H_SQL = _MATRIX_SQL.format(
