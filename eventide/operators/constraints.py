@@ -18,6 +18,7 @@ from .. import schema as S
 from ..functions import json as J
 from ..functions.columns import month_start
 from .dimensions import complete_users, load_users
+from .references import flag_missing
 
 
 def _rules(*pairs: tuple[str, Column]) -> Column:
@@ -134,30 +135,29 @@ def orphan_sessions(
 def orphan_events(events: DataFrame, sessions: DataFrame, users: DataFrame) -> DataFrame:
     """(event, rule) for every stored event whose session or user is missing.
 
-    Each side is checked with a left outer join against the distinct parent
-    keys, which are unique, so event rows are never multiplied.
+    Missing keys are found from the events' distinct keys and joined back,
+    so event rows are not shuffled by a possibly hot session or user.
     """
-    s = sessions.select("session_id").distinct().withColumn("_has_session", F.lit(True))
-    u = users.select("user_id").distinct().withColumn("_has_user", F.lit(True))
-    flagged = events.select("event_id", "occurred_at", "session_id", "user_id").join(
-        s, "session_id", "left"
-    ).join(u, "user_id", "left")
-    rules = _rules(
-        ("missing:session_id", F.col("_has_session").isNull()),
-        ("missing:user_id", F.col("_has_user").isNull()),
-    )
+    rows = events.select("event_id", "occurred_at", "session_id", "user_id")
+    flagged = flag_missing(flag_missing(rows, sessions, "session_id", "_no_session"), users, "user_id", "_no_user")
+    rules = _rules(("missing:session_id", F.col("_no_session")), ("missing:user_id", F.col("_no_user")))
     return flagged.select(
         "event_id", "occurred_at", "session_id", "user_id", F.explode(rules).alias("rule")
     )
 
 
 def session_user_mismatch(events: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Stored events whose own user differs from their session's user."""
+    """Stored events whose own user differs from their session's user.
+
+    The distinct (session, event user) pairs are compared with the sessions
+    first; only the mismatching pairs are joined back to the event rows.
+    """
     owners = sessions.select("session_id", F.col("user_id").alias("session_user_id")).dropDuplicates(["session_id"])
+    pairs = events.select("session_id", F.col("user_id").alias("event_user_id")).distinct()
+    mismatched = pairs.join(owners, "session_id").where(F.col("event_user_id") != F.col("session_user_id"))
     return (
         events.select("event_id", "occurred_at", "session_id", F.col("user_id").alias("event_user_id"))
-        .join(owners, "session_id")
-        .where(F.col("event_user_id") != F.col("session_user_id"))
+        .join(mismatched, ["session_id", "event_user_id"])
         .select("event_id", "occurred_at", "session_id", "event_user_id", "session_user_id")
     )
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schema as S
@@ -45,10 +45,15 @@ def complete_sessions(batch: DataFrame, as_of: datetime = S.SAMPLE_AS_OF) -> Dat
 
 
 def _first_per_key(rows: DataFrame, key: str) -> DataFrame:
-    """The row with the smallest batch_row of each key (a shuffle on the key;
-    keys repeat only a few times, so no group is large)."""
-    w = Window.partitionBy(key).orderBy("batch_row")
-    return rows.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+    """The row with the smallest batch_row of each key.
+
+    The minimum per key is a partial aggregate, so a key repeated many times
+    is folded inside each task; the winning rows are found again by a join on
+    key and batch_row, which spreads evenly. Rows equal in batch_row are
+    copies, so one copy is kept.
+    """
+    firsts = rows.groupBy(key).agg(F.min("batch_row").alias("batch_row"))
+    return rows.join(firsts, [key, "batch_row"], "left_semi").dropDuplicates([key])
 
 
 def load_users(stored: DataFrame, batch: DataFrame, as_of: datetime = S.SAMPLE_AS_OF) -> LoadResult:

@@ -20,12 +20,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..functions.columns import digest_uuid, month_start
 from ..session import configure, path_exists
+from .references import flag_missing
 from .validate import validated
 from .warehouse import Warehouse, months_in, write_events
 
@@ -77,22 +78,22 @@ def classify(
             "event_month": month_start(F.col("occurred_at")),
         }
     )
-    s = sessions.select("session_id").distinct().withColumn("_has_session", F.lit(True))
-    u = users.select("user_id").distinct().withColumn("_has_user", F.lit(True))
-    refs = valid.join(s, "session_id", "left").join(u, "user_id", "left").withColumns(
-        {"_no_session": F.col("_has_session").isNull(), "_no_user": F.col("_has_user").isNull()}
-    )
+    refs = flag_missing(flag_missing(valid, sessions, "session_id", "_no_session"), users, "user_id", "_no_user")
     orphan = F.col("_no_session") | F.col("_no_user")
     keys = ["event_month", "event_id", "occurred_at"]
     if months is not None:
         events = events.where(F.col("event_month").isin(*months))
-    stored = events.select(*keys).distinct().withColumn("_stored", F.lit(True))
-    first = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(key)))
-    known = refs.where(~orphan).join(stored, keys, "left").withColumn("_first", first == 1)
+    known = refs.where(~orphan)
+    # The earliest row of each key wins unless the key is stored. Taking the
+    # minimum per key folds a hot key inside each task; the winners are then
+    # joined back on key and position, which spreads evenly.
+    firsts = known.groupBy(*keys).agg(F.min(key).alias(key))
+    winners = firsts.join(events.select(*keys), keys, "left_anti").withColumn("_accept", F.lit(True))
+    known = known.join(winners, [*keys, key], "left")
     _, orphan_message = _error_message(F.col("error_fields"), F.col("_no_session"), F.col("_no_user"))
     known = known.withColumns(
         {
-            "status": F.when(F.col("_first") & F.col("_stored").isNull(), F.lit("accepted")).otherwise(F.lit("skipped")),
+            "status": F.when(F.col("_accept"), F.lit("accepted")).otherwise(F.lit("skipped")),
             "error_message": F.lit(None).cast("string"),
         }
     )

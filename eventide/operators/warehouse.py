@@ -18,6 +18,7 @@ from .. import schema as S
 from ..functions.columns import month_of, month_start
 from ..session import configure, path_exists
 from ..sources.tables import read_dead_letter_table, read_events_table, read_table
+from .references import flag_missing
 
 
 def write_events(events: DataFrame, path: str, mode: str = "append") -> None:
@@ -145,11 +146,8 @@ def append_events(
     """
     configure(spark)
     rows = batch.select(*S.EVENT_COLUMNS).withColumn("event_month", month_start(F.col("occurred_at")))
-    s = sessions.select("session_id").distinct().withColumn("_has_session", F.lit(True))
-    u = users.select("user_id").distinct().withColumn("_has_user", F.lit(True))
-    flagged = rows.join(s, "session_id", "left").join(u, "user_id", "left").withColumn(
-        "orphan", F.col("_has_session").isNull() | F.col("_has_user").isNull()
-    )
+    flagged = flag_missing(flag_missing(rows, sessions, "session_id", "_no_session"), users, "user_id", "_no_user")
+    flagged = flagged.withColumn("orphan", F.col("_no_session") | F.col("_no_user"))
     versions = flagged.groupBy(*S.EVENT_COLUMNS, "orphan").agg(F.count(F.lit(1)).alias("copies"))
     versions.write.mode("overwrite").parquet(staging_path)
     staged = spark.read.parquet(staging_path)
