@@ -35,6 +35,17 @@ ERROR_MESSAGES = (
 PRODUCT_COUNT = 50
 SECONDS_BACK = 90 * 24 * 3600
 
+# Countries of seeded users, in percent.
+COUNTRY_WEIGHTS = {"KR": 60, "US": 20, "JP": 20}
+# User agents of seeded sessions.
+USER_AGENTS = (
+    "Mozilla/5.0 (Windows NT 10.0; Win64; x64) AppleWebKit/537.36 (KHTML, like Gecko) Chrome/126.0 Safari/537.36",
+    "Mozilla/5.0 (Macintosh; Intel Mac OS X 14_5) AppleWebKit/605.1.15 (KHTML, like Gecko) Version/17.5 Safari/605.1.15",
+    "Mozilla/5.0 (Linux; Android 14) AppleWebKit/537.36 (KHTML, like Gecko) Chrome/126.0 Mobile Safari/537.36",
+    "Mozilla/5.0 (iPhone; CPU iPhone OS 17_5 like Mac OS X) AppleWebKit/605.1.15 (KHTML, like Gecko) Mobile/15E148",
+    "curl/8.2.0",
+)
+
 
 def draw(seed: int | str, field: str, row: Column) -> Column:
     """A uniform integer in [0, 2^32) for (seed, field, row)."""
@@ -149,6 +160,41 @@ def seed_events(
     return events
 
 
+def seed_dimensions(
+    spark: SparkSession,
+    users: int = 50,
+    sessions_per_user: int = 3,
+    as_of: datetime = S.SAMPLE_AS_OF,
+    seed: int = 42,
+) -> tuple[DataFrame, DataFrame]:
+    """Users and their sessions with consistent keys, for seeding events.
+
+    Users are created 0-365 days before ``as_of`` with weighted countries
+    and a uniform platform; each has ``sessions_per_user`` sessions started
+    0-60 minutes before ``as_of``. Both come from ``spark.range`` and digests,
+    so they are the same on any cluster.
+    """
+    u = F.col("id")
+    as_of_s = F.lit(int(as_of.timestamp()))
+    users_df = spark.range(users).select(
+        digest_uuid(F.lit("user"), F.lit(str(seed)), u).alias("user_id"),
+        F.timestamp_seconds(as_of_s - (draw(seed, "created", u) % 366) * 86400).alias("created_at"),
+        weighted_choice(COUNTRY_WEIGHTS, draw(seed, "country", u)).alias("country"),
+        pick(S.PLATFORMS, draw(seed, "platform", u)).alias("platform"),
+    )
+    per_user = spark.range(users).select(
+        u, F.explode(F.sequence(F.lit(0), F.lit(sessions_per_user - 1))).alias("i")
+    )
+    s = F.col("id") * sessions_per_user + F.col("i")
+    sessions_df = per_user.select(
+        digest_uuid(F.lit("session"), F.lit(str(seed)), s).alias("session_id"),
+        digest_uuid(F.lit("user"), F.lit(str(seed)), F.col("id")).alias("user_id"),
+        F.timestamp_seconds(as_of_s - draw(seed, "started", s) % 3601).alias("started_at"),
+        pick(USER_AGENTS, draw(seed, "agent", s)).alias("user_agent"),
+    )
+    return users_df, sessions_df
+
+
 def seed_month_counts(events: DataFrame, n: int) -> DataFrame:
     """Rows and share of all seeded rows per monthly partition."""
     return (

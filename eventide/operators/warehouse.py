@@ -24,9 +24,14 @@ from .references import flag_missing
 def write_events(events: DataFrame, path: str, mode: str = "append") -> None:
     """Write events to a month-partitioned table, each row to the month of its
     event time, rows ordered by time inside every file so per-file min/max
-    statistics on ``occurred_at`` let range filters skip files."""
+    statistics on ``occurred_at`` let range filters skip files.
+
+    The rebalance hint groups rows by month for the write; adaptive execution
+    splits a month too large for one task and merges small ones, so files come
+    out near the advisory size even when one month holds most rows."""
     (
         events.select(*S.EVENT_COLUMNS)
+        .hint("rebalance", "event_month")
         .sortWithinPartitions("event_month", "occurred_at")
         .write.mode(mode)
         .partitionBy("event_month")
@@ -184,7 +189,8 @@ def append_events(
 def layout_events(events: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:
     """Rewrite events for lookups by time range, type and user.
 
-    Rows are range-partitioned on (event_month, occurred_at), so each task
+    Rows are range-partitioned on (event_month, occurred_at, with event_id
+    breaking ties so even one busy instant can be split), so each task
     and file covers one narrow time slice and a large month spans several
     files; inside a file rows are ordered by time. Parquet Bloom filters on
     ``event_type`` and ``user_id``, with dictionary pages and per-row-group
@@ -193,7 +199,7 @@ def layout_events(events: DataFrame, path: str, max_records_per_file: int = 1_00
     (
         events.select(*S.EVENT_COLUMNS)
         .withColumn("event_month", month_start(F.col("occurred_at")))
-        .repartitionByRange("event_month", "occurred_at")
+        .repartitionByRange("event_month", "occurred_at", "event_id")
         .sortWithinPartitions("event_month", "occurred_at")
         .write.mode("errorifexists")
         .option("maxRecordsPerFile", max_records_per_file)

@@ -142,3 +142,19 @@ def test_lookup_of_a_given_payload_ignores_order_and_spacing(spark):
     assert [r["id"] for r in DL.dead_letter_lookup(df, '{ "b" : "x", "a" : 1 }').collect()] == [1, 2]
     assert [r["id"] for r in DL.dead_letter_lookup(df, "not json").collect()] == [4, 5]
     assert [r["id"] for r in DL.dead_letter_lookup(df).collect()] == [1, 2]
+
+
+def test_seeded_dimensions_are_consistent(spark):
+    from eventide.operators.constraints import orphan_events
+    from eventide.operators.seed import seed_dimensions
+
+    users, sessions = seed_dimensions(spark, users=500, sessions_per_user=3)
+    u, s = users.collect(), sessions.collect()
+    assert len({r["user_id"] for r in u}) == 500
+    assert len({r["session_id"] for r in s}) == 1500
+    assert {r["user_id"] for r in s} == {r["user_id"] for r in u}
+    assert {r["platform"] for r in u} <= set(S.PLATFORMS)
+    counts = Counter(r["country"] for r in u)
+    assert abs(counts["KR"] / 500 - 0.6) < 0.08 and set(counts) <= {"KR", "US", "JP"}
+    events = seed_events(spark, sessions, 2000)
+    assert orphan_events(events, sessions, users).count() == 0
