@@ -306,3 +306,19 @@ def _typed_sql() -> str:
 
 
 TYPED_EVENTS_SQL = _typed_sql()
+
+
+PURCHASE_REVENUE_DAILY_SQL = f"""
+SELECT CAST(occurred_at AT TIME ZONE 'UTC' AS DATE) AS day, currency, CAST(count(*) AS BIGINT) AS purchases,
+       round(sum(amount), 2) AS revenue
+FROM ({TYPED_EVENTS_SQL}) t
+WHERE event_type = 'purchase' AND amount IS NOT NULL AND currency IS NOT NULL
+GROUP BY 1, 2 ORDER BY day, currency
+"""
+
+ERROR_CODES_BY_PAGE_SQL = f"""
+SELECT page_url, error_code, CAST(count(*) AS BIGINT) AS errors, max(occurred_at) AS last_seen_at
+FROM ({TYPED_EVENTS_SQL}) t
+WHERE event_type = 'error' AND page_url IS NOT NULL AND error_code IS NOT NULL
+GROUP BY 1, 2 ORDER BY errors DESC, page_url, error_code
+"""

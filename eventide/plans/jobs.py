@@ -96,6 +96,18 @@ def latest_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.latest_dead_letters(Tables(spark, tables_dir).broken_events, 100)
 
 
+def session_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.session_activity(Tables(spark, tables_dir).event_log)
+
+
+def purchase_revenue_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.purchase_revenue_daily(V.typed_events(Tables(spark, tables_dir).event_log))
+
+
+def error_codes_by_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.error_codes_by_page(V.typed_events(Tables(spark, tables_dir).event_log))
+
+
 # --- validation ------------------------------------------------------------
 
 def validate_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -330,3 +330,53 @@ WHERE event_type = 'page_view'
   AND json_type(try_cast(properties AS JSON), '$.url') = 'VARCHAR'
   AND json_extract_string(try_cast(properties AS JSON), '$.url') = '/home'
 """
+
+
+# --- activity, revenue and error drill-down --------------------------------
+
+def session_activity(events: DataFrame) -> DataFrame:
+    """Per session: events, errors, first and last event time and the event
+    types seen. A partial aggregate folds a busy session inside each task; the
+    type set holds at most one entry per type."""
+    return events.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count(F.when(F.col("event_type") == "error", F.lit(1))).alias("error_events"),
+        F.min("occurred_at").alias("first_event_at"),
+        F.max("occurred_at").alias("last_event_at"),
+        F.sort_array(F.collect_set("event_type")).alias("event_types"),
+    )
+
+
+SESSION_ACTIVITY_SQL = """
+SELECT session_id, CAST(count(*) AS BIGINT) AS events,
+       CAST(count(*) FILTER (WHERE event_type = 'error') AS BIGINT) AS error_events,
+       min(occurred_at) AS first_event_at, max(occurred_at) AS last_event_at,
+       list_sort(list_distinct(list(event_type))) AS event_types
+FROM event_log GROUP BY session_id
+"""
+
+
+def purchase_revenue_daily(typed: DataFrame) -> DataFrame:
+    """Purchases and their summed amount per UTC day and currency, from
+    events with typed properties; purchases without a readable amount or
+    currency are left out. Revenue is rounded to cents."""
+    purchases = typed.where(
+        (F.col("event_type") == "purchase") & F.col("amount").isNotNull() & F.col("currency").isNotNull()
+    )
+    return (
+        purchases.groupBy(F.to_date("occurred_at").alias("day"), "currency")
+        .agg(F.count(F.lit(1)).alias("purchases"), F.round(F.sum("amount"), 2).alias("revenue"))
+        .orderBy("day", "currency")
+    )
+
+
+def error_codes_by_page(typed: DataFrame) -> DataFrame:
+    """Error events per page and error code, most frequent first."""
+    errors = typed.where(
+        (F.col("event_type") == "error") & F.col("page_url").isNotNull() & F.col("error_code").isNotNull()
+    )
+    return (
+        errors.groupBy("page_url", "error_code")
+        .agg(F.count(F.lit(1)).alias("errors"), F.max("occurred_at").alias("last_seen_at"))
+        .orderBy(F.desc("errors"), "page_url", "error_code")
+    )

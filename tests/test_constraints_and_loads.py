@@ -8,6 +8,7 @@ from eventide.operators import constraints as C
 from eventide.operators import dimensions as DM
 from eventide.operators import validate as V
 from eventide.plans import jobs
+from eventide.plans import reports as R
 
 from compare import assert_same_rows, duck_rows, spark_rows
 
@@ -22,6 +23,9 @@ CASES = [
     ("load_users", DM.LOAD_USERS_SQL),
     ("load_sessions", DM.LOAD_SESSIONS_SQL),
     ("typed_events", V.TYPED_EVENTS_SQL),
+    ("session_activity", R.SESSION_ACTIVITY_SQL),
+    ("purchase_revenue_daily", V.PURCHASE_REVENUE_DAILY_SQL),
+    ("error_codes_by_page", V.ERROR_CODES_BY_PAGE_SQL),
 ]
 
 
