@@ -41,6 +41,15 @@ _UUID_FIELDS = (("event_id", False), ("session_id", True), ("user_id", True))
 _INF = float("inf")
 
 
+def _field_owners() -> dict[str, list[str]]:
+    """The event types each payload field belongs to."""
+    owners: dict[str, list[str]] = {}
+    for t, rules in S.PAYLOAD_RULES.items():
+        for r in rules:
+            owners.setdefault(r.name, []).append(t)
+    return owners
+
+
 def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 
@@ -106,12 +115,18 @@ def parsed_payloads(raw: DataFrame, text: str = "raw_json", arrival: str = "rece
     obj = F.coalesce(J.is_object(_c(text), F.col("_v")), F.lit(False))
     tag = J.as_type(J.field(F.col("_v"), "event_type"), "string")
     names = ["event_id", "session_id", "user_id", "occurred_at", *_FIELD_RULES]
-    # Variant values and their JSON kinds, once per field.
+    # Variant values and their JSON kinds, once per field. A field is only
+    # read where it can matter: envelope fields when the tag is valid, payload
+    # fields on rows of a type that owns them.
+    owners = _field_owners()
+    tagged = obj & F.coalesce(tag.isin(*S.EVENT_TYPES), F.lit(False))
+    readable = {n: tagged for n in names[:4]}
+    readable.update({n: obj & F.coalesce(tag.isin(*owners[n]), F.lit(False)) for n in _FIELD_RULES})
     step = src.select(
         "*",
         obj.alias("_object"),
         F.when(obj, tag).alias("_tag"),
-        *[F.when(obj, J.field(F.col("_v"), n)).alias(f"_f_{n}") for n in names],
+        *[F.when(readable[n], J.field(F.col("_v"), n)).alias(f"_f_{n}") for n in names],
     )
     step = step.select(
         "*",
@@ -248,10 +263,7 @@ def typed_events(events: DataFrame) -> DataFrame:
     """Stored events with their properties read into one typed column per
     payload field. A field is null when absent, null, of the wrong JSON type
     or not a field of the row's type."""
-    owners: dict[str, list[str]] = {}
-    for t, rules in S.PAYLOAD_RULES.items():
-        for r in rules:
-            owners.setdefault(r.name, []).append(t)
+    owners = _field_owners()
     parsed = events.select(*S.EVENT_COLUMNS, J.parse(F.col("properties")).alias("_v"))
     obj = J.is_object(F.col("properties"), F.col("_v"))
     step = parsed.select(
@@ -277,10 +289,7 @@ def typed_events(events: DataFrame) -> DataFrame:
 
 
 def _typed_sql() -> str:
-    owners: dict[str, list[str]] = {}
-    for t, rules in S.PAYLOAD_RULES.items():
-        for r in rules:
-            owners.setdefault(r.name, []).append(t)
+    owners = _field_owners()
     cols = []
     for n in S.TYPED_PAYLOAD_COLUMNS:
         rule = _FIELD_RULES[n]
