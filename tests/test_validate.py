@@ -99,18 +99,29 @@ REJECT = [
 ]
 
 
-@pytest.mark.parametrize("payload", ACCEPT)
-def test_accepts(spark, payload):
-    r = _one(spark, payload)
-    assert r["valid"], r
+@pytest.fixture(scope="module")
+def cases(spark):
+    """Every hand-made payload validated in one job, by position."""
+    payloads = ACCEPT + [p for p, _ in REJECT]
+    texts = [p if isinstance(p, str) else json.dumps(p) for p in payloads]
+    df = spark.createDataFrame(
+        [(i, RECEIVED, t) for i, t in enumerate(texts)], "feed_offset long, received_at timestamp, raw_json string"
+    )
+    return _spark_results(df)
+
+
+@pytest.mark.parametrize("index", range(len(ACCEPT)))
+def test_accepts(cases, index):
+    r = cases[index]
+    assert r["valid"], (ACCEPT[index], r)
     assert r["error_fields"] == []
 
 
-@pytest.mark.parametrize("payload,errors", REJECT)
-def test_rejects_with_fields(spark, payload, errors):
-    r = _one(spark, payload)
+@pytest.mark.parametrize("index", range(len(REJECT)))
+def test_rejects_with_fields(cases, index):
+    r = cases[len(ACCEPT) + index]
     assert not r["valid"]
-    assert r["error_fields"] == errors
+    assert r["error_fields"] == REJECT[index][1]
 
 
 def test_defaults_and_packing(spark):
