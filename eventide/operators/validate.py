@@ -268,7 +268,10 @@ def typed_events(events: DataFrame) -> DataFrame:
     obj = J.is_object(F.col("properties"), F.col("_v"))
     step = parsed.select(
         *S.EVENT_COLUMNS,
-        *[F.when(obj, J.field(F.col("_v"), n)).alias(f"_f_{n}") for n in S.TYPED_PAYLOAD_COLUMNS],
+        *[
+            F.when(obj & F.col("event_type").isin(*owners[n]), J.field(F.col("_v"), n)).alias(f"_f_{n}")
+            for n in S.TYPED_PAYLOAD_COLUMNS
+        ],
     )
     cols = []
     for n in S.TYPED_PAYLOAD_COLUMNS:
@@ -281,8 +284,7 @@ def typed_events(events: DataFrame) -> DataFrame:
             value = F.when(k == "number", J.as_type(v, "double"))
         else:
             value = F.when(k == "string", J.as_type(v, "string"))
-        belongs = F.col("event_type").isin(*owners[n])
-        cols.append(F.when(belongs, value).cast(rule.spark_type).alias(n))
+        cols.append(value.cast(rule.spark_type).alias(n))
     return step.select(
         "event_id", "session_id", "user_id", "event_type", "occurred_at", "event_month", *cols
     )
