@@ -22,12 +22,14 @@ def parse(text: Column) -> Column:
 def is_object(text: Column, parsed: Column) -> Column:
     """Whether the text is exactly one JSON object.
 
-    ``try_parse_json`` stops after the first complete value, so the text must
-    also end with the object's closing brace (JSON whitespace aside).
+    Text that parses and starts with ``{`` (JSON whitespace aside) holds an
+    object; ``try_parse_json`` stops after the first complete value, so the
+    text must also end with the object's closing brace. Both are tests on the
+    text, so the parsed value is never walked.
     """
     return (
         parsed.isNotNull()
-        & F.schema_of_variant(parsed).startswith("OBJECT")
+        & text.rlike(r"^[ \t\n\r]*\{")
         & text.rlike(r"\}[ \t\n\r]*$")
     )
 
