@@ -136,6 +136,6 @@ def replay_dead_letters(
         v, warehouse.events(), warehouse.users(), warehouse.sessions(), key="id", id_label="replay", months=months
     ).write.mode("overwrite").parquet(f"{run_dir}/classified")
     run = IngestRun(spark, f"{run_dir}/classified", key="id")
-    write_events(run.accepted(), warehouse.path("events"))
+    write_events(run.accepted(), warehouse.path("events"), rebalance=True)
     run.accepted().select("id", "event_id", "occurred_at").write.mode("overwrite").parquet(f"{run_dir}/replayed")
     return run

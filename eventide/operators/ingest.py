@@ -164,7 +164,7 @@ def ingest_raw(spark: SparkSession, raw: DataFrame, warehouse: Warehouse, run_di
     staged = f"{run_dir}/classified"
     classified.write.mode("overwrite").parquet(staged)
     run = IngestRun(spark, staged)
-    write_events(run.accepted(), warehouse.path("events"))
+    write_events(run.accepted(), warehouse.path("events"), rebalance=True)
     run.dead_letters().write.mode("append").parquet(warehouse.path("dead_letters"))
     return run
 

@@ -21,18 +21,22 @@ from ..sources.tables import read_dead_letter_table, read_events_table, read_tab
 from .references import flag_missing
 
 
-def write_events(events: DataFrame, path: str, mode: str = "append") -> None:
+def write_events(events: DataFrame, path: str, mode: str = "append", rebalance: bool = False) -> None:
     """Write events to a month-partitioned table, each row to the month of its
     event time, rows ordered by time inside every file so per-file min/max
     statistics on ``occurred_at`` let range filters skip files.
 
-    The rebalance hint groups rows by month for the write; adaptive execution
-    splits a month too large for one task and merges small ones, so files come
-    out near the advisory size even when one month holds most rows."""
+    Bulk writes keep the input's partitioning: each task writes its rows of
+    each month, with no extra shuffle. ``rebalance`` suits small appends
+    scattered over many tasks: rows are regrouped by month first, and
+    adaptive execution splits a month too large for one task and merges small
+    ones, so an append adds a few files near the advisory size instead of
+    one small file per task and month."""
+    rows = events.select(*S.EVENT_COLUMNS)
+    if rebalance:
+        rows = rows.hint("rebalance", "event_month")
     (
-        events.select(*S.EVENT_COLUMNS)
-        .hint("rebalance", "event_month")
-        .sortWithinPartitions("event_month", "occurred_at")
+        rows.sortWithinPartitions("event_month", "occurred_at")
         .write.mode(mode)
         .partitionBy("event_month")
         .parquet(path)

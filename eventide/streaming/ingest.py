@@ -70,7 +70,8 @@ class StreamIngest:
         stored = self.warehouse.events().where(F.col("event_month").isin(*months)).select(
             "event_month", "event_id", "occurred_at"
         )
-        write_events(accepted.join(stored, ["event_month", "event_id", "occurred_at"], "left_anti"), self.warehouse.path("events"))
+        fresh = accepted.join(stored, ["event_month", "event_id", "occurred_at"], "left_anti")
+        write_events(fresh, self.warehouse.path("events"), rebalance=True)
         self.after_events_written(batch_id)
         append_new_dead_letters(spark, run.dead_letters(), self.warehouse.path("dead_letters"))
         self.rows_done += spark.read.parquet(staged).count()
