@@ -162,3 +162,33 @@ def test_typed_events_reads_properties(spark, sf001):
     assert all(r["amount"] is not None and r["url"] is None and r["page_url"] is None for r in rows)
     errs = typed.where(F.col("event_type") == "error").limit(50).collect()
     assert all(r["error_code"] is not None and r["page_url"] is not None for r in errs)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_type_validators_and_envelope_match_plain_rules(spark, data_root, folder):
+    raw = read_table(spark, str(data_root / folder), "raw_events")
+    rows = raw.collect()
+    for event_type, rules in V.S.PAYLOAD_RULES.items():
+        got = {r["feed_offset"]: r.asDict() for r in V.validate_event_type(raw, event_type).collect()}
+        want = {}
+        for r in rows:
+            obj = P.parse_object(r["raw_json"])
+            if obj is None or obj.get("event_type") != event_type:
+                continue
+            fields, bad = P.payload(obj, event_type)
+            want[r["feed_offset"]] = {"feed_offset": r["feed_offset"], **fields, "error_fields": bad}
+        assert got == want, event_type
+    envelope = {r["feed_offset"]: r.asDict() for r in V.validate_envelope(raw).collect()}
+    for r in rows:
+        v = P.validate(r["raw_json"], r["received_at"])
+        e = envelope[r["feed_offset"]]
+        if v["error_fields"] in (["raw_json"], ["event_type"]):
+            assert e["error_fields"] == v["error_fields"] and e["event_type"] is None
+            continue
+        env_errors = [f for f in v["error_fields"] if f in ("event_id", "occurred_at", "session_id", "user_id")]
+        assert e["error_fields"] == env_errors
+        assert (e["event_type"], e["event_id"], e["session_id"], e["user_id"], e["occurred_at"]) == (
+            v["event_type"], v["event_id"], v["session_id"], v["user_id"], v["occurred_at"])
+    packed = {r["feed_offset"]: json.loads(r["properties"]) for r in V.pack_properties(raw).collect()}
+    want_packed = {r["feed_offset"]: P.validate(r["raw_json"], r["received_at"]) for r in rows}
+    assert packed == {k: v["properties"] for k, v in want_packed.items() if v["valid"]}
