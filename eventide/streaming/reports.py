@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import hour_start, pct_half_up
 from ..plans import reports as R
-from ..session import configure
+from ..session import configure, hadoop_fs
 
 
 @dataclass
@@ -29,10 +29,24 @@ class Published:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
+    def batch_ids(self) -> list[int]:
+        """Ids of the published batches, from the folder names alone."""
+        fs, root = hadoop_fs(self.spark, self.path)
+        if not fs.exists(root):
+            return []
+        ids = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("batch_id="):
+                ids.append(int(name.split("=", 1)[1]))
+        return sorted(ids)
+
     def latest(self) -> DataFrame:
-        all_batches = self.spark.read.parquet(self.path)
-        last = all_batches.agg(F.max("batch_id").alias("batch_id"))
-        return all_batches.join(last, "batch_id", "left_semi").drop("batch_id")
+        """The result of the last published batch; only its folder is read."""
+        ids = self.batch_ids()
+        if not ids:
+            raise ValueError(f"nothing published under {self.path}")
+        return self.spark.read.parquet(f"{self.path}/batch_id={ids[-1]}")
 
     def history(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
@@ -68,30 +82,37 @@ def latest_events_by_type(result: Published) -> DataFrame:
 
 
 def stream_hourly_counts(spark: SparkSession, events: DataFrame, state_dir: str, available_now: bool = True) -> Published:
-    """Running counts per (UTC hour, type). Update mode emits only the groups
-    a micro-batch changed, with their new totals; each batch's changes are
-    written under its id, and the current count of a group is the one of its
-    latest change."""
+    """Running counts per (UTC hour, type).
+
+    Update mode emits only the groups a micro-batch changed, with their new
+    totals. Each batch publishes those changes and a merged snapshot: the
+    previous batch's snapshot with the changed groups replaced. A snapshot
+    holds one row per hour and type, so its size follows the time span, not
+    the data. A replayed batch rebuilds its snapshot from the one before it.
+    """
     configure(spark)
-    out = Published(spark, f"{state_dir}/changes")
+    changes = Published(spark, f"{state_dir}/changes")
+    snapshots = Published(spark, f"{state_dir}/result")
     counts = events.groupBy(hour_start(F.col("occurred_at")).alias("hour"), "event_type").agg(
         F.count(F.lit(1)).alias("total")
     )
-    _run(
-        counts.writeStream.outputMode("update").foreachBatch(lambda b, i: out.write(b, i)),
-        f"{state_dir}/checkpoint",
-        available_now,
-    )
-    return out
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        changes.write(batch, batch_id)
+        changed = spark.read.parquet(f"{changes.path}/batch_id={batch_id}")
+        earlier = [i for i in snapshots.batch_ids() if i < batch_id]
+        merged = changed
+        if earlier:
+            previous = spark.read.parquet(f"{snapshots.path}/batch_id={earlier[-1]}")
+            merged = previous.join(changed.select("hour", "event_type"), ["hour", "event_type"], "left_anti").unionByName(changed)
+        snapshots.write(merged, batch_id)
+
+    _run(counts.writeStream.outputMode("update").foreachBatch(publish), f"{state_dir}/checkpoint", available_now)
+    return snapshots
 
 
 def current_hourly_counts(result: Published) -> DataFrame:
-    return (
-        result.history()
-        .groupBy("hour", "event_type")
-        .agg(F.max_by("total", "batch_id").alias("total"))
-        .orderBy("hour", "event_type")
-    )
+    return result.latest().select("hour", "event_type", "total").orderBy("hour", "event_type")
 
 
 def stream_error_rate_top_users(
