@@ -1,9 +1,10 @@
-"""The writable tables of a pipeline and the writes that keep them laid out.
+"""The tables of a pipeline and the writes that keep them laid out.
 
-A :class:`Warehouse` is one folder holding ``users``, ``sessions``, ``events``
-(Parquet partitioned by ``event_month``) and ``dead_letters``, plus the
-quarantine and staging tables the jobs write. Jobs only ever append to the
-four main tables.
+A :class:`Warehouse` is the rows stored before, read where they are, plus a
+folder holding what its runs append: ``users``, ``sessions``, ``events``
+(Parquet partitioned by ``event_month``) and ``dead_letters``. Jobs only ever
+append to that folder, so stored tables are never copied or changed, and the
+staging and quarantine tables of a run sit next to it.
 """
 
 from __future__ import annotations
@@ -45,23 +46,53 @@ def write_events(events: DataFrame, path: str, mode: str = "append", rebalance:
 
 @dataclass
 class Warehouse:
+    """The tables of a pipeline: rows stored before (read in place, never
+    copied or changed) plus the rows this warehouse's runs append.
+
+    ``base_dir`` is a folder of stored tables (``web_users``,
+    ``web_sessions``, ``event_log``, ``broken_events``) or None. Each table
+    reads as the union of its stored rows and the rows appended under
+    ``root``; jobs only ever append under ``root``.
+    """
+
     spark: SparkSession
     root: str
+    base_dir: str | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _stored(self, name: str) -> DataFrame | None:
+        return None if self.base_dir is None else read_table(self.spark, self.base_dir, name)
+
     def users(self) -> DataFrame:
-        return self.spark.read.schema(S.USERS).parquet(self.path("users"))
+        own = self.spark.read.schema(S.USERS).parquet(self.path("users"))
+        stored = self._stored("web_users")
+        return own if stored is None else stored.unionByName(own)
 
     def sessions(self) -> DataFrame:
-        return self.spark.read.schema(S.SESSIONS).parquet(self.path("sessions"))
+        own = self.spark.read.schema(S.SESSIONS).parquet(self.path("sessions"))
+        stored = self._stored("web_sessions")
+        return own if stored is None else stored.unionByName(own)
 
     def events(self) -> DataFrame:
-        return read_events_table(self.spark, self.path("events"))
+        own = read_events_table(self.spark, self.path("events"))
+        stored = self._stored("event_log")
+        return own if stored is None else stored.select(*S.EVENT_COLUMNS).unionByName(own)
 
     def dead_letters(self) -> DataFrame:
-        return read_dead_letter_table(self.spark, self.path("dead_letters"))
+        own = read_dead_letter_table(self.spark, self.path("dead_letters"))
+        stored = self._stored("broken_events")
+        if stored is None:
+            return own
+        # Stored dead letters keep their serial ids, as text, with no feed position.
+        return stored.select(
+            F.col("id").cast("string").alias("id"),
+            F.lit(None).cast("long").alias("feed_offset"),
+            "raw_json",
+            "error_message",
+            "received_at",
+        ).unionByName(own)
 
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name))
@@ -81,37 +112,11 @@ class Warehouse:
         return self
 
     @classmethod
-    def from_tables(
-        cls,
-        spark: SparkSession,
-        tables_dir: str,
-        root: str,
-        include: tuple[str, ...] = ("users", "sessions", "events", "dead_letters"),
-    ) -> "Warehouse":
-        """A new warehouse at ``root`` holding the stored tables of a folder.
-
-        Events are routed to their months as they are written; stored dead
-        letters keep their ids (as text) with no feed position.
-        """
+    def from_tables(cls, spark: SparkSession, tables_dir: str, root: str) -> "Warehouse":
+        """A warehouse whose existing rows are the stored tables of
+        ``tables_dir``, read where they are; new rows go under ``root``."""
         configure(spark)
-        wh = cls(spark, root)
-        if "users" in include:
-            read_table(spark, tables_dir, "web_users").write.parquet(wh.path("users"))
-        if "sessions" in include:
-            read_table(spark, tables_dir, "web_sessions").write.parquet(wh.path("sessions"))
-        if "events" in include:
-            stored = read_table(spark, tables_dir, "event_log")
-            write_events(stored.withColumn("event_month", month_start(F.col("occurred_at"))), wh.path("events"))
-        if "dead_letters" in include:
-            stored = read_table(spark, tables_dir, "broken_events")
-            stored.select(
-                F.col("id").cast("string").alias("id"),
-                F.lit(None).cast("long").alias("feed_offset"),
-                "raw_json",
-                "error_message",
-                "received_at",
-            ).write.parquet(wh.path("dead_letters"))
-        return wh.create_if_absent()
+        return cls(spark, root, tables_dir).create_if_absent()
 
 
 def stored_keys(events: DataFrame, months: list[date] | None) -> DataFrame:

@@ -197,8 +197,8 @@ def dead_letter_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 # --- loading and ingestion (these write to a new run folder) ---------------
 
 def _load_dimensions(spark: SparkSession, tables_dir: str, run_dir: str, as_of: datetime) -> Warehouse:
-    """Copy the stored tables into a new warehouse, then load the user batch
-    and, against the users table that results, the session batch."""
+    """A new warehouse over the stored tables; load the user batch and,
+    against the users table that results, the session batch."""
     t = Tables(spark, tables_dir)
     wh = Warehouse.from_tables(spark, tables_dir, f"{run_dir}/warehouse")
     users = load_users_op(wh.users(), t.user_batch, as_of)
@@ -214,7 +214,7 @@ def load_users(spark: SparkSession, tables_dir: str, as_of: datetime = S.SAMPLE_
     """The users table after inserting the user batch."""
     run_dir = new_run_dir(spark, "load-users")
     t = Tables(spark, tables_dir)
-    wh = Warehouse.from_tables(spark, tables_dir, f"{run_dir}/warehouse", include=("users",))
+    wh = Warehouse.from_tables(spark, tables_dir, f"{run_dir}/warehouse")
     result = load_users_op(wh.users(), t.user_batch, as_of)
     result.inserted.write.mode("append").parquet(wh.path("users"))
     result.quarantined.write.mode("append").parquet(f"{run_dir}/quarantine/users")
