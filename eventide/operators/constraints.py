@@ -9,7 +9,6 @@ rows because the parent keys are made unique first.
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -162,10 +161,6 @@ def session_user_mismatch(events: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 USER_BATCH_VIOLATIONS_SQL = """
 SELECT batch_row, user_id, 'not_null:user_id' AS rule FROM user_batch WHERE user_id IS NULL
 UNION ALL

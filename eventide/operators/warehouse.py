@@ -119,15 +119,6 @@ class Warehouse:
         return cls(spark, root, tables_dir).create_if_absent()
 
 
-def stored_keys(events: DataFrame, months: list[date] | None) -> DataFrame:
-    """Distinct (event_month, event_id, occurred_at) of a stored events table,
-    read only from the given months (partition pruning) and only the key
-    columns (column pruning)."""
-    if months is not None:
-        events = events.where(F.col("event_month").isin(*months))
-    return events.select("event_month", "event_id", "occurred_at").distinct()
-
-
 def months_in(df: DataFrame, column: str = "event_month") -> list[date]:
     """The distinct months of a DataFrame. One value per calendar month, so
     the list is bounded by the time span of the data, not its size."""

@@ -12,7 +12,6 @@ from datetime import datetime, timezone
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DateType,
     LongType,
     StringType,
@@ -38,8 +37,6 @@ DEFAULT_SIGNUP_METHOD = "email"
 # The clock the bundled sample tables were cut at: 2026-04-23 00:00 UTC.
 SAMPLE_AS_OF = datetime(2026, 4, 23, tzinfo=timezone.utc)
 
-ENVELOPE_FIELDS = ("event_id", "session_id", "user_id", "event_type", "occurred_at")
-
 
 def _struct(*fields: tuple[str, object, bool]) -> StructType:
     return StructType([StructField(n, t, nullable) for n, t, nullable in fields])
@@ -112,7 +109,6 @@ RAW_EVENTS = _struct(
 )
 
 ERROR_FIELDS_TYPE = ArrayType(StringType(), False)
-BOOLEAN = BooleanType()
 
 
 @dataclass(frozen=True)
