@@ -1,0 +1,20 @@
+"""Spreading CPU-heavy work over the cluster's cores."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least as many partitions as the cluster has cores.
+
+    Parsing and checking JSON costs far more per row than reading it, so an
+    input that arrives in fewer partitions than there are cores (a single
+    large file, a small micro-batch) is first spread round-robin. The
+    shuffle moves each row once. Inputs that already have enough partitions,
+    as large tables do, are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

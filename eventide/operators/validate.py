@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..functions import json as J
+from .partitioning import spread
 from ..functions.columns import (
     DECIMAL_TEXT_PATTERN,
     ISO_TIME_PATTERN,
@@ -111,7 +112,7 @@ def parsed_payloads(raw: DataFrame, text: str = "raw_json", arrival: str = "rece
     typed column per payload field, ``_ok_<field>`` checks, ``_object`` and
     ``_tag_ok``. The JSON text is parsed once per row.
     """
-    src = raw.select("*", J.parse(_c(text)).alias("_v"))
+    src = spread(raw).select("*", J.parse(_c(text)).alias("_v"))
     obj = F.coalesce(J.is_object(_c(text), F.col("_v")), F.lit(False))
     tag = J.as_type(J.field(F.col("_v"), "event_type"), "string")
     names = ["event_id", "session_id", "user_id", "occurred_at", *_FIELD_RULES]
@@ -264,7 +265,7 @@ def typed_events(events: DataFrame) -> DataFrame:
     payload field. A field is null when absent, null, of the wrong JSON type
     or not a field of the row's type."""
     owners = _field_owners()
-    parsed = events.select(*S.EVENT_COLUMNS, J.parse(F.col("properties")).alias("_v"))
+    parsed = spread(events).select(*S.EVENT_COLUMNS, J.parse(F.col("properties")).alias("_v"))
     obj = J.is_object(F.col("properties"), F.col("_v"))
     step = parsed.select(
         *S.EVENT_COLUMNS,

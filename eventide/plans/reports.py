@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from .. import schema as S
 from ..functions.columns import hour_label, hour_start, pct_half_up, time_range_filter
 from ..functions.json import json_contains
+from ..operators.partitioning import spread
 
 
 # --- traffic mix -----------------------------------------------------------
@@ -316,7 +317,7 @@ def properties_contains(events: DataFrame, event_type: str = "page_view", patter
     The cheap type test runs first, so only rows of that type are parsed.
     """
     pattern = {"url": "/home"} if pattern is None else pattern
-    matched = events.where(F.col("event_type") == event_type).where(
+    matched = spread(events.where(F.col("event_type") == event_type)).where(
         json_contains(F.col("properties"), pattern)
     )
     return matched.agg(F.count(F.lit(1)).alias("rows"))
