@@ -104,6 +104,10 @@ def purchase_revenue_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.purchase_revenue_daily(V.typed_events(Tables(spark, tables_dir).event_log))
 
 
+def conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.conversion_funnel(Tables(spark, tables_dir).event_log)
+
+
 def error_codes_by_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.error_codes_by_page(V.typed_events(Tables(spark, tables_dir).event_log))
 

@@ -381,3 +381,77 @@ def error_codes_by_page(typed: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("errors"), F.max("occurred_at").alias("last_seen_at"))
         .orderBy(F.desc("errors"), "page_url", "error_code")
     )
+
+
+def conversion_funnel(events: DataFrame) -> DataFrame:
+    """Per UTC day: sessions with a page view, with a click at or after that
+    day's first page view, and with a purchase at or after that first click,
+    with the click and purchase shares of viewing sessions.
+
+    Each step is one row per (session, day): the first view time is a partial
+    aggregate, and later steps join event rows to those one-row-per-key
+    tables (small, so broadcast once measured) before aggregating again.
+    Nothing collects the events of a session.
+    """
+    day = F.to_date("occurred_at").alias("day")
+    keyed = events.select("session_id", day, "event_type", "occurred_at")
+    viewed = keyed.where(F.col("event_type") == "page_view").groupBy("session_id", "day").agg(
+        F.min("occurred_at").alias("viewed_at")
+    )
+    clicked = (
+        keyed.where(F.col("event_type") == "click")
+        .join(viewed, ["session_id", "day"])
+        .where(F.col("occurred_at") >= F.col("viewed_at"))
+        .groupBy("session_id", "day")
+        .agg(F.min("occurred_at").alias("clicked_at"))
+    )
+    purchased = (
+        keyed.where(F.col("event_type") == "purchase")
+        .join(clicked, ["session_id", "day"])
+        .where(F.col("occurred_at") >= F.col("clicked_at"))
+        .select("session_id", "day")
+        .distinct()
+        .withColumn("purchased", F.lit(True))
+    )
+    steps = viewed.join(clicked, ["session_id", "day"], "left").join(purchased, ["session_id", "day"], "left")
+    per_day = steps.groupBy("day").agg(
+        F.count(F.lit(1)).alias("sessions_viewed"),
+        F.count("clicked_at").alias("sessions_clicked"),
+        F.count("purchased").alias("sessions_purchased"),
+    )
+    return per_day.select(
+        "day",
+        "sessions_viewed",
+        "sessions_clicked",
+        "sessions_purchased",
+        pct_half_up(F.col("sessions_clicked"), F.col("sessions_viewed")).alias("click_pct"),
+        pct_half_up(F.col("sessions_purchased"), F.col("sessions_viewed")).alias("purchase_pct"),
+    ).orderBy("day")
+
+
+CONVERSION_FUNNEL_SQL = """
+WITH e AS (
+  SELECT session_id, CAST(occurred_at AT TIME ZONE 'UTC' AS DATE) AS day, event_type, occurred_at FROM event_log
+),
+v AS (SELECT session_id, day, min(occurred_at) AS viewed_at FROM e WHERE event_type = 'page_view' GROUP BY 1, 2),
+c AS (
+  SELECT e.session_id, e.day, min(e.occurred_at) AS clicked_at
+  FROM e JOIN v USING (session_id, day)
+  WHERE e.event_type = 'click' AND e.occurred_at >= v.viewed_at GROUP BY 1, 2
+),
+p AS (
+  SELECT DISTINCT e.session_id, e.day
+  FROM e JOIN c USING (session_id, day)
+  WHERE e.event_type = 'purchase' AND e.occurred_at >= c.clicked_at
+),
+d AS (
+  SELECT v.day, count(*) AS viewed, count(c.clicked_at) AS clicked, count(p.session_id) AS purchased
+  FROM v LEFT JOIN c USING (session_id, day) LEFT JOIN p USING (session_id, day)
+  GROUP BY v.day
+)
+SELECT day, CAST(viewed AS BIGINT) AS sessions_viewed, CAST(clicked AS BIGINT) AS sessions_clicked,
+       CAST(purchased AS BIGINT) AS sessions_purchased,
+       CAST((2000 * clicked + viewed) // (2 * viewed) AS DOUBLE) / 10 AS click_pct,
+       CAST((2000 * purchased + viewed) // (2 * viewed) AS DOUBLE) / 10 AS purchase_pct
+FROM d ORDER BY day
+"""

@@ -26,6 +26,7 @@ CASES = [
     ("session_activity", R.SESSION_ACTIVITY_SQL),
     ("purchase_revenue_daily", V.PURCHASE_REVENUE_DAILY_SQL),
     ("error_codes_by_page", V.ERROR_CODES_BY_PAGE_SQL),
+    ("conversion_funnel", R.CONVERSION_FUNNEL_SQL),
 ]
 
 

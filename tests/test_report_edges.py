@@ -118,3 +118,17 @@ def test_properties_containment_is_exact(spark):
         "event_id string, session_id string, user_id string, event_type string, occurred_at timestamp, properties string",
     ).withColumn("event_month", month_start(F.col("occurred_at")))
     assert R.properties_contains(df).first()["rows"] == 3
+
+
+def test_conversion_funnel_follows_the_order_of_steps(spark):
+    t = datetime(2026, 4, 1, 10, 0)
+    rows = [
+        ("1", "a", "u", "page_view", t), ("2", "a", "u", "click", t + timedelta(minutes=1)),
+        ("3", "a", "u", "purchase", t + timedelta(minutes=2)),
+        ("4", "b", "u", "click", t), ("5", "b", "u", "page_view", t + timedelta(minutes=1)),
+        ("6", "c", "u", "page_view", t), ("7", "c", "u", "purchase", t + timedelta(minutes=1)),
+        ("8", "c", "u", "click", t + timedelta(minutes=2)),
+    ]
+    out = R.conversion_funnel(_events(spark, rows)).collect()
+    assert [(r["sessions_viewed"], r["sessions_clicked"], r["sessions_purchased"]) for r in out] == [(3, 2, 1)]
+    assert (out[0]["click_pct"], out[0]["purchase_pct"]) == (66.7, 33.3)
