@@ -187,7 +187,8 @@ def append_events(
 
 
 def layout_events(events: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:
-    """Rewrite events for lookups by time range, type and user.
+    """Rewrite events for lookups by time range, type and user, changing no
+    value: rows go to the partition of their stored ``event_month``.
 
     Rows are range-partitioned on (event_month, occurred_at, with event_id
     breaking ties so even one busy instant can be split), so each task
@@ -198,7 +199,6 @@ def layout_events(events: DataFrame, path: str, max_records_per_file: int = 1_00
     """
     (
         events.select(*S.EVENT_COLUMNS)
-        .withColumn("event_month", month_start(F.col("occurred_at")))
         .repartitionByRange("event_month", "occurred_at", "event_id")
         .sortWithinPartitions("event_month", "occurred_at")
         .write.mode("errorifexists")
@@ -225,3 +225,25 @@ def drop_months_before(spark: SparkSession, table: str, cutoff: datetime) -> lis
         specs = ", ".join(f"PARTITION (event_month = DATE'{m.isoformat()}')" for m in dropped)
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
     return dropped
+
+
+APPEND_EVENTS_SQL = """
+WITH flagged AS (
+  SELECT e.*,
+         NOT EXISTS (SELECT 1 FROM web_sessions s WHERE s.session_id = e.session_id)
+         OR NOT EXISTS (SELECT 1 FROM web_users u WHERE u.user_id = e.user_id) AS orphan
+  FROM event_log e
+)
+SELECT CAST((SELECT count(*) FROM (SELECT DISTINCT event_id, session_id, user_id, event_type, occurred_at,
+                                          properties, event_month FROM flagged WHERE NOT orphan)) AS BIGINT) AS appended,
+       CAST(count(*) FILTER (WHERE NOT orphan)
+            - (SELECT count(*) FROM (SELECT DISTINCT event_id, session_id, user_id, event_type, occurred_at,
+                                            properties, event_month FROM flagged WHERE NOT orphan)) AS BIGINT) AS repeats,
+       CAST(count(*) FILTER (WHERE orphan) AS BIGINT) AS orphans
+FROM flagged
+"""
+
+LAYOUT_EVENT_TABLE_SQL = """
+SELECT event_id, session_id, user_id, event_type, occurred_at, properties, event_month
+FROM event_log
+"""

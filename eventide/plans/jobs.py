@@ -285,6 +285,12 @@ def layout_event_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 RETENTION_CUTOFF = datetime(2026, 2, 10, tzinfo=S.SAMPLE_AS_OF.tzinfo)
 
+RETENTION_DROP_MONTHS_SQL = """
+SELECT event_month, CAST(count(*) AS BIGINT) AS rows
+FROM event_log WHERE event_month >= DATE '2026-02-01'
+GROUP BY event_month ORDER BY event_month
+"""
+
 
 def retention_drop_months(spark: SparkSession, tables_dir: str, cutoff: datetime = RETENTION_CUTOFF) -> DataFrame:
     """Load the events into a managed month-partitioned table, drop the

@@ -144,3 +144,10 @@ def stream_error_rate_top_users(
 
 def latest_top_users(result: Published) -> DataFrame:
     return result.latest().orderBy(F.desc("error_rate_pct"), F.desc("total_events"), F.asc("user_id"))
+
+
+# Once the whole table has been read, each streamed report equals its batch
+# report over the table.
+STREAM_EVENTS_BY_TYPE_SQL = R.EVENTS_BY_TYPE_SQL
+STREAM_HOURLY_COUNTS_SQL = R.EVENTS_HOURLY_ALL_SQL
+STREAM_ERROR_RATE_TOP_USERS_SQL = R.ERROR_RATE_TOP_USERS_SQL

@@ -85,3 +85,22 @@ def test_append_events_refuses_conflicting_keys(spark, tmp_path, sf001):
                       read_table(spark, sf001, "web_sessions"), read_table(spark, sf001, "web_users"),
                       str(tmp_path / "staging"))
     assert not path_exists(spark, str(tmp_path / "events"))
+
+
+WRITE_AND_STREAM_CASES = [
+    ("append_events", "eventide.operators.warehouse", "APPEND_EVENTS_SQL", True),
+    ("layout_event_table", "eventide.operators.warehouse", "LAYOUT_EVENT_TABLE_SQL", False),
+    ("retention_drop_months", "eventide.plans.jobs", "RETENTION_DROP_MONTHS_SQL", True),
+    ("stream_events_by_type", "eventide.streaming.reports", "STREAM_EVENTS_BY_TYPE_SQL", True),
+    ("stream_hourly_counts", "eventide.streaming.reports", "STREAM_HOURLY_COUNTS_SQL", True),
+    ("stream_error_rate_top_users", "eventide.streaming.reports", "STREAM_ERROR_RATE_TOP_USERS_SQL", True),
+]
+
+
+@pytest.mark.parametrize("name,module,constant,ordered", WRITE_AND_STREAM_CASES, ids=[c[0] for c in WRITE_AND_STREAM_CASES])
+def test_writing_and_streaming_jobs_match_sql(spark, sf001, name, module, constant, ordered):
+    import importlib
+
+    sql = getattr(importlib.import_module(module), constant)
+    got = spark_rows(getattr(jobs, name)(spark, sf001))
+    assert_same_rows(got, duck_rows(_duck(sf001), sql), ordered=ordered)
