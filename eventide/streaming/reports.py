@@ -48,6 +48,12 @@ class Published:
             raise ValueError(f"nothing published under {self.path}")
         return self.spark.read.parquet(f"{self.path}/batch_id={ids[-1]}")
 
+    def remove(self, batch_id: int) -> None:
+        """Delete one published batch; callers only pass batches they wrote
+        themselves."""
+        fs, path = hadoop_fs(self.spark, f"{self.path}/batch_id={batch_id}")
+        fs.delete(path, True)
+
     def history(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 
@@ -88,7 +94,9 @@ def stream_hourly_counts(spark: SparkSession, events: DataFrame, state_dir: str,
     totals. Each batch publishes those changes and a merged snapshot: the
     previous batch's snapshot with the changed groups replaced. A snapshot
     holds one row per hour and type, so its size follows the time span, not
-    the data. A replayed batch rebuilds its snapshot from the one before it.
+    the data. A replayed batch rebuilds its snapshot from the one before it,
+    so that one is kept; older snapshots and change sets written by the same
+    query are removed as it goes.
     """
     configure(spark)
     changes = Published(spark, f"{state_dir}/changes")
@@ -97,6 +105,8 @@ def stream_hourly_counts(spark: SparkSession, events: DataFrame, state_dir: str,
         F.count(F.lit(1)).alias("total")
     )
 
+    written: list[int] = []
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         changes.write(batch, batch_id)
         changed = spark.read.parquet(f"{changes.path}/batch_id={batch_id}")
@@ -106,6 +116,13 @@ def stream_hourly_counts(spark: SparkSession, events: DataFrame, state_dir: str,
             previous = spark.read.parquet(f"{snapshots.path}/batch_id={earlier[-1]}")
             merged = previous.join(changed.select("hour", "event_type"), ["hour", "event_type"], "left_anti").unionByName(changed)
         snapshots.write(merged, batch_id)
+        # Keep the previous snapshot, which a replay of this batch starts
+        # from; drop older snapshots and change sets this query wrote itself.
+        for old in [i for i in written if i < batch_id - 1]:
+            snapshots.remove(old)
+            changes.remove(old)
+            written.remove(old)
+        written.append(batch_id)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(publish), f"{state_dir}/checkpoint", available_now)
     return snapshots

@@ -90,3 +90,10 @@ def test_bounded_stream_stops_at_the_total(spark, tmp_path, sf001, split_feed):
     ingest.run_bounded(read_stream_table(spark, split_feed, "raw_events", max_files_per_trigger=1), total_rows=1)
     assert 1 <= ingest.batches_done < 4
     assert ingest.rows_done < read_table(spark, sf001, "raw_events").count()
+
+
+def test_hourly_snapshots_do_not_pile_up(spark, tmp_path, sf001, split_feed):
+    stream = read_stream_table(spark, split_feed, "event_log", max_files_per_trigger=1)
+    result = SR.stream_hourly_counts(spark, stream, str(tmp_path / "hourly"))
+    assert result.batch_ids() == [2, 3]
+    assert spark_rows(SR.current_hourly_counts(result)) == spark_rows(R.events_hourly(read_table(spark, sf001, "event_log")))
