@@ -65,23 +65,30 @@ class Warehouse:
     def _stored(self, name: str) -> DataFrame | None:
         return None if self.base_dir is None else read_table(self.spark, self.base_dir, name)
 
+    def _own(self, name: str, schema, read) -> DataFrame:
+        """Rows appended under ``root``; a table nothing was appended to yet
+        reads as empty."""
+        if not self.exists(name):
+            return self.spark.createDataFrame([], schema)
+        return read(self.path(name))
+
     def users(self) -> DataFrame:
-        own = self.spark.read.schema(S.USERS).parquet(self.path("users"))
+        own = self._own("users", S.USERS, self.spark.read.schema(S.USERS).parquet)
         stored = self._stored("web_users")
         return own if stored is None else stored.unionByName(own)
 
     def sessions(self) -> DataFrame:
-        own = self.spark.read.schema(S.SESSIONS).parquet(self.path("sessions"))
+        own = self._own("sessions", S.SESSIONS, self.spark.read.schema(S.SESSIONS).parquet)
         stored = self._stored("web_sessions")
         return own if stored is None else stored.unionByName(own)
 
     def events(self) -> DataFrame:
-        own = read_events_table(self.spark, self.path("events"))
+        own = self._own("events", S.EVENTS, lambda p: read_events_table(self.spark, p))
         stored = self._stored("event_log")
         return own if stored is None else stored.select(*S.EVENT_COLUMNS).unionByName(own)
 
     def dead_letters(self) -> DataFrame:
-        own = read_dead_letter_table(self.spark, self.path("dead_letters"))
+        own = self._own("dead_letters", S.DEAD_LETTERS, lambda p: read_dead_letter_table(self.spark, p))
         stored = self._stored("broken_events")
         if stored is None:
             return own
@@ -114,9 +121,10 @@ class Warehouse:
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str, root: str) -> "Warehouse":
         """A warehouse whose existing rows are the stored tables of
-        ``tables_dir``, read where they are; new rows go under ``root``."""
+        ``tables_dir``, read where they are; new rows go under ``root``,
+        whose tables come into being with their first append."""
         configure(spark)
-        return cls(spark, root, tables_dir).create_if_absent()
+        return cls(spark, root, tables_dir)
 
 
 def months_in(df: DataFrame, column: str = "event_month") -> list[date]:
