@@ -86,12 +86,26 @@ def normal_form(text: Column) -> Column:
 
     Valid JSON becomes ``J`` plus its canonical serialisation: ``to_json`` of
     the variant sorts keys, drops spacing, decodes escapes, keeps the last of
-    a repeated key and writes numbers by value (``1.0`` as ``1``). Anything
-    else becomes ``T`` plus the text itself, so it only equals byte-identical
-    text.
+    a repeated key and writes numbers by value (``1.0`` and ``1e0`` as
+    ``1``). Anything else becomes ``T`` plus the text itself, so it only
+    equals byte-identical text.
     """
     parsed = parse(text)
     whole = parsed.isNotNull() & text.rlike(r"[\}\]\"0-9el][ \t\n\r]*$")
-    return F.when(whole, F.concat(F.lit("J"), F.to_json(parsed))).otherwise(
+    canonical = F.regexp_replace(F.to_json(parsed), _WHOLE_DOUBLE, "$1$2")
+    return F.when(whole, F.concat(F.lit("J"), canonical)).otherwise(
         F.concat(F.lit("T"), text)
     )
+
+
+# A number written with an exponent (``1e2``) parses to a double, which
+# ``to_json`` prints as ``100.0`` while ``100`` prints as ``100``. The pattern
+# finds whole-valued doubles among the tokens of ``to_json`` output and keeps
+# their integer part (``-0.0`` becomes ``0``). Strings match the first group
+# and are put back unchanged, so digits inside text are never touched.
+# Doubles that ``to_json`` prints in exponent form (beyond 1e7 or below 1e-3)
+# still differ from the same value written out in full.
+_WHOLE_DOUBLE = (
+    r'("(?:[^"\\]|\\.)*")'
+    r"|(?<=[\[:,]|^)(?:-(?=0\.0(?:[,\]\}]|$)))?(-?[0-9]+)\.0(?=[,\]\}]|$)"
+)

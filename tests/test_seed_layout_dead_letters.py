@@ -144,6 +144,23 @@ def test_lookup_of_a_given_payload_ignores_order_and_spacing(spark):
     assert [r["id"] for r in DL.dead_letter_lookup(df).collect()] == [1, 2]
 
 
+def test_numbers_written_with_exponents_equal_the_same_values(spark):
+    # Payloads made up for the test.
+    rows = [
+        (1, '{"a": 1e2, "b": [2E0, -0.0e0], "c": "1.0"}', "e", None),
+        (2, '{"c":"1.0","b":[2,0],"a":100}', "e", None),
+        (3, '{"a": 100.0, "b": [2.0, 0], "c": "1.0"}', "e", None),
+        (4, '{"a": 100, "b": [2, 0], "c": "1"}', "e", None),
+        (5, '{"a": 1.005e2, "b": [2, 0], "c": "1.0"}', "e", None),
+        (6, '{"a": "1e2", "b": [2, 0], "c": "1.0"}', "e", None),
+    ]
+    df = spark.createDataFrame(rows, "id long, raw_json string, error_message string, received_at timestamp")
+    assert [r["id"] for r in DL.dead_letter_lookup(df).collect()] == [1, 2, 3]
+    assert [r["id"] for r in DL.dead_letter_lookup(df, '{"a":100.5,"b":[2,0],"c":"1.0"}').collect()] == [5]
+    groups = {_canon(t) for _, t, _, _ in rows}
+    assert len(groups) == 4
+
+
 def test_seeded_dimensions_are_consistent(spark):
     from eventide.operators.constraints import orphan_events
     from eventide.operators.seed import seed_dimensions
