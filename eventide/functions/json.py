@@ -19,19 +19,33 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def single_value(text: Column) -> Column:
+    """Whether the text is exactly one JSON value, spacing aside.
+
+    ``try_parse_json`` stops after the first complete value and ignores what
+    follows, so ``{"a":1} {"b":2}`` would parse as ``{"a":1}``. The text is
+    parsed again inside two wrappers: as the only element of an array and as
+    the value of a key. Trailing text breaks the array unless it starts with
+    a ``]`` that closes it early, and breaks the object unless it starts with
+    a ``}``; it cannot start with both, so a text passes both wrappers only
+    when it is one complete value.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    keyed = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return (
+        listed.isNotNull()
+        & F.variant_get(listed, "$[1]", "variant").isNull()
+        & keyed.isNotNull()
+    )
+
+
 def is_object(text: Column, parsed: Column) -> Column:
     """Whether the text is exactly one JSON object.
 
-    Text that parses and starts with ``{`` (JSON whitespace aside) holds an
-    object; ``try_parse_json`` stops after the first complete value, so the
-    text must also end with the object's closing brace. Both are tests on the
-    text, so the parsed value is never walked.
+    Text that parses, starts with ``{`` (JSON whitespace aside) and holds
+    nothing after the value is an object.
     """
-    return (
-        parsed.isNotNull()
-        & text.rlike(r"^[ \t\n\r]*\{")
-        & text.rlike(r"\}[ \t\n\r]*$")
-    )
+    return parsed.isNotNull() & text.rlike(r"^[ \t\n\r]*\{") & single_value(text)
 
 
 def field(parsed: Column, name: str) -> Column:
@@ -91,7 +105,7 @@ def normal_form(text: Column) -> Column:
     equals byte-identical text.
     """
     parsed = parse(text)
-    whole = parsed.isNotNull() & text.rlike(r"[\}\]\"0-9el][ \t\n\r]*$")
+    whole = parsed.isNotNull() & single_value(text)
     canonical = F.regexp_replace(F.to_json(parsed), _WHOLE_DOUBLE, "$1$2")
     return F.when(whole, F.concat(F.lit("J"), canonical)).otherwise(
         F.concat(F.lit("T"), text)

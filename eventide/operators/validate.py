@@ -113,7 +113,8 @@ def parsed_payloads(raw: DataFrame, text: str = "raw_json", arrival: str = "rece
     ``_tag_ok``. The JSON text is parsed once per row.
     """
     src = spread(raw).select("*", J.parse(_c(text)).alias("_v"))
-    obj = F.coalesce(J.is_object(_c(text), F.col("_v")), F.lit(False))
+    src = src.select("*", F.coalesce(J.is_object(_c(text), F.col("_v")), F.lit(False)).alias("_object"))
+    obj = F.col("_object")
     tag = J.as_type(J.field(F.col("_v"), "event_type"), "string")
     names = ["event_id", "session_id", "user_id", "occurred_at", *_FIELD_RULES]
     # Variant values and their JSON kinds, once per field. A field is only
@@ -125,7 +126,6 @@ def parsed_payloads(raw: DataFrame, text: str = "raw_json", arrival: str = "rece
     readable.update({n: obj & F.coalesce(tag.isin(*owners[n]), F.lit(False)) for n in _FIELD_RULES})
     step = src.select(
         "*",
-        obj.alias("_object"),
         F.when(obj, tag).alias("_tag"),
         *[F.when(readable[n], J.field(F.col("_v"), n)).alias(f"_f_{n}") for n in names],
     )
@@ -266,7 +266,8 @@ def typed_events(events: DataFrame) -> DataFrame:
     or not a field of the row's type."""
     owners = _field_owners()
     parsed = spread(events).select(*S.EVENT_COLUMNS, J.parse(F.col("properties")).alias("_v"))
-    obj = J.is_object(F.col("properties"), F.col("_v"))
+    parsed = parsed.select("*", J.is_object(F.col("properties"), F.col("_v")).alias("_object"))
+    obj = F.col("_object")
     step = parsed.select(
         *S.EVENT_COLUMNS,
         *[

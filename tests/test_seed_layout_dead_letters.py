@@ -153,12 +153,13 @@ def test_numbers_written_with_exponents_equal_the_same_values(spark):
         (4, '{"a": 100, "b": [2, 0], "c": "1"}', "e", None),
         (5, '{"a": 1.005e2, "b": [2, 0], "c": "1.0"}', "e", None),
         (6, '{"a": "1e2", "b": [2, 0], "c": "1.0"}', "e", None),
+        (7, '{"a": 100, "b": [2, 0], "c": "1.0"} {"a": 1}', "e", None),
     ]
     df = spark.createDataFrame(rows, "id long, raw_json string, error_message string, received_at timestamp")
     assert [r["id"] for r in DL.dead_letter_lookup(df).collect()] == [1, 2, 3]
     assert [r["id"] for r in DL.dead_letter_lookup(df, '{"a":100.5,"b":[2,0],"c":"1.0"}').collect()] == [5]
     groups = {_canon(t) for _, t, _, _ in rows}
-    assert len(groups) == 4
+    assert len(groups) == 5
 
 
 def test_seeded_dimensions_are_consistent(spark):

@@ -68,6 +68,7 @@ ACCEPT = [
     _ev(event_type="page_view", url="/a", referrer=None),
     _ev(event_type="error", error_code="404", page_url="/x", message=None),
     _ev(event_type="click", element_id="a", page_url="b", unknown_key=[1, 2]),
+    " " + json.dumps(_ev(event_type="signup")) + "\n",
 ]
 
 REJECT = [
@@ -96,6 +97,10 @@ REJECT = [
     ("[1]", ["raw_json"]),
     ("", ["raw_json"]),
     ('{"event_type": "signup"} trailing', ["raw_json"]),
+    (json.dumps(_ev(event_type="signup")) + " " + json.dumps(_ev(event_type="signup")), ["raw_json"]),
+    (json.dumps(_ev(event_type="signup")) + "}", ["raw_json"]),
+    (json.dumps(_ev(event_type="signup")) + "] {}", ["raw_json"]),
+    (json.dumps(_ev(event_type="signup")) + ",{}", ["raw_json"]),
 ]
 
 
