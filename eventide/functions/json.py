@@ -106,7 +106,11 @@ def normal_form(text: Column) -> Column:
     """
     parsed = parse(text)
     whole = parsed.isNotNull() & single_value(text)
-    canonical = F.regexp_replace(F.to_json(parsed), _WHOLE_DOUBLE, "$1$2")
+    # Re-escape backslashes and quotes inside strings as \u005c and \u0022:
+    # the same JSON value, but every string is then a plain "[^"]*" run that
+    # the number pass skips without per-character recursion.
+    quoted = F.regexp_replace(F.regexp_replace(F.to_json(parsed), r"\\\\", r"\\u005c"), r'\\"', r"\\u0022")
+    canonical = F.regexp_replace(quoted, _WHOLE_DOUBLE, "$1$2")
     return F.when(whole, F.concat(F.lit("J"), canonical)).otherwise(
         F.concat(F.lit("T"), text)
     )
@@ -115,11 +119,12 @@ def normal_form(text: Column) -> Column:
 # A number written with an exponent (``1e2``) parses to a double, which
 # ``to_json`` prints as ``100.0`` while ``100`` prints as ``100``. The pattern
 # finds whole-valued doubles among the tokens of ``to_json`` output and keeps
-# their integer part (``-0.0`` becomes ``0``). Strings match the first group
-# and are put back unchanged, so digits inside text are never touched.
+# their integer part (``-0.0`` becomes ``0``). Strings, which hold no quote
+# by then, match the first group and are put back unchanged, so digits inside
+# text are never touched.
 # Doubles that ``to_json`` prints in exponent form (beyond 1e7 or below 1e-3)
 # still differ from the same value written out in full.
 _WHOLE_DOUBLE = (
-    r'("(?:[^"\\]|\\.)*")'
+    r'("[^"]*")'
     r"|(?<=[\[:,]|^)(?:-(?=0\.0(?:[,\]\}]|$)))?(-?[0-9]+)\.0(?=[,\]\}]|$)"
 )

@@ -162,6 +162,18 @@ def test_numbers_written_with_exponents_equal_the_same_values(spark):
     assert len(groups) == 5
 
 
+def test_long_strings_with_many_escapes_group_by_value(spark):
+    # Payloads made up for the test: one long string of escaped quotes and
+    # backslashes, written once with escapes and once with \u escapes.
+    body = 'x\\"y:1.0,' * 20000
+    plain = json.dumps({"m": body, "n": 3e0})
+    unicode_escaped = '{"n": 3, "m": "' + body.replace("\\", "\\u005c").replace('"', "\\u0022") + '"}'
+    rows = [(1, plain, "e", None), (2, unicode_escaped, "e", None), (3, json.dumps({"m": body, "n": 4}), "e", None)]
+    df = spark.createDataFrame(rows, "id long, raw_json string, error_message string, received_at timestamp")
+    assert _canon(plain) == _canon(unicode_escaped) != _canon(rows[2][1])
+    assert [r["id"] for r in DL.dead_letter_lookup(df).collect()] == [1, 2]
+
+
 def test_seeded_dimensions_are_consistent(spark):
     from eventide.operators.constraints import orphan_events
     from eventide.operators.seed import seed_dimensions
