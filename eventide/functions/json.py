@@ -77,7 +77,9 @@ def json_contains(text: Column, pattern: dict) -> Column:
     ``pattern`` with an equal scalar value (strings exactly, numbers by value,
     booleans, or null)."""
     parsed = parse(text)
-    cond = is_object(text, parsed)
+    # Field comparisons come first: ``&`` stops at the first false term, so
+    # the whole-text object check only runs on rows whose fields match.
+    cond = parsed.isNotNull()
     for key, expected in pattern.items():
         v = field(parsed, key)
         k = kind(v)
@@ -91,7 +93,7 @@ def json_contains(text: Column, pattern: dict) -> Column:
             cond = cond & (k == "string") & (as_type(v, "string") == F.lit(expected))
         else:
             raise TypeError(f"pattern values must be scalars, got {json.dumps(expected)}")
-    return cond
+    return cond & is_object(text, parsed)
 
 
 def normal_form(text: Column) -> Column:
