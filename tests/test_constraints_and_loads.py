@@ -104,3 +104,40 @@ def test_writing_and_streaming_jobs_match_sql(spark, sf001, name, module, consta
     sql = getattr(importlib.import_module(module), constant)
     got = spark_rows(getattr(jobs, name)(spark, sf001))
     assert_same_rows(got, duck_rows(_duck(sf001), sql), ordered=ordered)
+
+
+_SESSION = "11111111-1111-1111-1111-111111111111"
+_USER = "22222222-2222-2222-2222-222222222222"
+
+
+def test_properties_must_be_exactly_one_object(spark):
+    from datetime import date, datetime
+
+    from eventide import schema as S
+
+    # Properties made up for the test; DuckDB's own JSON reading is the judge.
+    texts = [
+        '{"url": "/a"}',
+        ' {"url": "/a"}\n',
+        '{"url": "/a"} {"url": "/b"}',
+        '{"url": "/a"}]',
+        '{"url": "/a"}}',
+        '{"url": "/a"},{}',
+        '[{"url": "/a"}]',
+        "not json",
+        '"{}"',
+    ]
+    at = datetime(2024, 1, 5, 12, 0)
+    rows = [
+        (f"00000000-0000-0000-0000-{i:012d}", _SESSION, _USER, "page_view", at, t, date(2024, 1, 1))
+        for i, t in enumerate(texts)
+    ]
+    df = spark.createDataFrame(rows, S.EVENTS)
+    flagged = {r["event_id"] for r in C.event_log_violations(df).collect() if r["rule"] == "not_object:properties"}
+    con = duckdb.connect()
+    objects = [
+        con.execute("SELECT coalesce(json_type(try_cast(? AS JSON)), '') = 'OBJECT'", [t]).fetchone()[0]
+        for t in texts
+    ]
+    assert objects == [True, True] + [False] * 7
+    assert flagged == {rows[i][0] for i, ok in enumerate(objects) if not ok}
