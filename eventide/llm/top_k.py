@@ -74,8 +74,8 @@ def _scores(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return q_ids, c_ids, (q @ c.T).astype(np.int64)
 
 
-def _histogram(k: int, width: int):
-    """Count scores per query and bin; only bins that can hold the k-th best are returned."""
+def _histogram(k: int, width: int, span: int):
+    """Count the scores within ``span`` of each query's lower end by bin; only bins that can hold the k-th best are returned."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -83,7 +83,7 @@ def _histogram(k: int, width: int):
                 q_ids, c_ids, scores = _scores(row)
                 low = np.asarray(row.lows, np.int64)[:, None]
                 bins = (scores - low) // width
-                inside = (bins >= 0) & (bins < BINS) & (q_ids[:, None] != c_ids)
+                inside = (scores >= low) & (scores < low + span) & (q_ids[:, None] != c_ids)
                 flat = (np.arange(len(q_ids))[:, None] * BINS + bins)[inside]
                 counts = np.bincount(flat, minlength=len(q_ids) * BINS).reshape(len(q_ids), BINS)
                 better = counts[:, ::-1].cumsum(axis=1)[:, ::-1] - counts
@@ -150,8 +150,8 @@ def top_k(queries: DataFrame, rows: DataFrame, id_column: str, vector_column: st
 
     width = 2 * bound + 1
     while width > 1:
-        width = -(-width // BINS)
-        counted = meetings(state).mapInPandas(_histogram(k, width), "q_block long, query int, bin int, n long")
+        span, width = width, -(-width // BINS)
+        counted = meetings(state).mapInPandas(_histogram(k, width, span), "q_block long, query int, bin long, n long")
         state = stored(_refined(state, counted, k, width), "score-bins")
 
     best = meetings(state).mapInPandas(_best(k), "query_id long, vec_id long, score long")

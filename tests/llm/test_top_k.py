@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from eventide.llm.top_k import top_k
+from eventide.llm.top_k import nearest_embeddings, top_k
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
@@ -32,6 +32,20 @@ def test_matches_brute_force_with_ties_and_unusable_vectors(spark, n):
     assert sorted(map(tuple, got.collect())) == expected(rows, queries, 5)
 
 
+def test_every_fiftieth_stored_vector_gets_its_five_best(spark, sf001):
+    rows = [(r.vec_id, r.embedding, "") for r in spark.read.parquet(f"{sf001}/embeddings.parquet").collect()]
+    got = nearest_embeddings(spark, sf001).collect()
+    assert sorted(map(tuple, got)) == expected(rows, [i for i, _, _ in rows if i % 50 == 0], 5)
+
+
+def test_scores_over_many_ranges(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, (rng.normal(size=3) * 10.0 ** rng.integers(0, 4)).tolist(), "") for i in range(300)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = top_k(df.where("vec_id < 40"), df, "vec_id", "embedding", k=7).collect()
+    assert sorted(map(tuple, got)) == expected(rows, range(40), 7)
+
+
 def test_fewer_partners_than_k_and_empty_table(spark):
     rows = [(1, [1.0, 2.0], None), (2, [-1.0, 0.0], None), (3, [3.0], None)]
     df = spark.createDataFrame(rows, SCHEMA)
