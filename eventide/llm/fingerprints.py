@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import read
+from eventide.llm.tables import read, stored
 
 #: Low bits of a number that hold a position in the text; the hash is above them.
 POSITION_BITS = 28
@@ -108,11 +108,11 @@ def as_text(s: Column) -> Column:
 
 
 def beside_next(docs: DataFrame) -> DataFrame:
-    """Put the next document, by descending ``doc_id``, beside each row of ``docs (doc_id, text, sketch)``.
+    """Put the next document, by descending ``doc_id``, beside each row of ``docs (doc_id, text)``.
 
     The last document's next is the first. Ids are grouped, so that only groups
     are sorted; each group also receives the document that follows its last one.
-    Adds ``next (text, sketch)``. Null ids come last; of repeated ids, the
+    Adds ``sketch`` and ``next (text, sketch)``. Null ids come last; of repeated ids, the
     smaller text comes first.
     """
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 62)))
@@ -121,12 +121,14 @@ def beside_next(docs: DataFrame) -> DataFrame:
     tops = keyed.groupBy("group").agg(F.max("key").alias("key"))
     up = W.orderBy("group")
     first = F.min("group").over(W.partitionBy())
-    follows = tops.select("key", F.coalesce(F.lead("group").over(up), first).alias("guest_of"))
+    # Written first, so that Spark knows how small it is and need not shuffle texts to join it.
+    follows = stored(tops.select("key", F.coalesce(F.lead("group").over(up), first).alias("guest_of")), "group-borders")
     guests = keyed.drop("group").join(follows, "key").withColumnRenamed("guest_of", "group").withColumn("guest", F.lit(True))
     down = W.partitionBy("group").orderBy("guest", F.desc("key"), "text")
     return (
         keyed.withColumn("guest", F.lit(False))
         .unionByName(guests)
+        .withColumn("sketch", sketch(F.col("text")))
         .withColumn("next", F.lead(F.struct("text", "sketch")).over(down))
         .where("NOT guest")
         .drop("key", "group", "guest")
@@ -145,7 +147,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
     """Compare each of ``docs (doc_id, text)`` with its edited version and with the next document; null texts are empty."""
     text = F.coalesce("text", F.lit(""))
-    both = beside_next(docs.select("doc_id", text.alias("text")).withColumn("sketch", sketch(F.col("text"))))
+    both = beside_next(docs.select("doc_id", text.alias("text")))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next.text", F.lit(1), half))
     made = both.select(
