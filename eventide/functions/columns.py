@@ -8,17 +8,19 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The patterns end in \z: unlike $, it does not allow a line break after the text.
+
 # A UUID as 32 hex digits, plain or grouped 8-4-4-4-12, any case.
 _UUID_CORE = r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12})"
 # ... optionally braced or prefixed with urn:uuid:.
-UUID_PATTERN = rf"^(?:(?:[uU][rR][nN]:[uU][uU][iI][dD]:)?{_UUID_CORE}|\{{{_UUID_CORE}\}})$"
+UUID_PATTERN = rf"^(?:(?:[uU][rR][nN]:[uU][uU][iI][dD]:)?{_UUID_CORE}|\{{{_UUID_CORE}\}})\z"
 
 # ISO 8601 date-time: T or space, optional fraction, optional Z or +-HH:MM.
-ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?(?:Z|[+-][0-9]{2}:[0-9]{2})?$"
+ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?(?:Z|[+-][0-9]{2}:[0-9]{2})?\z"
 
 # Text of a whole number and of a decimal number.
-WHOLE_TEXT_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+WHOLE_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
 def pct_half_up(part: Column, whole: Column) -> Column:

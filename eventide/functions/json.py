@@ -50,8 +50,9 @@ def is_object(text: Column, parsed: Column) -> Column:
 
 def field(parsed: Column, name: str) -> Column:
     """The value under a top-level key as a variant; SQL null when absent."""
-    key = name.replace("\\", "\\\\").replace("'", "\\'")
-    return F.variant_get(parsed, f"$['{key}']", "variant")
+    if any(c in name for c in "'\"\\"):  # a path cannot hold these characters
+        return F.try_element_at(F.try_variant_get(parsed, "$", "map<string,variant>"), F.lit(name))
+    return F.variant_get(parsed, f"$['{name}']", "variant")
 
 
 def kind(value: Column) -> Column:

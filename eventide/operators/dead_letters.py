@@ -94,14 +94,14 @@ ORDER BY rows DESC, error_message
 
 def repair_event_type_and_currency(text: Column) -> Column:
     """A repair for common client mistakes, applied to a JSON object text:
-    a string ``event_type`` is trimmed, lower-cased, hyphens and spaces
+    a string ``event_type`` loses white space around it, lower-cased, hyphens and spaces
     become underscores and ``pageview`` becomes ``page_view``; an explicit
     null ``currency`` is removed so the default applies. Other text is
     returned unchanged."""
     parsed = J.parse(text)
     fields = F.try_variant_get(parsed, "$", "map<string,variant>")
     tag = J.field(parsed, "event_type")
-    fixed = F.regexp_replace(F.lower(F.trim(J.as_type(tag, "string"))), r"[- ]", "_")
+    fixed = F.regexp_replace(F.lower(F.regexp_replace(J.as_type(tag, "string"), r"^\s+|\s+\z", "")), r"[- ]", "_")
     fixed = F.when(fixed == "pageview", F.lit("page_view")).otherwise(fixed)
     tag_is_text = J.kind(tag) == "string"
     kept = F.map_filter(

@@ -48,9 +48,9 @@ USER_AGENTS = (
 
 
 def draw(seed: int | str, field: str, row: Column) -> Column:
-    """A uniform integer in [0, 2^32) for (seed, field, row)."""
+    """A uniform integer in [0, 2^60) for (seed, field, row)."""
     text = F.concat_ws(":", F.lit(str(seed)), F.lit(field), row.cast("string"))
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
+    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("long")
 
 
 def pick(values: tuple[str, ...], u: Column) -> Column:

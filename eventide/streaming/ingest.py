@@ -20,8 +20,9 @@ No watermark is used: late and future-dated events are kept.
 
 from __future__ import annotations
 
+import threading
 import time
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,7 @@ class StreamIngest:
     state_dir: str
     rows_done: int = 0
     batches_done: int = 0
+    _in_batch: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
     @property
     def checkpoint(self) -> str:
@@ -56,6 +58,10 @@ class StreamIngest:
         return f"{self.staged_root}/batch={batch_id}"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        with self._in_batch:
+            self._process(batch, batch_id)
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         configure(spark)
         staged = self._batch_path(batch_id)
@@ -91,9 +97,9 @@ class StreamIngest:
 
     def run_bounded(self, stream: DataFrame, duration_s: float = 0, total_rows: int = 0) -> None:
         """Run until the input is processed, ``duration_s`` has passed or
-        ``total_rows`` rows were flushed; 0 lifts a bound. Stops at a
-        micro-batch boundary, so the total may overshoot to the end of a
-        batch."""
+        ``total_rows`` rows were flushed; 0 lifts a bound. A running
+        micro-batch is finished first, so time and total may overshoot to its
+        end; a restart takes up the rest."""
         query = self.start(stream)
         started = time.monotonic()
         while query.isActive:
@@ -102,12 +108,17 @@ class StreamIngest:
                 break
             if duration_s and time.monotonic() - started >= duration_s:
                 break
-        if query.isActive:
-            query.stop()
+        with self._in_batch:  # stopping the query would interrupt a batch
+            if query.isActive:
+                query.stop()
         query.awaitTermination()
 
     def accepted(self) -> DataFrame:
         """Events this stream appended, with their feed positions."""
+        if not path_exists(self.spark, self.staged_root):
+            return self.spark.createDataFrame([], self.warehouse.events().schema).select(
+                F.lit(None).cast("long").alias("feed_offset"), *S.EVENT_COLUMNS
+            )
         staged = self.spark.read.parquet(self.staged_root)
         return staged.where(F.col("status") == "accepted").select("feed_offset", *S.EVENT_COLUMNS)
 

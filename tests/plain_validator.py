@@ -15,11 +15,11 @@ from decimal import ROUND_HALF_UP, Decimal
 EVENT_TYPES = ("page_view", "click", "purchase", "signup", "error")
 UUID_RE = re.compile(
     r"^(?:(?:urn:uuid:)?(?:[0-9a-f]{32}|[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12})"
-    r"|\{(?:[0-9a-f]{32}|[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12})\})$",
+    r"|\{(?:[0-9a-f]{32}|[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12})\})",
     re.IGNORECASE,
 )
 ISO_RE = re.compile(
-    r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?"
 )
 ABSENT = object()
 
@@ -41,7 +41,7 @@ def _is_number(v):
 
 
 def _uuid(v):
-    if not isinstance(v, str) or not UUID_RE.match(v):
+    if not isinstance(v, str) or not UUID_RE.fullmatch(v):
         return None
     h = re.sub(r"[{}\-]", "", re.sub(r"^urn:uuid:", "", v.lower()))
     return f"{h[:8]}-{h[8:12]}-{h[12:16]}-{h[16:20]}-{h[20:]}"
@@ -49,7 +49,7 @@ def _uuid(v):
 
 def _time(v):
     if isinstance(v, str):
-        m = ISO_RE.match(v)
+        m = ISO_RE.fullmatch(v)
         if not m:
             return None
         y, mo, d, hh, mi, ss, frac, zone = m.groups()

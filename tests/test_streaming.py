@@ -92,6 +92,18 @@ def test_bounded_stream_stops_at_the_total(spark, tmp_path, sf001, split_feed):
     assert ingest.rows_done < read_table(spark, sf001, "raw_events").count()
 
 
+def test_bounded_stream_finishes_its_batch_when_time_is_up(spark, tmp_path, sf001, split_feed):
+    from eventide.operators.warehouse import Warehouse
+
+    wh = Warehouse.from_tables(spark, sf001, str(tmp_path / "timed"))
+    ingest = StreamIngest(spark, wh, str(tmp_path / "timed-state"))
+    assert ingest.accepted().count() == 0
+    before = wh.events().count()
+    ingest.run_bounded(read_stream_table(spark, split_feed, "raw_events", max_files_per_trigger=1), duration_s=4)
+    assert ingest.batches_done < 4
+    assert ingest.accepted().count() == wh.events().count() - before
+
+
 def test_hourly_snapshots_do_not_pile_up(spark, tmp_path, sf001, split_feed):
     stream = read_stream_table(spark, split_feed, "event_log", max_files_per_trigger=1)
     result = SR.stream_hourly_counts(spark, stream, str(tmp_path / "hourly"))

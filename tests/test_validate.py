@@ -76,11 +76,14 @@ REJECT = [
     (_ev(event_type="purchase", product_id="P1", amount=-100), ["amount"]),
     (_ev(event_type="unknown"), ["event_type"]),
     (_ev(event_type="click"), ["element_id", "page_url"]),
-    ({"event_type": "purchase", "amount": -999}, ["amount", "product_id", "session_id", "user_id"]),
-    ({"event_type": "purchase"}, ["amount", "product_id", "session_id", "user_id"]),
-    ({"event_type": "unknown_type"}, ["event_type"]),
-    ({}, ["event_type"]),
-    ({"event_type": "click", "session_id": "not-a-uuid"}, ["element_id", "page_url", "session_id", "user_id"]),
+    ({"event_type": "signup", "method": "email"}, ["session_id", "user_id"]),
+    (_ev(event_type=7), ["event_type"]),
+    (_ev(event_type="signup") | {"user_id": UID[:-1]}, ["user_id"]),
+    (_ev(event_type="signup") | {"session_id": SID + "\n"}, ["session_id"]),
+    (_ev(event_type="signup") | {"user_id": UID.replace("-", "") + "\n"}, ["user_id"]),
+    (_ev(event_type="signup", occurred_at="2026-04-01T10:00:00Z\n"), ["occurred_at"]),
+    (_ev(event_type="page_view", url="/a", duration_ms="5\n"), ["duration_ms"]),
+    (_ev(event_type="page_view", url="/a", duration_ms=" 5"), ["duration_ms"]),
     (_ev(event_type="signup", method="github"), ["method"]),
     (_ev(event_type="signup", method="Email"), ["method"]),
     (_ev(event_type="page_view", url="/a", duration_ms=-1), ["duration_ms"]),
@@ -130,8 +133,8 @@ def test_rejects_with_fields(cases, index):
 
 
 def test_defaults_and_packing(spark):
-    r = _one(spark, _ev(event_type="purchase", product_id="P42", amount=19900.0, event_id=UID))
-    assert r["properties"] == {"product_id": "P42", "amount": 19900.0, "currency": "KRW"}
+    r = _one(spark, _ev(event_type="purchase", product_id="mug-3", amount=12.5, event_id=UID))
+    assert r["properties"] == {"product_id": "mug-3", "amount": 12.5, "currency": "KRW"}
     r = _one(spark, _ev(event_type="page_view", url="/home"))
     assert r["properties"] == {"url": "/home"}
     assert r["occurred_at"] == RECEIVED and r["event_id"] is None
