@@ -18,18 +18,24 @@ import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 from eventide.llm.tables import read
 
 #: How a vocabulary writes a space.
 SPACE = "▁"
-#: No piece continues from a word into the next space, so words are encoded apart.
-WORD = re.compile(r" *[^ ]+| +")
+LETTERS = "A-Za-z\u00c0-\u024f"
+#: No piece continues from a word into a space, or from letters into other
+#: characters or back, so these parts of a text are encoded apart.
+WORD = re.compile(f" *[{LETTERS}]+| *[^ {LETTERS}]+| +")
 #: What a character without a piece costs beyond the worst piece.
 UNKNOWN_PENALTY = 10.0
+#: Length, id and score of a character that no piece covers.
+SINGLE = (1, -1, 0.0)
 REMEMBERED_CHARACTERS = 48
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
+
+ENCODED = StructType([StructField("pieces", ArrayType(IntegerType())), StructField("restored", BooleanType())])
 
 
 class PieceCodec(dict):
@@ -38,8 +44,8 @@ class PieceCodec(dict):
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int]):
         """``pieces``: text (with plain spaces) to id and score; ``byte_ids``: the piece of each byte."""
         super().__init__()
-        if any(" " in piece.lstrip(" ") for piece in pieces):
-            raise ValueError("a piece continues after a space")
+        if any(WORD.fullmatch(piece) is None for piece in pieces):
+            raise ValueError("a piece spans two words")
         self.byte_ids = byte_ids
         self.unknown = min((score for _, score in pieces.values()), default=0.0) - UNKNOWN_PENALTY
         self.automaton = ahocorasick.Automaton()
@@ -50,19 +56,19 @@ class PieceCodec(dict):
         self.bytes_of |= {id_: bytes([b]) for b, id_ in enumerate(byte_ids)}
 
     def best_path(self, word: str) -> list[int]:
-        best, back, reached = [0.0], [(0, -1)], 0
-        for end, (length, id_, score) in self.automaton.iter(word) if len(self.automaton) else ():
+        # best[i] is the score up to and with character i; the last entry, also best[-1], stands before the word.
+        best, back, reached = [0.0] * (len(word) + 1), [SINGLE] * len(word), 0
+        for end, piece in self.automaton.iter(word) if len(self.automaton) else ():
             while reached <= end:  # until a piece does better, the next character stands alone
-                best.append(best[reached] + self.unknown)
-                back.append((1, -1))
+                best[reached] = best[reached - 1] + self.unknown
                 reached += 1
-            if best[end + 1 - length] + score > best[end + 1]:
-                best[end + 1], back[end + 1] = best[end + 1 - length] + score, (length, id_)
-        back += [(1, -1)] * (len(word) - reached)
-        ids, at = [], len(word)
-        while at:
-            length, id_ = back[at]
-            ids += [id_] if id_ >= 0 else [self.byte_ids[b] for b in reversed(word[at - 1].encode())]
+            total = best[end - piece[0]] + piece[2]
+            if total > best[end]:
+                best[end], back[end] = total, piece
+        ids, at = [], len(word) - 1
+        while at >= 0:
+            length, id_, _ = back[at]
+            ids += [id_] if id_ >= 0 else [self.byte_ids[b] for b in reversed(word[at].encode())]
             at -= length
         return ids[::-1]
 
@@ -93,15 +99,20 @@ def codec(model_file: str) -> PieceCodec:
 
 
 def with_pieces(docs: DataFrame, model_file: str, text_column: str = "text") -> DataFrame:
-    """``docs`` with ``pieces``, the ids of each whole text; null and empty texts have none.
+    """``docs`` with ``pieces``, the ids of each whole text, and ``restored``, whether decoding them gave the text back.
 
-    Repeated rows get the same ids; an existing column ``pieces`` is replaced.
+    Null and empty texts have no pieces. Repeated rows get the same ids;
+    existing columns of these names are replaced.
     """
 
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([codec(model_file).encode(t or "") for t in texts], dtype=object)
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        own = codec(model_file)
+        ids = [own.encode(t or "") for t in texts]
+        restored = [own.decode(i) == (t or "") for i, t in zip(ids, texts, strict=True)]
+        return pd.DataFrame({"pieces": pd.Series(ids, dtype=object), "restored": pd.Series(restored, dtype=bool)})
 
-    return docs.withColumn("pieces", F.pandas_udf(encode, ArrayType(IntegerType()))(text_column))
+    kept = docs.select(F.struct(*[c for c in docs.columns if c not in ENCODED.names]).alias("row"), F.col(text_column).alias("text"))
+    return kept.select("row", F.pandas_udf(encode, ENCODED)("text").alias("encoded")).select("row.*", "encoded.*")
 
 
 def with_decoded(docs: DataFrame, model_file: str, pieces_column: str = "pieces") -> DataFrame:
@@ -116,6 +127,5 @@ def with_decoded(docs: DataFrame, model_file: str, pieces_column: str = "pieces"
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The piece ids of every document, and whether decoding gives the text back."""
     model = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
-    docs = read(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    both = with_decoded(with_pieces(docs, model), model)
-    return both.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", (F.col("decoded") == F.col("text")).alias("restored"))
+    docs = with_pieces(read(spark, tables_dir, "documents").select("doc_id", "text"), model)
+    return docs.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "restored")

@@ -1,5 +1,6 @@
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -61,12 +62,22 @@ def test_whole_texts(spark):
     for r in with_token_counts(df.repartition(3), RANKS).collect():
         words = WORD.findall((given[r.doc_id] or "").encode())
         assert (r.n_words, r.n_tokens) == (len(words), sum(counter[w] for w in words)) and r.row == 2
-    restored = with_decoded(with_pieces(df.repartition(3), MODEL), MODEL).select("doc_id", "decoded").collect()
+    restored = with_decoded(with_pieces(df.repartition(3), MODEL), MODEL).select("doc_id", "decoded", "restored").collect()
     assert {r.doc_id: r.decoded for r in restored} == {i: t or "" for i, t in rows}
+    assert all(r.restored for r in restored)
     empty = df.where("false")
     assert with_token_counts(empty, RANKS).count() == with_pieces(empty, MODEL).count() == 0
 
 
+def test_pieces_never_cross_the_parts_encoded_apart():
+    with pytest.raises(ValueError):
+        PieceCodec({"a.": (256, -1.0)}, list(range(256)))
+    own = codec(MODEL)
+    text = " Ça va?! x²+y² = 10\n\tfor(i) 漢字é__init__  "
+    whole = [i for w in re.findall(r" *[^ ]+| +", f" {text}") for i in own.best_path(w)]
+    assert own.encode(text).tolist() == whole
+
+
 def test_published_vocabularies():
     vocabulary = {word for word in (b" the", b" quick", b"est", b"ness")}
     counter = token_counter(RANKS)
