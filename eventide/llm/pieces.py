@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import cache
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +35,9 @@ UNKNOWN_PENALTY = 10.0
 #: Length, id and score of a character that no piece covers.
 SINGLE = (1, -1, 0.0)
 REMEMBERED_CHARACTERS = 48
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
+#: Texts whose ids are held in memory together.
+DOCUMENTS_AT_ONCE = 200
 
 ENCODED = StructType([StructField("pieces", ArrayType(IntegerType())), StructField("restored", BooleanType())])
 
@@ -105,14 +109,21 @@ def with_pieces(docs: DataFrame, model_file: str, text_column: str = "text") ->
     existing columns of these names are replaced.
     """
 
-    def encode(texts: pd.Series) -> pd.DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(model_file)
-        ids = [own.encode(t or "") for t in texts]
-        restored = [own.decode(i) == (t or "") for i, t in zip(ids, texts, strict=True)]
-        return pd.DataFrame({"pieces": pd.Series(ids, dtype=object), "restored": pd.Series(restored, dtype=bool)})
-
-    kept = docs.select(F.struct(*[c for c in docs.columns if c not in ENCODED.names]).alias("row"), F.col(text_column).alias("text"))
-    return kept.select("row", F.pandas_udf(encode, ENCODED)("text").alias("encoded")).select("row.*", "encoded.*")
+        for batch in batches:
+            for start in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
+                part = batch.slice(start, DOCUMENTS_AT_ONCE)
+                texts = [t or "" for t in part.column("text").to_pylist()]
+                ids = [own.encode(t) for t in texts]
+                restored = [own.decode(i) == t for i, t in zip(ids, texts, strict=True)]
+                ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+                pieces = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids), pa.int32()))
+                yield pa.RecordBatch.from_arrays([part.column("row"), pieces, pa.array(restored)], ["row", *ENCODED.names])
+
+    row = F.struct(*[c for c in docs.columns if c not in ENCODED.names]).alias("row")
+    rows = docs.select(row, F.col(text_column).alias("text"))
+    return rows.mapInArrow(encode, StructType([rows.schema["row"], *ENCODED.fields])).select("row.*", *ENCODED.names)
 
 
 def with_decoded(docs: DataFrame, model_file: str, pieces_column: str = "pieces") -> DataFrame:
