@@ -103,8 +103,8 @@ def normal_form(text: Column) -> Column:
 
     Valid JSON becomes ``J`` plus its canonical serialisation: ``to_json`` of
     the variant sorts keys, drops spacing, decodes escapes, keeps the last of
-    a repeated key and writes numbers by value (``1.0`` and ``1e0`` as
-    ``1``). Anything else becomes ``T`` plus the text itself, so it only
+    a repeated key and numbers are written by value (``1.0`` and ``1e0``
+    alike). Anything else becomes ``T`` plus the text itself, so it only
     equals byte-identical text.
     """
     parsed = parse(text)
@@ -113,21 +113,29 @@ def normal_form(text: Column) -> Column:
     # the same JSON value, but every string is then a plain "[^"]*" run that
     # the number pass skips without per-character recursion.
     quoted = F.regexp_replace(F.regexp_replace(F.to_json(parsed), r"\\\\", r"\\u005c"), r'\\"', r"\\u0022")
-    canonical = F.regexp_replace(quoted, _WHOLE_DOUBLE, "$1$2")
+    tokens = F.regexp_extract_all(quoted, F.lit(_TOKEN), F.lit(0))
+    canonical = F.array_join(F.transform(tokens, _by_value), "")
     return F.when(whole, F.concat(F.lit("J"), canonical)).otherwise(
         F.concat(F.lit("T"), text)
     )
 
 
-# A number written with an exponent (``1e2``) parses to a double, which
-# ``to_json`` prints as ``100.0`` while ``100`` prints as ``100``. The pattern
-# finds whole-valued doubles among the tokens of ``to_json`` output and keeps
-# their integer part (``-0.0`` becomes ``0``). Strings, which hold no quote
-# by then, match the first group and are put back unchanged, so digits inside
-# text are never touched.
-# Doubles that ``to_json`` prints in exponent form (beyond 1e7 or below 1e-3)
-# still differ from the same value written out in full.
-_WHOLE_DOUBLE = (
-    r'("[^"]*")'
-    r"|(?<=[\[:,]|^)(?:-(?=0\.0(?:[,\]\}]|$)))?(-?[0-9]+)\.0(?=[,\]\}]|$)"
-)
+#: A string (which holds no quote by then), a number or word, or a punctuation mark.
+_TOKEN = r'"[^"]*"|[^"\[\]{},:]+|[\[\]{},:]'
+_NUMBER = r"^(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?$"
+
+
+def _by_value(token: Column) -> Column:
+    """A number as its significant digits and a power of ten, other tokens as they are.
+
+    ``to_json`` prints a double as ``1.0E7`` and the same whole number as
+    ``10000000``; both become ``1e7``.
+    """
+    sign, whole, fraction, power = (F.regexp_extract(token, _NUMBER, i) for i in range(1, 5))
+    digits = F.concat(whole, fraction)
+    kept = F.rtrim(digits, F.lit("0"))
+    exponent = F.coalesce(power.try_cast("int"), F.lit(0)) - F.length(fraction) + F.length(digits) - F.length(kept)
+    number = F.when(kept == "", F.lit("0")).otherwise(
+        F.concat(sign, F.ltrim(kept, F.lit("0")), F.lit("e"), exponent.cast("string"))
+    )
+    return F.when(token.rlike(_NUMBER), number).otherwise(token)

@@ -25,7 +25,7 @@ def _rules(*pairs: tuple[str, Column]) -> Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in pairs]))
 
 
-def user_batch_violations(user_batch: DataFrame, as_of: datetime = S.SAMPLE_AS_OF) -> DataFrame:
+def user_batch_violations(user_batch: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """(batch_row, user_id, rule) for each rule an incoming user row breaks
     after defaults are filled: a null key, a null or out-of-domain platform."""
     completed = complete_users(user_batch, as_of)
@@ -63,11 +63,14 @@ def duplicate_event_keys(events: DataFrame) -> DataFrame:
     """Keys (event_id, occurred_at) held by two or more rows, with how many
     of those rows differ.
 
-    Rows are first counted per whole row, so identical copies of a hot key
-    combine map-side; the second aggregation sees one row per distinct
-    version of each key.
+    Rows are first counted per key and version, so identical copies of a hot
+    key combine map-side; the second aggregation sees one row per distinct
+    version of each key. A version is the SHA-256 digest of the other columns,
+    so their text is never shuffled.
     """
-    per_version = events.groupBy(*S.EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    others = F.to_json(F.struct(*[c for c in S.EVENT_COLUMNS if c not in ("event_id", "occurred_at")]))
+    version = F.unhex(F.sha2(others, 256)).alias("version")
+    per_version = events.groupBy("event_id", "occurred_at", version).agg(F.count(F.lit(1)).alias("copies"))
     return (
         per_version.groupBy("event_id", "occurred_at")
         .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
@@ -117,7 +120,7 @@ def duplicate_batch_keys(
 
 
 def orphan_sessions(
-    sessions: DataFrame, session_batch: DataFrame, users: DataFrame, user_batch: DataFrame, as_of: datetime = S.SAMPLE_AS_OF
+    sessions: DataFrame, session_batch: DataFrame, users: DataFrame, user_batch: DataFrame, as_of: datetime | None = None
 ) -> DataFrame:
     """Stored and incoming sessions whose user is in neither the stored users
     nor the users the batch inserts."""

@@ -30,18 +30,18 @@ class LoadResult:
     quarantined: DataFrame
 
 
-def complete_users(batch: DataFrame, as_of: datetime = S.SAMPLE_AS_OF) -> DataFrame:
+def complete_users(batch: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Fill omitted values: country 'KR', created_at the insert time."""
     return batch.withColumns(
         {
             "country": F.coalesce(F.col("country"), F.lit(S.DEFAULT_COUNTRY)),
-            "created_at": F.coalesce(F.col("created_at"), F.lit(as_of).cast("timestamp")),
+            "created_at": F.coalesce(F.col("created_at"), F.lit(as_of or S.now()).cast("timestamp")),
         }
     )
 
 
-def complete_sessions(batch: DataFrame, as_of: datetime = S.SAMPLE_AS_OF) -> DataFrame:
-    return batch.withColumn("started_at", F.coalesce(F.col("started_at"), F.lit(as_of).cast("timestamp")))
+def complete_sessions(batch: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    return batch.withColumn("started_at", F.coalesce(F.col("started_at"), F.lit(as_of or S.now()).cast("timestamp")))
 
 
 def _first_per_key(rows: DataFrame, key: str) -> DataFrame:
@@ -56,7 +56,7 @@ def _first_per_key(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(firsts, [key, "batch_row"], "left_semi").dropDuplicates([key])
 
 
-def load_users(stored: DataFrame, batch: DataFrame, as_of: datetime = S.SAMPLE_AS_OF) -> LoadResult:
+def load_users(stored: DataFrame, batch: DataFrame, as_of: datetime | None = None) -> LoadResult:
     completed = complete_users(batch, as_of)
     rule = (
         F.when(F.col("user_id").isNull(), F.lit("not_null:user_id"))
@@ -72,7 +72,7 @@ def load_users(stored: DataFrame, batch: DataFrame, as_of: datetime = S.SAMPLE_A
 
 
 def load_sessions(
-    stored: DataFrame, batch: DataFrame, users: DataFrame, as_of: datetime = S.SAMPLE_AS_OF
+    stored: DataFrame, batch: DataFrame, users: DataFrame, as_of: datetime | None = None
 ) -> LoadResult:
     """``users`` is the users table after its own load, so sessions of users
     inserted by the same run are not orphans."""

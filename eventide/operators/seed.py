@@ -131,7 +131,7 @@ def seed_events(
     spark: SparkSession,
     sessions: DataFrame,
     n: int = 1_000_000,
-    as_of: datetime = S.SAMPLE_AS_OF,
+    as_of: datetime | None = None,
     seed: int = 42,
 ) -> DataFrame:
     """N events, each on a uniformly drawn session, with weighted types, an
@@ -146,7 +146,7 @@ def seed_events(
         row,
         (draw(seed, "session", row) % session_count).alias("session_index"),
         weighted_choice(TYPE_WEIGHTS, draw(seed, "type", row)).alias("event_type"),
-        F.timestamp_seconds(F.lit(int(as_of.timestamp())) - draw(seed, "time", row) % (SECONDS_BACK + 1)).alias("occurred_at"),
+        F.timestamp_seconds(F.lit(int((as_of or S.now()).timestamp())) - draw(seed, "time", row) % (SECONDS_BACK + 1)).alias("occurred_at"),
     )
     events = base.join(indexed, "session_index").select(
         digest_uuid(F.lit("seed"), F.lit(str(seed)), row).alias("event_id"),
@@ -164,7 +164,7 @@ def seed_dimensions(
     spark: SparkSession,
     users: int = 50,
     sessions_per_user: int = 3,
-    as_of: datetime = S.SAMPLE_AS_OF,
+    as_of: datetime | None = None,
     seed: int = 42,
 ) -> tuple[DataFrame, DataFrame]:
     """Users and their sessions with consistent keys, for seeding events.
@@ -175,7 +175,7 @@ def seed_dimensions(
     so they are the same on any cluster.
     """
     u = F.col("id")
-    as_of_s = F.lit(int(as_of.timestamp()))
+    as_of_s = F.lit(int((as_of or S.now()).timestamp()))
     users_df = spark.range(users).select(
         digest_uuid(F.lit("user"), F.lit(str(seed)), u).alias("user_id"),
         F.timestamp_seconds(as_of_s - (draw(seed, "created", u) % 366) * 86400).alias("created_at"),

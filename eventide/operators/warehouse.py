@@ -198,21 +198,20 @@ def layout_events(events: DataFrame, path: str, max_records_per_file: int = 1_00
     """Rewrite events for lookups by time range, type and user, changing no
     value: rows go to the partition of their stored ``event_month``.
 
-    Rows are range-partitioned on (event_month, occurred_at, with event_id
-    breaking ties so even one busy instant can be split), so each task
-    and file covers one narrow time slice and a large month spans several
-    files; inside a file rows are ordered by time. Parquet Bloom filters on
-    ``event_type`` and ``user_id``, with dictionary pages and per-row-group
-    min/max statistics, let type and user filters skip row groups.
+    Within a month, rows are cut by day, then type, then user (``event_id``
+    breaks ties, so even one busy user can be split). A file covers few days
+    when data is sparse, and one type and a range of users of one day when it
+    is dense, so min/max statistics let filters on any of the three skip files
+    and row groups. Parquet Bloom filters help user lookups further.
     """
+    day = F.date_trunc("day", "occurred_at")
     (
         events.select(*S.EVENT_COLUMNS)
-        .repartitionByRange("event_month", "occurred_at", "event_id")
-        .sortWithinPartitions("event_month", "occurred_at")
+        .repartitionByRange("event_month", day, "event_type", "user_id", "event_id")
+        .sortWithinPartitions("event_month", day, "event_type", "user_id", "occurred_at")
         .write.mode("errorifexists")
         .option("maxRecordsPerFile", max_records_per_file)
         .option("parquet.bloom.filter.enabled#user_id", "true")
-        .option("parquet.bloom.filter.enabled#event_type", "true")
         .partitionBy("event_month")
         .parquet(path)
     )

@@ -68,8 +68,8 @@ def events_hourly(events: DataFrame, since: datetime | None = None) -> DataFrame
     return out.orderBy("hour", "event_type")
 
 
-def events_hourly_24h(events: DataFrame, as_of: datetime = S.SAMPLE_AS_OF, hours: int = 24) -> DataFrame:
-    return events_hourly(events, since=as_of - timedelta(hours=hours))
+def events_hourly_24h(events: DataFrame, as_of: datetime | None = None, hours: int = 24) -> DataFrame:
+    return events_hourly(events, since=(as_of or S.now()) - timedelta(hours=hours))
 
 
 EVENTS_HOURLY_24H_SQL = """
@@ -112,8 +112,8 @@ def events_hourly_matrix(events: DataFrame, since: datetime | None = None) -> Da
     )
 
 
-def events_hourly_matrix_24h(events: DataFrame, as_of: datetime = S.SAMPLE_AS_OF, hours: int = 24) -> DataFrame:
-    return events_hourly_matrix(events, since=as_of - timedelta(hours=hours))
+def events_hourly_matrix_24h(events: DataFrame, as_of: datetime | None = None, hours: int = 24) -> DataFrame:
+    return events_hourly_matrix(events, since=(as_of or S.now()) - timedelta(hours=hours))
 
 
 _MATRIX_SQL = """
@@ -241,7 +241,8 @@ def type_counts(events: DataFrame, since: datetime | None = None, until: datetim
     )
 
 
-def type_counts_last(events: DataFrame, lookback: timedelta, as_of: datetime = S.SAMPLE_AS_OF) -> DataFrame:
+def type_counts_last(events: DataFrame, lookback: timedelta, as_of: datetime | None = None) -> DataFrame:
+    as_of = as_of or S.now()
     return type_counts(events, since=as_of - lookback, until=as_of)
 
 

@@ -38,6 +38,12 @@ DEFAULT_SIGNUP_METHOD = "email"
 SAMPLE_AS_OF = datetime(2026, 4, 23, tzinfo=timezone.utc)
 
 
+def now() -> datetime:
+    """The clock of every function that is called without ``as_of``."""
+    return datetime.now(timezone.utc)
+
+
+
 def _struct(*fields: tuple[str, object, bool]) -> StructType:
     return StructType([StructField(n, t, nullable) for n, t, nullable in fields])
 

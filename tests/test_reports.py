@@ -2,6 +2,7 @@
 
 import pytest
 
+from eventide import schema as S
 from eventide.plans import jobs
 from eventide.plans import reports as R
 
@@ -68,9 +69,9 @@ def test_time_bounded_reports_prune_months(spark, tmp_path, sf001):
     events = read_events_table(spark, path)
     from datetime import timedelta
 
-    plan = R.type_counts_last(events, timedelta(hours=24))._jdf.queryExecution().executedPlan().toString()
+    plan = R.type_counts_last(events, timedelta(hours=24), S.SAMPLE_AS_OF)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_month" in plan
     assert "event_month#" in plan and "2026-04-01" in plan
-    counts = {r["event_type"]: r["count"] for r in R.type_counts_last(events, timedelta(hours=24)).collect()}
+    counts = {r["event_type"]: r["count"] for r in R.type_counts_last(events, timedelta(hours=24), S.SAMPLE_AS_OF).collect()}
     flat = {r["event_type"]: r["count"] for r in jobs.type_counts_24h(spark, sf001).collect()}
     assert counts == flat

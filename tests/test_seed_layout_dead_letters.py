@@ -21,7 +21,7 @@ from compare import spark_rows
 
 def test_seeded_events_are_valid_and_follow_the_weights(spark, sf001):
     n = 40000
-    events = seed_events(spark, read_table(spark, sf001, "web_sessions"), n)
+    events = seed_events(spark, read_table(spark, sf001, "web_sessions"), n, S.SAMPLE_AS_OF)
     rows = events.collect()
     assert len(rows) == n
     assert len({r["event_id"] for r in rows}) == n
@@ -43,10 +43,10 @@ def test_seeded_events_are_valid_and_follow_the_weights(spark, sf001):
 
 def test_seeding_does_not_depend_on_partitioning(spark, sf001):
     sessions = read_table(spark, sf001, "web_sessions")
-    a = sorted(spark_rows(seed_events(spark, sessions, 5000)))
+    a = sorted(spark_rows(seed_events(spark, sessions, 5000, S.SAMPLE_AS_OF)))
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
-        b = sorted(spark_rows(seed_events(spark, sessions.repartition(7), 5000)))
+        b = sorted(spark_rows(seed_events(spark, sessions.repartition(7), 5000, S.SAMPLE_AS_OF)))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
@@ -54,7 +54,7 @@ def test_seeding_does_not_depend_on_partitioning(spark, sf001):
 
 def test_seeded_month_shares(spark, sf001):
     n = 200000
-    counts = {r["event_month"]: r for r in seed_month_counts(seed_events(spark, read_table(spark, sf001, "web_sessions"), n), n).collect()}
+    counts = {r["event_month"]: r for r in seed_month_counts(seed_events(spark, read_table(spark, sf001, "web_sessions"), n, S.SAMPLE_AS_OF), n).collect()}
     expected = {date(2026, 1, 1): 9 / 90, date(2026, 2, 1): 28 / 90, date(2026, 3, 1): 31 / 90, date(2026, 4, 1): 22 / 90}
     assert set(counts) == set(expected)
     assert sum(r["rows"] for r in counts.values()) == n
@@ -62,7 +62,7 @@ def test_seeded_month_shares(spark, sf001):
         assert abs(counts[m]["share"] - share) < 0.01
 
 
-def test_layout_keeps_rows_and_orders_files_by_time(spark, sf001, tmp_path):
+def test_layout_keeps_rows_and_lets_filters_skip_files(spark, sf001, tmp_path):
     from eventide.operators.warehouse import layout_events
     from eventide.sources.tables import read_events_table
 
@@ -75,9 +75,21 @@ def test_layout_keeps_rows_and_orders_files_by_time(spark, sf001, tmp_path):
     files = [f.replace("file:", "") for f in out.inputFiles()]
     months = {f.split("event_month=")[1].split("/")[0] for f in files}
     assert len(files) > len(months)
-    for f in files:
-        times = pq.read_table(f, columns=["occurred_at"]).column(0).to_pylist()
-        assert times == sorted(times)
+    # A dense table: all events on two days, in files of 200 rows. One day, type or user needs few of them.
+    day = F.expr("timestamp_seconds(1772323200 + 86400 * (abs(hash(event_id)) % 2) + abs(hash(user_id)) % 86400)")
+    dense = read_table(spark, sf001, "event_log").withColumn("occurred_at", day).withColumn("event_month", F.lit(date(2026, 3, 1)))
+    layout_events(dense, str(tmp_path / "dense"), max_records_per_file=200)
+    files = [f.replace("file:", "") for f in read_events_table(spark, str(tmp_path / "dense")).inputFiles()]
+    middle = dense.agg(F.min("user_id")).first()[0]
+    for column, wanted, share in (("event_type", "error", 0.4), ("user_id", middle, 0.4), ("occurred_at", None, 0.6)):
+        spans = []
+        for f in files:
+            meta = pq.read_metadata(f)
+            at = meta.schema.names.index(column)
+            stats = [meta.row_group(g).column(at).statistics for g in range(meta.num_row_groups)]
+            spans.append((min(x.min for x in stats), max(x.max for x in stats)))
+        wanted = wanted or min(spans)[0]
+        assert 0 < sum(lo <= wanted <= hi for lo, hi in spans) < share * len(files), column
     plan = out.where(F.col("user_id") == "x")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(user_id), EqualTo(user_id,x)]" in plan
 
@@ -186,5 +198,23 @@ def test_seeded_dimensions_are_consistent(spark):
     assert {r["platform"] for r in u} <= set(S.PLATFORMS)
     counts = Counter(r["country"] for r in u)
     assert abs(counts["KR"] / 500 - 0.6) < 0.08 and set(counts) <= {"KR", "US", "JP"}
-    events = seed_events(spark, sessions, 2000)
+    events = seed_events(spark, sessions, 2000, S.SAMPLE_AS_OF)
     assert orphan_events(events, sessions, users).count() == 0
+
+
+def test_large_and_small_numbers_compare_by_value(spark):
+    from eventide.functions.json import normal_form
+
+    # Made-up payloads: each line holds equal values, and no two lines are equal.
+    groups = [
+        ['{"a": 1e7}', '{"a":10000000}', '{"a": 1.0E+7}'],
+        ["[1e-4, -25e-6]", "[0.0001,-0.000025]"],
+        ["[0, -0.0]", "[0e9,0]"],
+        ['{"a": "1e7"}'],
+        ["[100200300]", "[1.002003e8]"],
+        ["[true, null, 0.5]", "[true,null,5e-1]"],
+        ["10000000", "1e7"],
+    ]
+    rows = [(g, t) for g, texts in enumerate(groups) for t in texts]
+    out = spark.createDataFrame(rows, "g int, t string").select("g", normal_form(F.col("t")).alias("k")).distinct().collect()
+    assert len(out) == len(groups) == len({r.k for r in out})
