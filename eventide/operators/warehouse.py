@@ -52,12 +52,15 @@ class Warehouse:
     ``base_dir`` is a folder of stored tables (``web_users``,
     ``web_sessions``, ``event_log``, ``broken_events``) or None. Each table
     reads as the union of its stored rows and the rows appended under
-    ``root``; jobs only ever append under ``root``.
+    ``root``; jobs only ever append under ``root``. With ``owns_events``, the
+    events table under ``root`` already holds the stored events, as retention
+    needs, and is read alone.
     """
 
     spark: SparkSession
     root: str
     base_dir: str | None = None
+    owns_events: bool = False
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -84,7 +87,7 @@ class Warehouse:
 
     def events(self) -> DataFrame:
         own = self._own("events", S.EVENTS, lambda p: read_events_table(self.spark, p))
-        stored = self._stored("event_log")
+        stored = None if self.owns_events else self._stored("event_log")
         return own if stored is None else stored.select(*S.EVENT_COLUMNS).unionByName(own)
 
     def dead_letters(self) -> DataFrame:
@@ -119,12 +122,12 @@ class Warehouse:
         return self
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, tables_dir: str, root: str) -> "Warehouse":
+    def from_tables(cls, spark: SparkSession, tables_dir: str, root: str, owns_events: bool = False) -> "Warehouse":
         """A warehouse whose existing rows are the stored tables of
         ``tables_dir``, read where they are; new rows go under ``root``,
         whose tables come into being with their first append."""
         configure(spark)
-        return cls(spark, root, tables_dir)
+        return cls(spark, root, tables_dir, owns_events)
 
 
 def months_in(df: DataFrame, column: str = "event_month") -> list[date]:
@@ -217,16 +220,21 @@ def layout_events(events: DataFrame, path: str, max_records_per_file: int = 1_00
     )
 
 
+# How the catalog names the partition of rows without a month.
+NO_MONTH = ("null", "__HIVE_DEFAULT_PARTITION__")
+
+
 def drop_months_before(spark: SparkSession, table: str, cutoff: datetime) -> list[date]:
     """Retention for a catalog table partitioned by ``event_month``: drop every
     month lying wholly before ``cutoff``. The month holding the cutoff is kept
-    whole. Spark removes the data of dropped partitions of a managed table;
-    rows are never deleted one by one. Returns the dropped months."""
+    whole, and so are rows without a month. Months that ingestion added to the
+    table's folder are registered first, so they count too. Spark removes the
+    data of dropped partitions of a managed table; rows are never deleted one
+    by one. Returns the dropped months."""
     keep_from = month_of(cutoff)
-    months = []
-    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
-        value = row[0].split("=", 1)[1]
-        months.append(date.fromisoformat(value))
+    spark.catalog.recoverPartitions(table)
+    values = [row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    months = [date.fromisoformat(v) for v in values if v not in NO_MONTH]
     dropped = sorted(m for m in months if m < keep_from)
     if dropped:
         specs = ", ".join(f"PARTITION (event_month = DATE'{m.isoformat()}')" for m in dropped)

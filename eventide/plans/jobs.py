@@ -12,6 +12,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..operators import constraints as C
@@ -22,6 +23,7 @@ from ..operators.dimensions import load_users as load_users_op
 from ..operators.ingest import IngestRun, ingest_raw
 from ..operators.seed import seed_events as seed_events_op
 from ..operators.seed import seed_month_counts as seed_month_counts_op
+from ..operators.summary import refresh_summary, write_summary
 from ..operators.warehouse import Warehouse, drop_months_before, layout_events, write_events
 from ..operators.warehouse import append_events as append_events_op
 from ..session import new_run_dir
@@ -29,6 +31,7 @@ from ..sources.tables import Tables, read_events_table, read_stream_table
 from ..streaming import reports as SR
 from ..streaming.ingest import StreamIngest
 from . import reports as R
+from . import usage as U
 
 
 # --- reports ---------------------------------------------------------------
@@ -112,6 +115,34 @@ def error_codes_by_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.error_codes_by_page(V.typed_events(Tables(spark, tables_dir).event_log))
 
 
+def active_users_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return U.active_users_daily(t.web_users, t.web_sessions, t.event_log)
+
+
+def user_retention_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return U.user_retention_weekly(t.web_users, t.web_sessions, t.event_log)
+
+
+def signup_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return U.signup_channels(t.web_users, t.web_sessions, t.event_log)
+
+
+def page_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return U.page_report(Tables(spark, tables_dir).event_log)
+
+
+def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return U.page_transitions(Tables(spark, tables_dir).event_log)
+
+
+def platform_error_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return U.platform_error_incidents(t.web_users, t.web_sessions, t.event_log)
+
+
 # --- validation ------------------------------------------------------------
 
 def validate_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,11 +231,13 @@ def dead_letter_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # --- loading and ingestion (these write to a new run folder) ---------------
 
-def _load_dimensions(spark: SparkSession, tables_dir: str, run_dir: str, as_of: datetime) -> Warehouse:
+def _load_dimensions(
+    spark: SparkSession, tables_dir: str, run_dir: str, as_of: datetime, owns_events: bool = False
+) -> Warehouse:
     """A new warehouse over the stored tables; load the user batch and,
     against the users table that results, the session batch."""
     t = Tables(spark, tables_dir)
-    wh = Warehouse.from_tables(spark, tables_dir, f"{run_dir}/warehouse")
+    wh = Warehouse.from_tables(spark, tables_dir, f"{run_dir}/warehouse", owns_events)
     users = load_users_op(wh.users(), t.user_batch, as_of)
     users.inserted.write.mode("append").parquet(wh.path("users"))
     users.quarantined.write.mode("append").parquet(f"{run_dir}/quarantine/users")
@@ -292,23 +325,76 @@ GROUP BY event_month ORDER BY event_month
 """
 
 
-def retention_drop_months(spark: SparkSession, tables_dir: str, cutoff: datetime = RETENTION_CUTOFF) -> DataFrame:
-    """Load the events into a managed month-partitioned table, drop the
-    months wholly before the cutoff, and report the rows of the kept months."""
-    run_dir = new_run_dir(spark, "retention")
+def _managed_events(spark: SparkSession, tables_dir: str, run_dir: str) -> str:
+    """The stored events as a managed, month-partitioned catalog table whose
+    files lie in ``warehouse/events`` of the run folder; returns its name."""
     database = "eventide_" + run_dir.rsplit("-", 1)[1]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{run_dir}/warehouse'")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{run_dir}/warehouse'")
     table = f"{database}.events"
     (
         Tables(spark, tables_dir).event_log.select(*S.EVENT_COLUMNS)
         .sortWithinPartitions("event_month", "occurred_at")
         .write.partitionBy("event_month").format("parquet").saveAsTable(table)
     )
+    return table
+
+
+def _apply_retention(spark: SparkSession, table: str, cutoff: datetime, run_dir: str) -> None:
+    """Drop old months and record which ones in ``dropped_months``."""
     dropped = drop_months_before(spark, table, cutoff)
     spark.createDataFrame([(m,) for m in dropped], "event_month date").write.parquet(f"{run_dir}/dropped_months")
+
+
+def retention_drop_months(spark: SparkSession, tables_dir: str, cutoff: datetime = RETENTION_CUTOFF) -> DataFrame:
+    """Load the events into a managed month-partitioned table, drop the
+    months wholly before the cutoff, and report the rows of the kept months."""
+    run_dir = new_run_dir(spark, "retention")
+    table = _managed_events(spark, tables_dir, run_dir)
+    _apply_retention(spark, table, cutoff, run_dir)
     return R.rows_per_month(spark.table(table))
 
 
+def nightly_run(
+    spark: SparkSession, tables_dir: str, as_of: datetime = S.SAMPLE_AS_OF, cutoff: datetime = RETENTION_CUTOFF
+) -> DataFrame:
+    """Load users and sessions, ingest the feed, replay the dead letters that
+    were stored before, drop expired months, all on one events table, and
+    report where the rows of each remaining month came from."""
+    run_dir = new_run_dir(spark, "nightly")
+    table = _managed_events(spark, tables_dir, run_dir)
+    wh = _load_dimensions(spark, tables_dir, run_dir, as_of, owns_events=True)
+    t = Tables(spark, tables_dir)
+    ingested = ingest_raw(spark, t.raw_events, wh, f"{run_dir}/ingest")
+    replayed = DL.replay_dead_letters(spark, t.broken_events, wh, f"{run_dir}/replay")
+    _apply_retention(spark, table, cutoff, run_dir)
+    parts = {"stored": t.event_log, "ingested": ingested.accepted(), "replayed": replayed.accepted()}
+    report = R.rows_per_month(spark.table(table))
+    for name, rows in parts.items():
+        report = report.join(rows.groupBy("event_month").agg(F.count(F.lit(1)).alias(name)), "event_month", "left")
+    return report.select(
+        "event_month", *[F.coalesce(name, F.lit(0)).alias(name) for name in parts], "rows"
+    ).orderBy("event_month")
+
+
+def refresh_daily_summary(spark: SparkSession, tables_dir: str, as_of: datetime = S.SAMPLE_AS_OF) -> DataFrame:
+    """Store the daily summary of the events, ingest the feed, then rebuild
+    only the summary's days that received events."""
+    summary = f"{new_run_dir(spark, 'summary')}/daily"
+    write_summary(Tables(spark, tables_dir).event_log, summary)
+    wh, run = _ingest(spark, tables_dir, "summary-ingest", as_of)
+    return refresh_summary(spark, summary, wh.events(), run.accepted())
+
+
+def user_error_history(
+    spark: SparkSession, tables_dir: str, user_id: str | None = None, as_of: datetime = S.SAMPLE_AS_OF
+) -> DataFrame:
+    """One user's errors of the last 90 days, looked up in the laid-out events
+    table; by default the user with the most errors."""
+    events = layout_event_table(spark, tables_dir)
+    user_id = user_id or U.busiest_user(events, "error") or ""
+    return U.user_history(events, user_id, "error", timedelta(days=90), as_of)
+
+
 # --- streaming (each run keeps its checkpoint in a new run folder) ---------
 
 def _stream_ingest(spark: SparkSession, tables_dir: str, label: str, as_of: datetime) -> StreamIngest:
