@@ -322,7 +322,7 @@ TYPED_EVENTS_SQL = _typed_sql()
 
 PURCHASE_REVENUE_DAILY_SQL = f"""
 SELECT CAST(occurred_at AT TIME ZONE 'UTC' AS DATE) AS day, currency, CAST(count(*) AS BIGINT) AS purchases,
-       round(sum(amount), 2) AS revenue
+       CAST(round(sum(CAST(amount AS DECIMAL(28, 6))), 2) AS DOUBLE) AS revenue
 FROM ({TYPED_EVENTS_SQL}) t
 WHERE event_type = 'purchase' AND amount IS NOT NULL AND currency IS NOT NULL
 GROUP BY 1, 2 ORDER BY day, currency

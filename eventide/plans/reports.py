@@ -359,14 +359,15 @@ FROM event_log GROUP BY session_id
 
 def purchase_revenue_daily(typed: DataFrame) -> DataFrame:
     """Purchases and their summed amount per UTC day and currency, from
-    events with typed properties; purchases without a readable amount or
-    currency are left out. Revenue is rounded to cents."""
-    purchases = typed.where(
+    events with typed properties; purchases without a readable amount (below
+    10^22) or currency are left out. Amounts are summed as decimals, so the
+    order of rows cannot change a cent, and revenue is rounded to cents."""
+    purchases = typed.withColumn("amount", F.col("amount").try_cast("decimal(28,6)")).where(
         (F.col("event_type") == "purchase") & F.col("amount").isNotNull() & F.col("currency").isNotNull()
     )
     return (
         purchases.groupBy(F.to_date("occurred_at").alias("day"), "currency")
-        .agg(F.count(F.lit(1)).alias("purchases"), F.round(F.sum("amount"), 2).alias("revenue"))
+        .agg(F.count(F.lit(1)).alias("purchases"), F.round(F.sum("amount"), 2).cast("double").alias("revenue"))
         .orderBy("day", "currency")
     )
 

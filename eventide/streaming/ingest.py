@@ -114,13 +114,16 @@ class StreamIngest:
         query.awaitTermination()
 
     def accepted(self) -> DataFrame:
-        """Events this stream appended, with their feed positions."""
+        """Events this stream appended, with their feed positions. Events of a
+        micro-batch that was staged but not yet written are left out."""
         if not path_exists(self.spark, self.staged_root):
             return self.spark.createDataFrame([], self.warehouse.events().schema).select(
                 F.lit(None).cast("long").alias("feed_offset"), *S.EVENT_COLUMNS
             )
-        staged = self.spark.read.parquet(self.staged_root)
-        return staged.where(F.col("status") == "accepted").select("feed_offset", *S.EVENT_COLUMNS)
+        staged = self.spark.read.parquet(self.staged_root).where(F.col("status") == "accepted")
+        keys = ["event_month", "event_id", "occurred_at"]
+        stored = self.warehouse.events().where(F.col("event_month").isin(*months_in(staged))).select(*keys)
+        return staged.join(stored, keys, "left_semi").select("feed_offset", *S.EVENT_COLUMNS)
 
     def dead_letters(self) -> DataFrame:
         """Dead letters this stream appended (those with a feed position)."""

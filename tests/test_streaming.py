@@ -54,6 +54,10 @@ def test_stream_ingest_survives_a_failed_micro_batch(spark, tmp_path, sf001, spl
     assert second.accepted().count() == batch_run.accepted().count()
     staged = spark.read.parquet(second.staged_root)
     assert staged.select("batch").distinct().count() == 4
+    # A micro-batch that was staged but never written does not count as appended.
+    unwritten = spark.read.parquet(f"{second.staged_root}/batch=0").withColumn("event_id", F.lit("not-written"))
+    unwritten.write.parquet(f"{second.staged_root}/batch=99")
+    assert second.accepted().count() == batch_run.accepted().count()
 
 
 def test_stream_reports_equal_batch_reports(spark, tmp_path, sf001, split_feed):

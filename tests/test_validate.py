@@ -56,10 +56,10 @@ def _ev(**fields):
 
 # Payloads below are made up for the tests.
 ACCEPT = [
-    _ev(event_type="page_view", url="https://example.com"),
-    _ev(event_type="purchase", product_id="P1", amount=9900.0),
-    _ev(event_type="error", error_code="500", page_url="/checkout"),
-    _ev(event_type="click", element_id="btn-buy", page_url="/"),
+    _ev(event_type="page_view", url="/garden?tab=2", referrer="/", duration_ms=1),
+    _ev(event_type="purchase", product_id="seed-mix", amount=0.01, currency="EUR"),
+    _ev(event_type="error", error_code="E_TIMEOUT", page_url="/map", message="took too long"),
+    _ev(event_type="click", element_id="zoom", page_url="/map"),
     _ev(event_type="signup"),
     _ev(event_type="page_view", url="", duration_ms=0),
     _ev(event_type="page_view", url="/a", duration_ms=5.0),
@@ -72,10 +72,10 @@ ACCEPT = [
 ]
 
 REJECT = [
-    (_ev(event_type="purchase", product_id="P1", amount=0), ["amount"]),
-    (_ev(event_type="purchase", product_id="P1", amount=-100), ["amount"]),
-    (_ev(event_type="unknown"), ["event_type"]),
-    (_ev(event_type="click"), ["element_id", "page_url"]),
+    (_ev(event_type="purchase", product_id="seed-mix", amount="0.00"), ["amount"]),
+    (_ev(event_type="purchase", amount=-0.01), ["amount", "product_id"]),
+    (_ev(event_type=""), ["event_type"]),
+    (_ev(event_type="error", message="no code and no page"), ["error_code", "page_url"]),
     ({"event_type": "signup", "method": "email"}, ["session_id", "user_id"]),
     (_ev(event_type=7), ["event_type"]),
     (_ev(event_type="signup") | {"user_id": UID[:-1]}, ["user_id"]),
