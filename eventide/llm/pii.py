@@ -4,9 +4,11 @@ Four rules find e-mail addresses, IP addresses, card numbers and phone numbers.
 What they find seeds a search for identifiers that no rule covers, such as a
 phone number without a country code. The two words before an identifier are its
 pattern. Patterns and identifiers form a graph, scored in rounds: a pattern is
-as good as the share of identifiers behind it that are known to be personal,
-and an identifier is as good as its best pattern. Patterns that stay reliable
-mark every other identifier-like text behind them.
+as good as the different identifiers behind it that are known to be personal,
+against those of another kind and dates. Identifiers that nothing is known about
+weigh little, and copies of a text add nothing. An identifier is as good as its
+best pattern. Patterns that stay reliable mark every other identifier-like text
+behind them, except dates.
 
 Texts are read once, with built-in functions only. The graph holds matches and
 their contexts, not texts.
@@ -46,8 +48,14 @@ IP_PART = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
 #: A reliable pattern stands before this many different known identifiers ...
 MIN_IDENTIFIERS = 5
-#: ... which make up this share of all identifier-like text behind it.
+#: ... which make up this share of the different identifiers behind it, as weighted below.
 MIN_SHARE = 0.8
+#: Weight of an identifier that nothing is known about: ten of them to each known one still pass.
+UNSEEN = 0.025
+#: The same behind a pattern with fewer known identifiers, which rests on guesses: half of them must be shared.
+UNSEEN_BY_GUESS = 0.25
+#: Identifier-like text that is known to be none.
+DATE = r"^(?:(?:19|20)[0-9]{2}([._-])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([._-])[0-3]?[0-9]\2(?:19|20)[0-9]{2})$"
 ROUNDS = 3
 PART = 256
 
@@ -137,28 +145,34 @@ def reliable_patterns(known: DataFrame, other: DataFrame) -> DataFrame:
         known.select("before", "value", "kind")
         .unionByName(other.select("before", "value", F.lit(None).cast("string").alias("kind")))
         .where("before <> ''")
-        .groupBy("before", "value", "kind")
-        .agg(F.count("*").alias("n")),
+        .distinct(),
         "pattern-graph",
     )
-    totals = edges.groupBy("before").agg(F.sum("n").alias("total"))
-    seeds = edges.where("kind IS NOT NULL").select("before", "value", "kind", "n", F.lit(1.0).alias("score"))
-    unseen = edges.where("kind IS NULL").drop("kind")
+    is_date = F.col("value").rlike(DATE)
+    totals = edges.groupBy("before").agg(
+        F.count("kind").alias("known"),
+        F.count_if(F.col("kind").isNull() & is_date).alias("dates"),
+        F.count_if(F.col("kind").isNull() & ~is_date).alias("unseen"),
+    )
+    seeds = edges.where("kind IS NOT NULL").withColumns({"score": F.lit(1.0), "guess": F.lit(False)})
+    unseen = edges.where(F.col("kind").isNull() & ~is_date).drop("kind")
     scored = seeds
+    sure = F.col("identifiers") - F.col("guesses")
+    weight = F.when(sure >= MIN_IDENTIFIERS, UNSEEN).otherwise(UNSEEN_BY_GUESS)
+    # Known identifiers of every kind, so those of another kind count against the pattern.
+    of_all = F.col("known") + F.col("guesses") + F.col("dates") + weight * (F.col("unseen") - F.col("guesses"))
     for _ in range(ROUNDS):
         patterns = stored(
             scored.groupBy("before", "kind")
-            .agg(F.sum(F.col("n") * F.col("score")).alias("hits"), F.count_if(F.col("score") >= 0.5).alias("identifiers"))
+            .agg(F.sum("score").alias("hits"), F.count("*").alias("identifiers"), F.count_if("guess").alias("guesses"))
             .join(totals, "before")
-            .withColumn("share", F.col("hits") / F.col("total"))
+            .withColumn("share", F.col("hits") / of_all)
             .where((F.col("identifiers") >= MIN_IDENTIFIERS) & (F.col("share") >= MIN_SHARE))
             .select("before", "kind", "share"),
             "patterns",
         )
-        values = (
-            unseen.join(patterns, "before").groupBy("value", "kind").agg(F.max("share").alias("score"))
-        )
-        scored = seeds.unionByName(unseen.join(values, "value").select("before", "value", "kind", "n", "score"))
+        values = unseen.join(patterns, "before").groupBy("value", "kind").agg(F.max("share").alias("score"))
+        scored = seeds.unionByName(unseen.join(values, "value").withColumn("guess", F.lit(True)))
     return patterns.groupBy("before").agg(F.max_by("kind", F.struct("share", "kind")).alias("kind"))
 
 
@@ -206,7 +220,8 @@ def _with_patterns(found: DataFrame) -> DataFrame:
     known = found.select(F.explode("known").alias("s")).select("s.before", "s.value", kinds[F.col("s.rank")].alias("kind"))
     other = found.select("row", F.explode("other").alias("s")).select("row", "s.*")
     learned = (
-        other.join(reliable_patterns(known, other), "before")
+        other.where(~F.col("value").rlike(DATE))
+        .join(reliable_patterns(known, other), "before")
         .groupBy("row")
         .agg(F.collect_list(F.struct((F.array_position(kinds, F.col("kind")) - 1).cast("int").alias("rank"), "start", "end")).alias("learned"))
     )

@@ -71,6 +71,22 @@ def test_contexts_of_known_numbers_find_unseen_ones(spark):
     assert texts[3] == "Nice town. Ring me: [phone] soon"
 
 
+def test_copies_and_common_unseen_numbers_are_found(spark):
+    """Neither copies of a text nor many different unseen numbers hide a pattern; another kind and dates do."""
+    # Made-up numbers for the test.
+    texts = [f"Ring me: +1 555 010-{1000 + i}" for i in range(12)] + ["Ring me: 555-0199"] * 4
+    texts += [f"Ring me: 555-{2000 + i}" for i in range(40)] + ["Ring me: 2024-05-06"]
+    texts += [f"order number 555-{2000 + i}" for i in range(6)] + [f"order number 777-{2000 + i}" for i in range(40)]
+    texts += [f"write to +1 555 020-{1000 + i}" for i in range(6)] + [f"write to u{i}@mail.example.com" for i in range(6)] + ["write to 555-0199"]
+    texts += [f"seen on +1 555 030-{1000 + i}" for i in range(6)] + [f"seen on 2024-05-{10 + i}" for i in range(6)] + ["seen on 555-0198"]
+    found = personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    spans = {r.doc_id: r.s for r in found.select("doc_id", listed(found.all_spans).alias("s")).collect()}
+    for i, text in enumerate(texts):
+        unseen = text.startswith("Ring me: 555")
+        assert (spans[i] != "") == (unseen or "+" in text or "@" in text), text
+        assert not unseen or spans[i] == "phone:9:17"
+
+
 def test_redaction_keeps_the_rest_of_the_text(spark):
     df = spark.createDataFrame([(1, "(4111 1111 1111 1111 a@b.cd)", "é"), (2, None, None)], "doc_id long, text string, lang string")
     assert sorted(map(tuple, redacted(df).collect())) == [(1, "([card] [email])", "é"), (2, None, None)]
