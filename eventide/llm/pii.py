@@ -31,18 +31,33 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-#: Identifier-like text that is no address: six characters or more from a digit on, or a name at a bare host.
-IDENTIFIER = (
-    r"[0-9](?<![A-Za-z0-9][0-9])(?![0-9]*+(?:\.[0-9]++){3})[A-Za-z0-9._-]{4,}[A-Za-z0-9]"
-    r"|(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?!\.[A-Za-z0-9-])"
+ADDRESS = r"[0-9]++(?:\.[0-9]++){3}"
+#: What shows that digits belong to a word, an e-mail address or a time of day.
+GOES_ON = r"[._%+-]*+[A-Za-z0-9@]|:[0-9]"
+#: Identifier-like text that is no address, by form; the first form that fits counts.
+FORMS = (
+    # A name at a bare host.
+    r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?!\.[A-Za-z0-9-])",
+    # An international account number, in groups of four or in one piece.
+    r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}(?: ?(?=[A-Z]{0,3}[0-9])[A-Z0-9]{4}){1,7}+"
+    r"(?: ?(?=[A-Z]{0,2}[0-9])[A-Z0-9]{1,3}(?![A-Za-z0-9]))?+(?![A-Za-z0-9])",
+    # Six digits or more, in groups with spaces, slashes and brackets between them.
+    r"(?<![A-Za-z0-9])(?=\(?[0-9](?:(?:[ ()/._-]{1,4}(?=[0-9][0-9)]))?[0-9]){5})"
+    rf"(?:\([0-9]{{1,6}}\)|(?!{ADDRESS})[0-9](?:[._-]*+[0-9])*+(?!{GOES_ON}))"
+    rf"(?:[ /-]{{0,3}}+(?:\([0-9]{{1,6}}\)|(?!{ADDRESS}|[0-9]{{9}})[0-9](?:[._-]*+[0-9])++(?!{GOES_ON})))*+",
+    # Up to four letters before a word with five digits or more.
+    r"(?<![A-Za-z0-9])[A-Za-z]{1,4}+-?(?=[0-9])(?=(?:[A-Za-z._-]{0,3}[0-9]){5})[A-Za-z0-9._-]*[A-Za-z0-9]",
+    # Six characters or more from a digit on.
+    r"[0-9](?<![A-Za-z0-9][0-9])(?![0-9]*+(?:\.[0-9]++){3})[A-Za-z0-9._-]{4,}[A-Za-z0-9]",
 )
+IDENTIFIER = "|".join(FORMS)
 #: Short texts without which a pattern cannot match; most documents are skipped by them.
 HINTS = {
     EMAIL: "@",
     IP: r"[0-9]\.[0-9]",
     CARD: "[0-9](?:[ -]?[0-9]){12}",
     PHONE: r"\+[0-9]",
-    IDENTIFIER: "[0-9][A-Za-z0-9._-]{4}|@",
+    IDENTIFIER: "[0-9][A-Za-z0-9._-]{4}|[0-9][0-9 ()/._-]{4}|@",
 }
 IP_PART = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
@@ -55,7 +70,7 @@ UNSEEN = 0.025
 #: The same behind a pattern with fewer known identifiers, which rests on guesses: half of them must be shared.
 UNSEEN_BY_GUESS = 0.25
 #: Identifier-like text that is known to be none.
-DATE = r"^(?:(?:19|20)[0-9]{2}([._-])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([._-])[0-3]?[0-9]\2(?:19|20)[0-9]{2})$"
+DATE = r"^(?:(?:19|20)[0-9]{2}([./_-])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([./_-])[0-3]?[0-9]\2(?:19|20)[0-9]{2})$"
 ROUNDS = 3
 PART = 256
 
@@ -204,7 +219,9 @@ def _tagged(kind: str) -> Column:
 
 def _with_patterns(found: DataFrame) -> DataFrame:
     def apart(found: Column) -> Column:
-        free = F.filter(found.other, lambda o: ~F.exists(found.known, lambda k: (k.start < o.end) & (o.start < k.end)))
+        # A group of digits that turned out to stand alone is too short.
+        free = F.filter(found.other, lambda o: (F.length(o.value) >= 6) | o.value.contains("@"))
+        free = F.filter(free, lambda o: ~F.exists(found.known, lambda k: (k.start < o.end) & (o.start < k.end)))
         return F.struct(found.known.alias("known"), free.alias("other"))
 
     # Written once, so that the row numbers hold for everything that follows.

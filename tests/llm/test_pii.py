@@ -87,6 +87,22 @@ def test_copies_and_common_unseen_numbers_are_found(spark):
         assert not unseen or spans[i] == "phone:9:17"
 
 
+def test_identifiers_with_spaces_brackets_and_letters_are_found(spark):
+    # Made-up numbers for the test.
+    forms = [
+        "555 010 0199", "0171 234 5678", "(555) 010-0199", "(0171)2345678", "0171/2345678", "1 (555) 010-0199", "01 23 45 67 89",
+        "AB1234567", "C01X00T47", "DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "555-0199", "a@host",
+    ]
+    ends = ["", " now", " 3 times", ". 2024 was", " 1.2.3.4", " 12@mail.example.com", " 10:30"]
+    texts = [f"Ring me: +1 555 010-{1000 + i}" for i in range(12)] + [f"Ring me: {form}{end}" for form in forms for end in ends]
+    texts += ["Ring me: 12 3 4 5 6 7", "Ring me: 12 dogs", "Ring me: covid-19"]
+    found = personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    spans = {r.doc_id: r.s for r in found.select("doc_id", listed(found.all_spans).alias("s")).collect()}
+    for i, (form, end) in enumerate(((form, end) for form in forms for end in ends), 12):
+        assert f"phone:9:{9 + len(form)}" in spans[i].split(","), (texts[i], spans[i])
+    assert [spans[len(texts) - i] for i in (1, 2, 3)] == [""] * 3
+
+
 def test_redaction_keeps_the_rest_of_the_text(spark):
     df = spark.createDataFrame([(1, "(4111 1111 1111 1111 a@b.cd)", "é"), (2, None, None)], "doc_id long, text string, lang string")
     assert sorted(map(tuple, redacted(df).collect())) == [(1, "([card] [email])", "é"), (2, None, None)]
