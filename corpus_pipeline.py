@@ -26,9 +26,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    surplus = near_duplicate_groups(docs).where("doc_id > component_id").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate group: the one with the smallest id.
+
+    Rows with a null id come last. Of rows with the same id, or with none, in
+    one group, one stays; rows of different groups all stay, whatever their ids.
+    """
+    key = F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0)), F.monotonically_increasing_id())
+    # Written once, so that the keys hold for everything that follows.
+    keyed = stored(docs.withColumn("row_key", key), "keyed-documents")
+    surplus = near_duplicate_groups(keyed, "row_key").where("doc_id > component_id").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(surplus, "row_key", "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
