@@ -21,6 +21,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Lines per word of a bitmap.
 WORD_BITS = 64
 ALL_KEPT = -1
+#: At most so many lines are broadcast: those with more than this share of all places.
+COMMON_LINES = 10_000
 
 
 def lines_of(text: Column) -> Column:
@@ -45,6 +47,20 @@ def line_places(docs: DataFrame, min_chars: int) -> DataFrame:
     return long.select(F.xxhash64("line").alias("line"), F.hash("line").alias("check"), "doc_id", "version", "position")
 
 
+def with_keeper(places: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The ``places`` of ``repeated`` lines, each with the document that keeps the line.
+
+    The most common lines are looked up where their places lie, so that no task
+    receives all places of one. No more than :data:`COMMON_LINES` can be that common.
+    """
+    is_common = F.col("holders") > places.count() // COMMON_LINES
+    line = ["line", "check"]
+    common = repeated.where(is_common).select(*line, "keeper", F.lit(True).alias("common"))
+    looked_up = places.join(F.broadcast(common), line, "left")
+    others = looked_up.where("common IS NULL").drop("keeper", "common").join(repeated.where(~is_common), line)
+    return looked_up.where("common").drop("common").unionByName(others.drop("holders"))
+
+
 def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
     """Which lines of ``docs (doc_id, text)`` stay when repeated ones go.
 
@@ -66,7 +82,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Dat
         .agg(F.count(F.lit(1)).alias("holders"), F.max("doc_id").alias("keeper"))
         .where(F.col("holders") >= min_docs)
     )
-    lost = places.join(repeated, ["line", "check"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+    lost = with_keeper(places, stored(repeated, "repeated-lines")).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("position") % WORD_BITS)
     words = lost.groupBy("doc_id", "version", F.floor(F.col("position") / WORD_BITS).cast("int").alias("word")).agg(
         F.bitwise_not(F.bit_or(bit)).alias("bits")
