@@ -40,15 +40,15 @@ GROUPS_AT_ONCE = 4
 SEPARATOR = 0
 
 PIECES = (
-    "doc_id long, start long, length long, ids binary, doc_tokens long, "
+    "doc_id string, start long, length long, ids binary, doc_tokens long, "
     "sequence_id long, offset long, sequence_tokens int, step_group long"
 )
 
 
 class Piece(NamedTuple):
-    """A run of a document's ids."""
+    """A run of a document's ids. The document's own id is text, as pandas would round large numbers next to a null."""
 
-    doc_id: int
+    doc_id: str | None
     start: int
     ids: np.ndarray
     doc_tokens: int
@@ -146,6 +146,7 @@ def packed(docs: DataFrame, ranks_file: str, id_column: str = "doc_id", text_col
     a smaller power of two at the end of a partition. ``step_group`` names the
     training step. Null and empty texts consist of the separator alone;
     repeated rows are packed as often as given, and texts of any length whole.
+    A null ``doc_id`` stays null.
     """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -193,9 +194,8 @@ def packed(docs: DataFrame, ranks_file: str, id_column: str = "doc_id", text_col
             dealt(size)
         yield frame()
 
-    return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).mapInPandas(
-        pack, PIECES
-    )
+    rows = docs.select(F.col(id_column).cast("string").alias("doc_id"), F.col(text_column).alias("text"))
+    return rows.mapInPandas(pack, PIECES).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

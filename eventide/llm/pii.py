@@ -71,7 +71,6 @@ UNSEEN = 0.025
 UNSEEN_BY_GUESS = 0.25
 #: Identifier-like text that is known to be none.
 DATE = r"^(?:(?:19|20)[0-9]{2}([./_-])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([./_-])[0-3]?[0-9]\2(?:19|20)[0-9]{2})$"
-ROUNDS = 3
 PART = 256
 
 SPAN = "struct<start:int,end:int,value:string,before:string>"
@@ -94,7 +93,8 @@ def matches(text: Column, pattern: str) -> Column:
 
     def step(done: Column, at: Column) -> Column:
         start = done.end + F.length(at.gap)
-        context = F.regexp_extract(F.right(at.gap, F.lit(60)), r"(?:\S+\s+)?\S+\s*$", 0)
+        # Read backwards, so that the search begins at the words wanted.
+        context = F.reverse(F.regexp_extract(F.reverse(at.gap), r"^\s*+\S++(?:\s++\S++)?+", 0))
         before = F.trim(F.regexp_replace(F.regexp_replace(F.lower(context), "[0-9]", "0"), r"\s+", " "))
         end = start + F.length(at.value)
         span = F.struct(start.alias("start"), end.alias("end"), at.value.alias("value"), before.alias("before"))
@@ -154,7 +154,8 @@ def reliable_patterns(known: DataFrame, other: DataFrame) -> DataFrame:
     """Patterns ``before`` that announce one ``kind`` of identifier, scored over the pattern graph.
 
     ``known (before, value, kind)`` comes from the rules and ``other (before,
-    value)`` is identifier-like text. An empty pattern never counts.
+    value)`` is identifier-like text. An empty pattern never counts. Rounds go
+    on until one finds no new pattern; patterns once found stay.
     """
     edges = stored(
         known.select("before", "value", "kind")
@@ -176,7 +177,8 @@ def reliable_patterns(known: DataFrame, other: DataFrame) -> DataFrame:
     weight = F.when(sure >= MIN_IDENTIFIERS, UNSEEN).otherwise(UNSEEN_BY_GUESS)
     # Known identifiers of every kind, so those of another kind count against the pattern.
     of_all = F.col("known") + F.col("guesses") + F.col("dates") + weight * (F.col("unseen") - F.col("guesses"))
-    for _ in range(ROUNDS):
+    found = -1
+    while True:
         patterns = stored(
             scored.groupBy("before", "kind")
             .agg(F.sum("score").alias("hits"), F.count("*").alias("identifiers"), F.count_if("guess").alias("guesses"))
@@ -186,6 +188,9 @@ def reliable_patterns(known: DataFrame, other: DataFrame) -> DataFrame:
             .select("before", "kind", "share"),
             "patterns",
         )
+        before, found = found, patterns.count()
+        if found <= before:
+            break
         values = unseen.join(patterns, "before").groupBy("value", "kind").agg(F.max("share").alias("score"))
         scored = seeds.unionByName(unseen.join(values, "value").withColumn("guess", F.lit(True)))
     return patterns.groupBy("before").agg(F.max_by("kind", F.struct("share", "kind")).alias("kind"))

@@ -35,7 +35,8 @@ MAX_LABELLED = 20_000
 #: Numbers that describe a document: its mean word vector and two more.
 WIDTH = DIMENSIONS + 2
 HIDDEN = 32
-EPOCHS = 300
+#: The network is fitted in so many steps of this many rows, however many labels there are.
+STEPS, ROWS_PER_STEP = 4_000, 256
 #: Documents scored below this are rejected.
 ACCEPT_FROM = 0.3
 #: Words handled at once; longer texts are read in steps of this size.
@@ -156,20 +157,18 @@ def fit(x: np.ndarray, y: np.ndarray) -> Network:
     centre, spread = x[learn].mean(axis=0), x[learn].std(axis=0) + 1e-6
     weights = [rng.normal(0, WIDTH**-0.5, (WIDTH, HIDDEN)), np.zeros(HIDDEN), rng.normal(0, HIDDEN**-0.5, HIDDEN), np.zeros(())]
     first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    step = 0
-    for _ in range(EPOCHS if len(learn) <= 4096 else EPOCHS * 4096 // len(learn) + 20):
-        for rows in np.array_split(rng.permutation(learn), max(1, len(learn) // 256)):
-            z = (x[rows] - centre) / spread
-            hidden = np.tanh(z @ weights[0] + weights[1])
-            error = (_sigmoid(hidden @ weights[2] + weights[3]) - y[rows]) / len(rows)
-            back = np.outer(error, weights[2]) * (1 - hidden**2)
-            slopes = [z.T @ back + 1e-4 * weights[0], back.sum(axis=0), hidden.T @ error + 1e-4 * weights[2], error.sum()]
-            step += 1
-            for i, slope in enumerate(slopes):
-                first[i] = 0.9 * first[i] + 0.1 * slope
-                second[i] = 0.999 * second[i] + 0.001 * slope**2
-                rate = 0.003 * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-                weights[i] = weights[i] - rate * first[i] / (second[i] ** 0.5 + 1e-8)
+    for step in range(1, STEPS + 1):
+        rows = rng.choice(learn, ROWS_PER_STEP)
+        z = (x[rows] - centre) / spread
+        hidden = np.tanh(z @ weights[0] + weights[1])
+        error = (_sigmoid(hidden @ weights[2] + weights[3]) - y[rows]) / len(rows)
+        back = np.outer(error, weights[2]) * (1 - hidden**2)
+        slopes = [z.T @ back + 1e-4 * weights[0], back.sum(axis=0), hidden.T @ error + 1e-4 * weights[2], error.sum()]
+        for i, slope in enumerate(slopes):
+            first[i] = 0.9 * first[i] + 0.1 * slope
+            second[i] = 0.999 * second[i] + 0.001 * slope**2
+            rate = 0.003 * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+            weights[i] = weights[i] - rate * first[i] / (second[i] ** 0.5 + 1e-8)
     network = Network(centre, spread, weights[0], weights[1], weights[2], float(weights[3]))
     if len(calibrate):
         logits, truth = network.logits(x[calibrate]), y[calibrate]
@@ -214,7 +213,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     # The chosen rows are bounded, so they can be sent to every executor.
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rows = sample.mapInPandas(describe, "doc_id long, label double, x array<double>").toPandas()
+    described = sample.mapInPandas(describe, "doc_id long, label double, x array<double>")
+    # Limited again, as an id may stand for many documents.
+    rows = described.orderBy(F.xxhash64("doc_id"), "doc_id", "label", "x").limit(MAX_LABELLED).toPandas()
     rows = rows.sort_values(["doc_id", "label"])
     network = fit(np.array(rows["x"].tolist()).reshape(-1, WIDTH), rows["label"].to_numpy(float))
 

@@ -26,6 +26,8 @@ CANDIDATES_PER_BLOCK = 4096
 QUERIES_PER_BLOCK = 256
 #: Sums of products below this are exact in double precision.
 EXACT = 2.0**53
+#: Vectors shorter than this have scores that fit a long, with room for the bounds of the bins.
+MAX_NORM = 2.0**30
 
 BLOCK = "dims int, ids binary, vectors binary, norm double"
 
@@ -34,7 +36,8 @@ def quantised_blocks(rows: DataFrame, id_column: str, vector_column: str, per_bl
     """Pack ``floor(scale * x)`` of every usable vector into blocks.
 
     Null vectors and vectors with a null, infinite or NaN component are left
-    out. A block holds vectors of one length (``dims``) only.
+    out, and so are those whose norm reaches ``MAX_NORM``. A block holds vectors
+    with the same number of components (``dims``) only.
     """
     vector = F.col(vector_column).cast("array<double>")
     usable = rows.select(F.col(id_column).cast("long").alias("id"), vector.alias("vector")).where(
@@ -47,15 +50,18 @@ def quantised_blocks(rows: DataFrame, id_column: str, vector_column: str, per_bl
 
         def block(size: int) -> pd.DataFrame:
             ids, vectors = zip(*waiting.pop(size), strict=True)
-            m = np.floor(scale * np.stack(vectors))
-            norm = float(np.sqrt((m * m).sum(axis=1).max())) if size else 0.0
+            norm = float(max(np.linalg.norm(v) for v in vectors))
             return pd.DataFrame(
-                {"dims": [size], "ids": [np.array(ids, np.int64).tobytes()], "vectors": [m.tobytes()], "norm": [norm]}
+                {"dims": [size], "ids": [np.array(ids, np.int64).tobytes()], "vectors": [np.stack(vectors).tobytes()], "norm": [norm]}
             )
 
         for batch in batches:
             for key, values in zip(batch["id"], batch["vector"], strict=True):
-                waiting.setdefault(len(values), []).append((key, np.asarray(values, np.float64)))
+                with np.errstate(over="ignore"):
+                    whole = np.floor(scale * np.asarray(values, np.float64))
+                    if not np.linalg.norm(whole) < MAX_NORM:
+                        continue
+                waiting.setdefault(len(values), []).append((key, whole))
                 if len(waiting[len(values)]) == per_block:
                     yield block(len(values))
         for size in list(waiting):
@@ -113,8 +119,8 @@ def _best(k: int):
 def top_k(queries: DataFrame, rows: DataFrame, id_column: str, vector_column: str, k: int, scale: int = 256) -> DataFrame:
     """The ``k`` highest inner products of each query with all rows but its own.
 
-    Components count as ``floor(scale * x)``, so scores are whole numbers and
-    exact while they fit a long. Returns ``query_id, rank, vec_id, score``;
+    Components count as ``floor(scale * x)``, so scores are whole numbers, and
+    exact. Vectors too long for scores that fit a long take no part. Returns ``query_id, rank, vec_id, score``;
     ties go to the smaller id. A query with fewer than ``k`` partners returns
     all of them; unusable vectors (null, or with a null or non-finite
     component) take no part, and vectors of different lengths never meet. Ids

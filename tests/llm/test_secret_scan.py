@@ -36,6 +36,11 @@ def test_equals_a_search_without_index(spark):
     assert with_secrets(df.where("false")).count() == 0
 
 
+def test_long_run_that_almost_is_a_token_takes_linear_time():
+    run = "eyJ" * 1_700_000
+    assert find_secrets([f"{run} BEGIN eyJ{'a' * 9}.eyJ{'b' * 9}.c"]) == [[{"kind": "signed_token", "start": 5_100_007, "end": 5_100_034}]]
+
+
 def test_queries_name_mandatory_trigrams():
     query = lambda pattern: trigram_query(parser.parse(pattern))
     assert query("AKIA[A-Z0-9]+") == ["and", ["or", ["and", "aki", "kia"]]]

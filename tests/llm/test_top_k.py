@@ -46,6 +46,15 @@ def test_scores_over_many_ranges(spark):
     assert sorted(map(tuple, got)) == expected(rows, range(40), 7)
 
 
+def test_vectors_too_long_for_a_score_take_no_part(spark):
+    rows = [(1, [1.0, 2.0], ""), (2, [3e38, 0.0], ""), (3, [0.5, 1.0], ""), (4, [4e6, 0.0], ""), (5, [0.0, -5e6], "")]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = top_k(df, df, "vec_id", "embedding", k=2).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 4, 256 * 1_024_000_000), (1, 2, 3, 128 * 256 + 256 * 512)] + [
+        (3, 1, 4, 128 * 1_024_000_000), (3, 2, 1, 128 * 256 + 256 * 512), (4, 1, 1, 256 * 1_024_000_000), (4, 2, 3, 128 * 1_024_000_000)
+    ]
+
+
 def test_fewer_partners_than_k_and_empty_table(spark):
     rows = [(1, [1.0, 2.0], None), (2, [-1.0, 0.0], None), (3, [3.0], None)]
     df = spark.createDataFrame(rows, SCHEMA)
