@@ -18,6 +18,7 @@ so a rerun or a replayed micro-batch produces the same ids.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..functions.columns import digest_uuid, month_start
-from ..session import configure, path_exists
+from ..session import configure
 from .references import flag_missing
 from .validate import validated
 from .warehouse import Warehouse, months_in, write_events
@@ -38,23 +39,6 @@ CLASSIFIED_COLUMNS = [
 ]
 
 
-def _error_message(errors, missing_session, missing_user):
-    invalid = F.concat(F.lit("invalid: "), F.array_join(errors, ", "))
-    orphan = F.concat(
-        F.lit("orphan: "),
-        F.array_join(
-            F.array_compact(
-                F.array(
-                    F.when(missing_session, F.lit("missing:session_id")),
-                    F.when(missing_user, F.lit("missing:user_id")),
-                )
-            ),
-            ", ",
-        ),
-    )
-    return invalid, orphan
-
-
 def classify(
     validated_rows: DataFrame,
     events: DataFrame,
@@ -68,46 +52,51 @@ def classify(
     is rejected, a dead-letter id and message.
 
     ``events`` is the stored events table; only the months in ``months`` are
-    read from it (all when None). ``validated_rows`` should be staged: it is
-    read once for the valid branch and once for the invalid one.
+    read from it (all when None). ``validated_rows`` should be staged, as it is
+    read several times. ``key`` names its unique column.
     """
-    v = validated_rows
-    valid = v.where("valid").withColumns(
+    has_id = F.coalesce(F.col("event_id"), digest_uuid(F.lit(id_label), F.col(key), F.col("raw_json")))
+    rows = validated_rows.withColumns(
         {
-            "event_id": F.coalesce(F.col("event_id"), digest_uuid(F.lit(id_label), F.col(key), F.col("raw_json"))),
-            "event_month": month_start(F.col("occurred_at")),
+            "event_id": F.when(F.col("valid"), has_id).otherwise(F.col("event_id")),
+            "event_month": F.when(F.col("valid"), month_start(F.col("occurred_at"))),
         }
     )
-    refs = flag_missing(flag_missing(valid, sessions, "session_id", "_no_session"), users, "user_id", "_no_user")
-    orphan = F.col("_no_session") | F.col("_no_user")
-    keys = ["event_month", "event_id", "occurred_at"]
+    kept_out = _kept_out(rows.where("valid"), events, users, sessions, key, months)
+    invalid = F.concat(F.lit("invalid: "), F.array_join("error_fields", ", "))
+    orphaned = F.concat(F.lit("orphan: "), F.array_join(F.transform("missing", lambda m: F.concat(F.lit("missing:"), m)), ", "))
+    status = F.when(~F.col("valid"), "invalid").when(F.size("missing") > 0, "orphaned").when(F.col("missing").isNotNull(), "skipped")
+    rejected_id = digest_uuid(F.lit("dead-letter"), F.col(key), F.col("received_at"), F.col("raw_json"))
+    return (
+        rows.join(kept_out, key, "left")
+        .withColumn("status", status.otherwise("accepted"))
+        .withColumn("error_message", F.when(F.col("status") == "invalid", invalid).when(F.col("status") == "orphaned", orphaned))
+        .withColumn("dead_letter_id", F.when(F.col("status").isin("invalid", "orphaned"), rejected_id))
+        .select(*[key if c == "feed_offset" else c for c in CLASSIFIED_COLUMNS])
+    )
+
+
+def _kept_out(valid: DataFrame, events: DataFrame, users: DataFrame, sessions: DataFrame, key: str, months: list | None) -> DataFrame:
+    """The valid rows that don't become events: ``key`` and ``missing``, the
+    references that don't exist, or none of them where the event key is taken.
+
+    Works on identifiers and times alone. Most rows pass, so what is joined
+    back to the payloads is small.
+    """
+    event_key = ["event_month", "event_id", "occurred_at"]
+    ids = valid.select(key, *event_key, "session_id", "user_id")
+    ids = flag_missing(flag_missing(ids, sessions, "session_id", "no_session"), users, "user_id", "no_user")
+    missing = F.array_compact(F.array(F.when(F.col("no_session"), "session_id"), F.when(F.col("no_user"), "user_id")))
+    ids = ids.select(key, *event_key, missing.alias("missing"))
+    known = ids.where(F.size("missing") == 0)
     if months is not None:
         events = events.where(F.col("event_month").isin(*months))
-    known = refs.where(~orphan)
     # The earliest row of each key wins unless the key is stored. Taking the
-    # minimum per key folds a hot key inside each task; the winners are then
-    # joined back on key and position, which spreads evenly.
-    firsts = known.groupBy(*keys).agg(F.min(key).alias(key))
-    winners = firsts.join(events.select(*keys), keys, "left_anti").withColumn("_accept", F.lit(True))
-    known = known.join(winners, [*keys, key], "left")
-    _, orphan_message = _error_message(F.col("error_fields"), F.col("_no_session"), F.col("_no_user"))
-    known = known.withColumns(
-        {
-            "status": F.when(F.col("_accept"), F.lit("accepted")).otherwise(F.lit("skipped")),
-            "error_message": F.lit(None).cast("string"),
-        }
-    )
-    orphans = refs.where(orphan).withColumns({"status": F.lit("orphaned"), "error_message": orphan_message})
-    invalid_message, _ = _error_message(F.col("error_fields"), F.lit(False), F.lit(False))
-    invalid = v.where(~F.col("valid")).withColumns(
-        {"status": F.lit("invalid"), "error_message": invalid_message, "event_month": F.lit(None).cast("date")}
-    )
-    rejected_id = digest_uuid(F.lit("dead-letter"), F.col(key), F.col("received_at"), F.col("raw_json"))
-    cols = [c if c != "feed_offset" else key for c in CLASSIFIED_COLUMNS if c != "dead_letter_id"]
-    out = known.select(*cols).unionByName(orphans.select(*cols)).unionByName(invalid.select(*cols))
-    return out.withColumn(
-        "dead_letter_id", F.when(F.col("status").isin("invalid", "orphaned"), rejected_id)
-    )
+    # minimum per key folds a hot key inside each task; the winners then meet
+    # the rows on their position, which spreads evenly.
+    winners = known.groupBy(*event_key).agg(F.min(key).alias(key)).join(events.select(*event_key), event_key, "left_anti")
+    beaten = known.join(winners, key, "left_anti")
+    return ids.where(F.size("missing") > 0).unionByName(beaten).select(key, "missing")
 
 
 @dataclass
@@ -165,14 +154,12 @@ def ingest_raw(spark: SparkSession, raw: DataFrame, warehouse: Warehouse, run_di
     classified.write.mode("overwrite").parquet(staged)
     run = IngestRun(spark, staged)
     write_events(run.accepted(), warehouse.path("events"), rebalance=True)
-    run.dead_letters().write.mode("append").parquet(warehouse.path("dead_letters"))
+    write_dead_letters(run.dead_letters(), warehouse.path("dead_letters"), uuid.uuid4().hex)
     return run
 
 
-def append_new_dead_letters(spark: SparkSession, dead: DataFrame, path: str) -> None:
-    """Append dead letters whose id the table does not hold yet, so a replayed
-    batch adds no second copy."""
-    if path_exists(spark, path):
-        held = spark.read.schema(S.DEAD_LETTERS).parquet(path).select("id")
-        dead = dead.join(held, "id", "left_anti")
-    dead.write.mode("append").parquet(path)
+def write_dead_letters(dead: DataFrame, path: str, run: str) -> None:
+    """Store the dead letters of one run in a part of the table of their own.
+    Writing them again replaces that part, so a replay adds no second copy and
+    nobody has to read earlier dead letters."""
+    dead.write.mode("overwrite").parquet(f"{path}/run={run}")

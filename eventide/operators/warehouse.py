@@ -110,13 +110,13 @@ class Warehouse:
     def create_if_absent(self) -> "Warehouse":
         """Create the four tables, empty, where they do not exist yet."""
         empty = {
-            "users": S.USERS,
-            "sessions": S.SESSIONS,
-            "dead_letters": S.DEAD_LETTERS,
+            "users": (S.USERS, "users"),
+            "sessions": (S.SESSIONS, "sessions"),
+            "dead_letters": (S.DEAD_LETTERS, "dead_letters/run=none"),
         }
-        for name, schema in empty.items():
+        for name, (schema, folder) in empty.items():
             if not self.exists(name):
-                self.spark.createDataFrame([], schema).write.parquet(self.path(name))
+                self.spark.createDataFrame([], schema).write.parquet(self.path(folder))
         if not self.exists("events"):
             write_events(self.spark.createDataFrame([], S.EVENTS), self.path("events"), "overwrite")
         return self

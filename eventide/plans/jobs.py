@@ -27,6 +27,7 @@ from ..operators.summary import refresh_summary, write_summary
 from ..operators.warehouse import Warehouse, drop_months_before, layout_events, write_events
 from ..operators.warehouse import append_events as append_events_op
 from ..session import new_run_dir
+from ..sources.feed import batch_ends
 from ..sources.tables import Tables, read_events_table, read_stream_table
 from ..streaming import reports as SR
 from ..streaming.ingest import StreamIngest
@@ -405,6 +406,9 @@ def _stream_ingest(spark: SparkSession, tables_dir: str, label: str, as_of: date
     return ingest
 
 
+RUN_COLUMNS = "run long, batches long, input_rows long, accepted long, rejected long, skipped long"
+
+
 def stream_ingest_raw_events(spark: SparkSession, tables_dir: str, as_of: datetime = S.SAMPLE_AS_OF) -> DataFrame:
     """The raw feed ingested as a stream; the events the stream appended."""
     return _stream_ingest(spark, tables_dir, "stream-ingest", as_of).accepted()
@@ -418,19 +422,27 @@ def stream_dead_letter_rows(spark: SparkSession, tables_dir: str, as_of: datetim
 def stream_ingest_bounded(
     spark: SparkSession,
     tables_dir: str,
-    max_files_per_trigger: int = 1,
+    batch_size: int | None = None,
+    total: int | None = None,
     duration_s: float = 0,
-    total_rows: int = 0,
+    as_of: datetime = S.SAMPLE_AS_OF,
 ) -> DataFrame:
-    """Streaming ingestion against the stored users and sessions with bounds
-    on batch size (files per micro-batch), run time and total rows; 0 lifts
-    the time and total bounds."""
+    """The raw feed ingested in runs of bounded size, one row per run.
+
+    Micro-batches take ``batch_size`` rows in feed order, by default a tenth of
+    the feed. A run ends with the batch at which it has written ``total``
+    events, by default a quarter of the feed's rows, or taken ``duration_s``; 0
+    lifts either limit. Runs follow each other until the feed is used up."""
     run_dir = new_run_dir(spark, "stream-bounded")
-    wh = Warehouse.from_tables(spark, tables_dir, f"{run_dir}/warehouse")
-    ingest = StreamIngest(spark, wh, f"{run_dir}/stream")
-    stream = read_stream_table(spark, tables_dir, "raw_events", max_files_per_trigger)
-    ingest.run_bounded(stream, duration_s=duration_s, total_rows=total_rows)
-    return ingest.accepted()
+    ingest = StreamIngest(spark, _load_dimensions(spark, tables_dir, run_dir, as_of), f"{run_dir}/stream")
+    feed = Tables(spark, tables_dir).raw_events
+    rows = feed.count()
+    ends = batch_ends(feed, batch_size or max(1, -(-rows // 10)))
+    total = -(-rows // 4) if total is None else total
+    runs = []
+    while (run := ingest.run_bounded(feed, ends, duration_s, total))["batches"]:
+        runs.append((len(runs) + 1, *run.values()))
+    return spark.createDataFrame(runs, RUN_COLUMNS)
 
 
 def stream_events_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:

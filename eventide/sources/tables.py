@@ -62,8 +62,9 @@ def read_events_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_dead_letter_table(spark: SparkSession, path: str) -> DataFrame:
+    """A dead-letter table written by this library, in one part per run."""
     configure(spark)
-    return spark.read.schema(S.DEAD_LETTERS).parquet(path)
+    return spark.read.schema(S.DEAD_LETTERS).parquet(path).select(*S.DEAD_LETTERS.names)
 
 
 class Tables:

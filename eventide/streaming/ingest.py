@@ -11,27 +11,31 @@ Exactly-once results over an at-least-once sink:
   reused when the batch is replayed after a failure, so a replay classifies
   its rows exactly as the first attempt did, even if that attempt had
   already appended some rows;
-* events are appended only where their key is not stored yet, and dead
-  letters only where their id is new; ids are digests of the raw row, so a
-  replay regenerates the same ids.
+* a replay appends events only where their key is not stored yet; a first
+  attempt need not look, so it reads the stored keys once;
+* the dead letters of each micro-batch are a part of the table that a replay
+  replaces.
 
 No watermark is used: late and future-dated events are kept.
 """
 
 from __future__ import annotations
 
-import threading
 import time
 from dataclasses import dataclass, field
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..functions.columns import month_start
-from ..operators.ingest import IngestRun, append_new_dead_letters, classify, stage_validated
+from ..operators.ingest import IngestRun, classify, stage_validated, write_dead_letters
 from ..operators.warehouse import Warehouse, months_in, write_events
 from ..session import configure, path_exists
+from ..sources.feed import read_feed_ranges, rows_between
+
+COUNTS = ("input_rows", "accepted", "rejected", "skipped")
 
 
 @dataclass
@@ -42,9 +46,8 @@ class StreamIngest:
     spark: SparkSession
     warehouse: Warehouse
     state_dir: str
-    rows_done: int = 0
-    batches_done: int = 0
-    _in_batch: threading.Lock = field(default_factory=threading.Lock, repr=False)
+    #: Rows of each micro-batch finished by this object, by what became of them.
+    done: list[dict[str, int]] = field(default_factory=list)
 
     @property
     def checkpoint(self) -> str:
@@ -58,60 +61,60 @@ class StreamIngest:
         return f"{self.staged_root}/batch={batch_id}"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with self._in_batch:
-            self._process(batch, batch_id)
-
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         configure(spark)
         staged = self._batch_path(batch_id)
-        if not path_exists(spark, f"{staged}/_SUCCESS"):
+        replayed = path_exists(spark, f"{staged}/_SUCCESS")
+        if not replayed:
             v = stage_validated(spark, batch, f"{self.state_dir}/validated/batch={batch_id}")
             months = months_in(v.where("valid").select(month_start(F.col("occurred_at")).alias("m")), "m")
             wh = self.warehouse
             classify(v, wh.events(), wh.users(), wh.sessions(), months=months).write.mode("overwrite").parquet(staged)
         run = IngestRun(spark, staged)
-        accepted = run.accepted()
-        months = months_in(accepted)
-        stored = self.warehouse.events().where(F.col("event_month").isin(*months)).select(
-            "event_month", "event_id", "occurred_at"
-        )
-        fresh = accepted.join(stored, ["event_month", "event_id", "occurred_at"], "left_anti")
+        fresh = run.accepted()
+        if replayed:
+            keys = ["event_month", "event_id", "occurred_at"]
+            stored = self.warehouse.events().where(F.col("event_month").isin(*months_in(fresh))).select(*keys)
+            fresh = fresh.join(stored, keys, "left_anti")
         write_events(fresh, self.warehouse.path("events"), rebalance=True)
         self.after_events_written(batch_id)
-        append_new_dead_letters(spark, run.dead_letters(), self.warehouse.path("dead_letters"))
-        self.rows_done += spark.read.parquet(staged).count()
-        self.batches_done += 1
+        part = f"{crc32(self.state_dir.encode()):08x}-{batch_id}"
+        write_dead_letters(run.dead_letters(), self.warehouse.path("dead_letters"), part)
+        self.done.append(run.counts().select(*COUNTS).first().asDict())
 
     def after_events_written(self, batch_id: int) -> None:
         """Called between the two sink writes of a micro-batch."""
 
-    def start(self, stream: DataFrame, available_now: bool = True):
-        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", self.checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-        return writer.start()
-
     def run_until_done(self, stream: DataFrame) -> None:
         """Process everything available now, then stop."""
-        self.start(stream).awaitTermination()
-
-    def run_bounded(self, stream: DataFrame, duration_s: float = 0, total_rows: int = 0) -> None:
-        """Run until the input is processed, ``duration_s`` has passed or
-        ``total_rows`` rows were flushed; 0 lifts a bound. A running
-        micro-batch is finished first, so time and total may overshoot to its
-        end; a restart takes up the rest."""
-        query = self.start(stream)
-        started = time.monotonic()
-        while query.isActive:
-            query.awaitTermination(0.5)
-            if total_rows and self.rows_done >= total_rows:
-                break
-            if duration_s and time.monotonic() - started >= duration_s:
-                break
-        with self._in_batch:  # stopping the query would interrupt a batch
-            if query.isActive:
-                query.stop()
-        query.awaitTermination()
+        self._start(stream, self.process).awaitTermination()
+
+    def _start(self, stream: DataFrame, process):
+        writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", self.checkpoint)
+        return writer.trigger(availableNow=True).start()
+
+    def run_bounded(self, feed: DataFrame, ends: list[int], duration_s: float = 0, total: int = 0) -> dict[str, int]:
+        """One run over ``feed`` in the batches that end at the positions ``ends``.
+
+        The run stops after the first batch at which it has written ``total``
+        events or has taken ``duration_s``, or when the feed is used up; 0
+        lifts either limit. A batch is always finished, and the next run takes
+        up the one after it. Returns the run's number of batches and counts.
+        """
+        started, first = time.monotonic(), len(self.done)
+        stream = read_feed_ranges(self.spark, ends)
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            for after, upto in batch.collect():  # one range
+                self.process(rows_between(feed, after, upto), batch_id)
+
+        while True:
+            before = len(self.done)
+            self._start(stream, process).awaitTermination()  # hands out one batch
+            run = {name: sum(batch[name] for batch in self.done[first:]) for name in COUNTS}
+            late = duration_s and time.monotonic() - started >= duration_s
+            if len(self.done) == before or late or (total and run["accepted"] >= total):
+                return {"batches": len(self.done) - first, **run}
 
     def accepted(self) -> DataFrame:
         """Events this stream appended, with their feed positions. Events of a

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide import schema as S
+from eventide.operators.warehouse import Warehouse
 from eventide.plans import jobs
 from eventide.plans import reports as R
+from eventide.sources.feed import batch_ends
 from eventide.sources.tables import read_stream_table, read_table
 from eventide.streaming import reports as SR
 from eventide.streaming.ingest import StreamIngest
@@ -86,26 +88,43 @@ def test_stream_report_restarts_without_double_counting(spark, tmp_path, sf001,
     assert spark_rows(SR.latest_events_by_type(result)) == spark_rows(R.events_by_type(read_table(spark, sf001, "event_log")))
 
 
-def test_bounded_stream_stops_at_the_total(spark, tmp_path, sf001, split_feed):
-    from eventide.operators.warehouse import Warehouse
-
-    wh = Warehouse.from_tables(spark, sf001, str(tmp_path / "wh"))
-    ingest = StreamIngest(spark, wh, str(tmp_path / "state"))
-    ingest.run_bounded(read_stream_table(spark, split_feed, "raw_events", max_files_per_trigger=1), total_rows=1)
-    assert 1 <= ingest.batches_done < 4
-    assert ingest.rows_done < read_table(spark, sf001, "raw_events").count()
-
-
-def test_bounded_stream_finishes_its_batch_when_time_is_up(spark, tmp_path, sf001, split_feed):
-    from eventide.operators.warehouse import Warehouse
-
-    wh = Warehouse.from_tables(spark, sf001, str(tmp_path / "timed"))
+def test_batches_end_at_every_nth_position(spark):
+    feed = spark.range(1000).selectExpr("id * id AS feed_offset", "id").repartition(7)
+    positions = [i * i for i in range(1000)]
+    assert batch_ends(feed, 300) == [positions[i] for i in (299, 599, 899, 999)]
+    assert batch_ends(feed, 1) == positions
+    assert batch_ends(feed, 5000) == [positions[-1]]
+    assert batch_ends(feed.where("false"), 10) == []
+
+
+def test_bounded_runs_add_up_to_one_ingestion(spark, sf0001):
+    rows = read_table(spark, sf0001, "raw_events").count()
+    runs = jobs.stream_ingest_bounded(spark, sf0001).collect()
+    assert [r.run for r in runs] == list(range(1, len(runs) + 1)) and len(runs) > 1
+    assert sum(r.batches for r in runs) == 10
+    batch, total = -(-rows // 10), -(-rows // 4)
+    for r in runs:
+        assert r.accepted + r.rejected + r.skipped == r.input_rows
+        assert r.input_rows in (r.batches * batch, rows - batch * (10 - r.batches))
+        assert r is runs[-1] or r.accepted >= total > r.accepted - batch
+    whole = jobs.ingest_counts(spark, sf0001).first()
+    for name in ("input_rows", "accepted", "rejected", "skipped"):
+        assert sum(r[name] for r in runs) == whole[name]
+
+
+def test_a_run_stops_when_its_time_is_up_and_the_next_goes_on(spark, tmp_path, sf0001):
+    wh = Warehouse.from_tables(spark, sf0001, str(tmp_path / "timed"))
     ingest = StreamIngest(spark, wh, str(tmp_path / "timed-state"))
     assert ingest.accepted().count() == 0
-    before = wh.events().count()
-    ingest.run_bounded(read_stream_table(spark, split_feed, "raw_events", max_files_per_trigger=1), duration_s=4)
-    assert ingest.batches_done < 4
-    assert ingest.accepted().count() == wh.events().count() - before
+    feed, before = read_table(spark, sf0001, "raw_events"), wh.events().count()
+    ends = batch_ends(feed, -(-feed.count() // 3))
+    assert ingest.run_bounded(feed, ends, duration_s=0.001)["batches"] == 1
+    # A new object takes up the checkpoint.
+    again = StreamIngest(spark, wh, str(tmp_path / "timed-state"))
+    assert again.run_bounded(feed, ends)["batches"] == 2
+    assert again.run_bounded(feed, ends)["batches"] == 0
+    assert again.accepted().count() == wh.events().count() - before
+    assert spark.read.parquet(again.staged_root).count() == feed.count()
 
 
 def test_hourly_snapshots_do_not_pile_up(spark, tmp_path, sf001, split_feed):
