@@ -19,24 +19,34 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def single_value(text: Column) -> Column:
-    """Whether the text is exactly one JSON value, spacing aside.
+def marked_pair(text: Column) -> Column:
+    """The text and a hash of it, parsed together as a JSON array of two.
 
     ``try_parse_json`` stops after the first complete value and ignores what
-    follows, so ``{"a":1} {"b":2}`` would parse as ``{"a":1}``. The text is
-    parsed again inside two wrappers: as the only element of an array and as
-    the value of a key. Trailing text breaks the array unless it starts with
-    a ``]`` that closes it early, and breaks the object unless it starts with
-    a ``}``; it cannot start with both, so a text passes both wrappers only
-    when it is one complete value.
+    follows, so ``{"a":1} {"b":2}`` alone would parse as ``{"a":1}``. Here the
+    hash comes second only if the text is exactly one value: anything after it
+    breaks the array, ends it early or takes the second place.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    keyed = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return (
-        listed.isNotNull()
-        & F.variant_get(listed, "$[1]", "variant").isNull()
-        & keyed.isNotNull()
-    )
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def is_single(text: Column, pair: Column) -> Column:
+    """Whether the text behind ``pair``, made by :func:`marked_pair`, is exactly one JSON value, spacing aside."""
+    return F.coalesce(F.try_variant_get(pair, "$[1]", "bigint") == F.xxhash64(text), F.lit(False))
+
+
+def first_of(pair: Column) -> Column:
+    return F.variant_get(pair, "$[0]", "variant")
+
+
+def single_value(text: Column) -> Column:
+    """Whether the text is exactly one JSON value, spacing aside."""
+    return is_single(text, marked_pair(text))
+
+
+def is_object_text(text: Column) -> Column:
+    """Whether a JSON value begins as an object does."""
+    return text.rlike(r"^[ \t\n\r]*\{")
 
 
 def is_object(text: Column, parsed: Column) -> Column:
@@ -45,7 +55,7 @@ def is_object(text: Column, parsed: Column) -> Column:
     Text that parses, starts with ``{`` (JSON whitespace aside) and holds
     nothing after the value is an object.
     """
-    return parsed.isNotNull() & text.rlike(r"^[ \t\n\r]*\{") & single_value(text)
+    return parsed.isNotNull() & is_object_text(text) & single_value(text)
 
 
 def field(parsed: Column, name: str) -> Column:

@@ -36,18 +36,17 @@ from ..functions.columns import (
     canonical_uuid,
 )
 
-_FIELD_RULES = S.payload_field_rules()
 _UUID_FIELDS = (("event_id", False), ("session_id", True), ("user_id", True))
+_ENVELOPE = ("event_id", "session_id", "user_id", "occurred_at")
 _INF = float("inf")
 
-
-def _field_owners() -> dict[str, list[str]]:
-    """The event types each payload field belongs to."""
-    owners: dict[str, list[str]] = {}
-    for t, rules in S.PAYLOAD_RULES.items():
-        for r in rules:
-            owners.setdefault(r.name, []).append(t)
-    return owners
+# The payload fields of a type take numbered slots, in the order of its rules.
+# A row is checked once per slot, so it costs as many checks as a type has
+# fields at most, not one for every field of every type.
+SLOTS: list[dict[str, S.FieldRule]] = [
+    {t: rules[i] for t, rules in S.PAYLOAD_RULES.items() if i < len(rules)}
+    for i in range(max(map(len, S.PAYLOAD_RULES.values())))
+]
 
 
 def _c(name: str) -> Column:
@@ -60,41 +59,67 @@ def _whole_from_number(value: Column) -> Column:
     return F.when(whole, J.as_type(value, "bigint"))
 
 
-def _rule_value_ok(value: Column, kind: Column, rule: S.FieldRule, text: Column | None = None) -> tuple[Column, Column]:
-    """(typed value, passes) of one payload field; the value is null unless it
-    passes, and takes the rule's default when absent. ``text`` is the value
-    read as a string, when already at hand."""
-    text = J.as_type(value, "string") if text is None else text
-    if rule.kind == "text":
-        typed = F.when(kind == "string", text)
-        good = typed.isNotNull()
-    elif rule.kind == "choice":
-        typed = F.when((kind == "string") & text.isin(*rule.choices), text)
-        good = typed.isNotNull()
-    elif rule.kind == "whole":
-        typed = (
-            F.when(kind == "number", _whole_from_number(value))
-            .when((kind == "string") & text.rlike(WHOLE_TEXT_PATTERN), text.try_cast("bigint"))
+def _by_type(values: dict[str, Column], event_type: Column) -> Column:
+    """The value given for a row's type; null for other types."""
+    out = F.lit(None)
+    for t, value in values.items():
+        out = F.when(event_type == t, value).otherwise(out)
+    return out
+
+
+def _slot_field(parsed: Column, slot: dict[str, S.FieldRule], event_type: Column) -> Column:
+    """The JSON value of a slot's field as a variant; SQL null when absent."""
+    return _by_type({t: J.field(parsed, rule.name) for t, rule in slot.items()}, event_type)
+
+
+def _typed(kind_of_rule: str, value: Column, kind: Column, text: Column) -> Column:
+    """A payload value read by a kind of rule; null unless it has that form."""
+    if kind_of_rule == "whole":
+        return F.when(kind == "number", _whole_from_number(value)).when(
+            (kind == "string") & text.rlike(WHOLE_TEXT_PATTERN), text.try_cast("bigint")
         )
-        good = typed.isNotNull()
-        if rule.minimum is not None:
-            good = good & (typed >= F.lit(rule.minimum))
-    elif rule.kind == "amount":
-        typed = (
-            F.when(kind == "number", J.as_type(value, "double"))
-            .when((kind == "string") & text.rlike(DECIMAL_TEXT_PATTERN), text.try_cast("double"))
+    if kind_of_rule == "amount":
+        amount = F.when(kind == "number", J.as_type(value, "double")).when(
+            (kind == "string") & text.rlike(DECIMAL_TEXT_PATTERN), text.try_cast("double")
         )
-        good = typed.isNotNull() & ~F.isnan(typed) & (typed != F.lit(_INF)) & (typed > F.lit(0.0))
-    else:
-        raise ValueError(f"unknown rule kind {rule.kind}")
+        return F.when(~F.isnan(amount) & (amount != F.lit(_INF)), amount)
+    return F.when(kind == "string", text)
+
+
+def _passes(rule: S.FieldRule, typed: Column) -> Column:
+    """Whether a value that is neither absent nor null keeps its rule."""
+    if rule.kind == "choice":
+        return typed.isin(*rule.choices)
+    if rule.kind == "amount":
+        return typed > 0
+    return typed >= rule.minimum if rule.minimum is not None else typed.isNotNull()
+
+
+def _slot_columns(i: int) -> list[Column]:
+    """Slot ``i`` checked (``_ok<i>``) and typed, one column ``_<Spark type><i>``
+    for each type that its fields have. A value that fails is null; an absent
+    one takes its default."""
+    slot, tag = SLOTS[i], F.col("_tag")
+    value, kind, text = F.col(f"_f{i}"), F.col(f"_k{i}"), F.col(f"_s{i}")
+    typed = {rule.kind: _typed(rule.kind, value, kind, text) for rule in slot.values()}
     ok = (
-        F.when(kind == "absent", F.lit(not rule.required))
-        .when(kind == "null", F.lit(rule.nullable))
-        .otherwise(F.coalesce(good, F.lit(False)))
+        F.when(kind == "absent", ~tag.isin(*[t for t, r in slot.items() if r.required]))
+        .when(kind == "null", tag.isin(*[t for t, r in slot.items() if r.nullable]))
+        .otherwise(F.coalesce(_by_type({t: _passes(r, typed[r.kind]) for t, r in slot.items()}, tag), F.lit(False)))
     )
-    default = F.lit(rule.default).cast(rule.spark_type)
-    out = F.when(kind == "absent", default).when(ok & (kind != "null"), typed)
-    return out.cast(rule.spark_type), ok
+    out = [F.coalesce(ok, F.lit(True)).alias(f"_ok{i}")]
+    for spark_type in sorted({r.spark_type for r in slot.values()}):
+        own = {t: r for t, r in slot.items() if r.spark_type == spark_type}
+        defaults = _by_type({t: F.lit(r.default) for t, r in own.items() if r.default is not None}, tag)
+        kept = F.when(ok, _by_type({t: typed[r.kind] for t, r in own.items()}, tag))
+        out.append(F.when(kind == "absent", defaults).otherwise(kept).cast(spark_type).alias(f"_{spark_type}{i}"))
+    return out
+
+
+def _value_of(event_type: str, rule: S.FieldRule) -> Column:
+    """The typed value of a payload field on rows of its type."""
+    slot = S.PAYLOAD_RULES[event_type].index(rule)
+    return F.col(f"_{rule.spark_type}{slot}").alias(rule.name)
 
 
 def _sorted_failures(pairs: list[tuple[str, Column]]) -> Column:
@@ -107,31 +132,23 @@ def parsed_payloads(raw: DataFrame, text: str = "raw_json", arrival: str = "rece
     """The payloads with every envelope and payload field checked and typed.
 
     Adds, besides the input columns: ``event_type``, ``event_id``,
-    ``session_id``, ``user_id``, ``occurred_at`` (null unless they pass), one
-    typed column per payload field, ``_ok_<field>`` checks, ``_object`` and
-    ``_tag_ok``. The JSON text is parsed once per row.
+    ``session_id``, ``user_id``, ``occurred_at`` (null unless they pass) with
+    their checks ``_ok_<field>``, the slots of the payload fields, ``_object``
+    and ``_tag_ok``. The JSON text is parsed once per row.
     """
-    src = raw.select("*", J.parse(_c(text)).alias("_v"))
-    src = src.select("*", F.coalesce(J.is_object(_c(text), F.col("_v")), F.lit(False)).alias("_object"))
-    obj = F.col("_object")
-    tag = J.as_type(J.field(F.col("_v"), "event_type"), "string")
-    names = ["event_id", "session_id", "user_id", "occurred_at", *_FIELD_RULES]
-    # Variant values and their JSON kinds, once per field. A field is only
-    # read where it can matter: envelope fields when the tag is valid, payload
-    # fields on rows of a type that owns them.
-    owners = _field_owners()
-    tagged = obj & F.coalesce(tag.isin(*S.EVENT_TYPES), F.lit(False))
-    readable = {n: tagged for n in names[:4]}
-    readable.update({n: obj & F.coalesce(tag.isin(*owners[n]), F.lit(False)) for n in _FIELD_RULES})
-    step = src.select(
-        "*",
-        F.when(obj, tag).alias("_tag"),
-        *[F.when(readable[n], J.field(F.col("_v"), n)).alias(f"_f_{n}") for n in names],
-    )
+    src = raw.select("*", J.marked_pair(_c(text)).alias("_pair"))
+    obj = J.is_object_text(_c(text)) & J.is_single(_c(text), F.col("_pair"))
+    src = src.select("*", F.coalesce(obj, F.lit(False)).alias("_object"), J.first_of(F.col("_pair")).alias("_v"))
+    tag = F.when(F.col("_object"), J.as_type(J.field(F.col("_v"), "event_type"), "string"))
+    src = src.select("*", F.when(tag.isin(*S.EVENT_TYPES), tag).alias("_tag"))
+    # Variant values and their JSON kinds, once per field, on rows with a valid tag.
+    fields = {f"_{n}": F.when(F.col("_tag").isNotNull(), J.field(F.col("_v"), n)) for n in _ENVELOPE}
+    fields |= {str(i): _slot_field(F.col("_v"), slot, F.col("_tag")) for i, slot in enumerate(SLOTS)}
+    step = src.select("*", *[value.alias(f"_f{n}") for n, value in fields.items()])
     step = step.select(
         "*",
-        *[J.kind(F.col(f"_f_{n}")).alias(f"_k_{n}") for n in names],
-        *[J.as_type(F.col(f"_f_{n}"), "string").alias(f"_s_{n}") for n in names],
+        *[J.kind(F.col(f"_f{n}")).alias(f"_k{n}") for n in fields],
+        *[J.as_type(F.col(f"_f{n}"), "string").alias(f"_s{n}") for n in fields],
     )
 
     cols: list[Column] = []
@@ -152,22 +169,12 @@ def parsed_payloads(raw: DataFrame, text: str = "raw_json", arrival: str = "rece
         ts_ok.alias("_ok_occurred_at"),
     ]
 
-    for name, rule in _FIELD_RULES.items():
-        value, ok = _rule_value_ok(F.col(f"_f_{name}"), F.col(f"_k_{name}"), rule, F.col(f"_s_{name}"))
-        cols += [value.alias(f"_val_{name}"), ok.alias(f"_ok_{name}")]
-
-    step = step.select(*raw.columns, "_object", "_tag", *cols)
-    tag_ok = F.col("_object") & F.coalesce(F.col("_tag").isin(*S.EVENT_TYPES), F.lit(False))
-    keep = [F.when(tag_ok, F.col(f"_val_{n}")).alias(n) for n in names]
-    oks = [F.col(f"_ok_{n}") for n in names]
-    return step.select(
-        *raw.columns,
-        "_object",
-        tag_ok.alias("_tag_ok"),
-        F.when(tag_ok, F.col("_tag")).alias("event_type"),
-        *keep,
-        *[ok.alias(f"_ok_{n}") for n, ok in zip(names, oks)],
-    )
+    for i in range(len(SLOTS)):
+        cols += _slot_columns(i)
+
+    tagged = F.col("_tag").isNotNull()
+    step = step.select(*raw.columns, "_object", tagged.alias("_tag_ok"), F.col("_tag").alias("event_type"), *cols)
+    return step.withColumns({n: F.when(F.col("_tag_ok") & F.col(f"_ok_{n}"), F.col(f"_val_{n}")) for n in _ENVELOPE})
 
 
 def _envelope_errors() -> Column:
@@ -180,28 +187,20 @@ def _envelope_errors() -> Column:
     )
 
 
-def _payload_errors(event_type: str) -> Column:
-    return _sorted_failures([(r.name, F.col(f"_ok_{r.name}")) for r in S.PAYLOAD_RULES[event_type]])
+def _payload_errors() -> Column:
+    """Names of the payload fields that fail, unsorted."""
+    names = [_by_type({t: F.lit(rule.name) for t, rule in slot.items()}, F.col("event_type")) for slot in SLOTS]
+    return F.array_compact(F.array(*[F.when(~F.col(f"_ok{i}"), name) for i, name in enumerate(names)]))
 
 
 def _all_errors() -> Column:
-    payload = F.lit(None).cast(S.ERROR_FIELDS_TYPE)
-    for t in S.EVENT_TYPES:
-        payload = F.when(F.col("event_type") == t, _payload_errors(t)).otherwise(payload)
-    combined = F.array_sort(F.array_distinct(F.concat(_envelope_errors(), payload)))
-    return F.when(F.col("_tag_ok"), combined).otherwise(_envelope_errors())
-
-
-def _envelope_values() -> list[Column]:
-    return [
-        F.when(F.col(f"_ok_{n}"), F.col(n)).alias(n) for n in ("event_id", "session_id", "user_id", "occurred_at")
-    ]
+    return F.when(F.col("_tag_ok"), F.array_sort(F.concat(_envelope_errors(), _payload_errors()))).otherwise(_envelope_errors())
 
 
 def validate_envelope(raw: DataFrame, key: str = "feed_offset") -> DataFrame:
     """Type tag and envelope of every payload, identifiers and time normalised."""
     p = parsed_payloads(raw)
-    return p.select(key, "event_type", *_envelope_values(), _envelope_errors().alias("error_fields"))
+    return p.select(key, "event_type", *_ENVELOPE, _envelope_errors().alias("error_fields"))
 
 
 def validate_event_type(raw: DataFrame, event_type: str, key: str = "feed_offset") -> DataFrame:
@@ -209,44 +208,24 @@ def validate_event_type(raw: DataFrame, event_type: str, key: str = "feed_offset
     envelope fields are not checked here."""
     rules = S.PAYLOAD_RULES[event_type]
     p = parsed_payloads(raw).where(F.col("_tag_ok") & (F.col("event_type") == event_type))
-    values = [F.when(F.col(f"_ok_{r.name}"), F.col(r.name)).alias(r.name) for r in rules]
-    return p.select(key, *values, _payload_errors(event_type).alias("error_fields"))
+    return p.select(key, *[_value_of(event_type, r) for r in rules], F.array_sort(_payload_errors()).alias("error_fields"))
 
 
 def validated(raw: DataFrame, text: str = "raw_json", arrival: str = "received_at") -> DataFrame:
     """Every input column plus ``valid``, ``error_fields``, the normalised
     envelope and the packed ``properties`` text (null unless valid)."""
     p = parsed_payloads(raw, text, arrival)
-    errors = _all_errors()
-    out = p.select(
-        *raw.columns,
-        "_tag_ok",
-        "event_type",
-        *_envelope_values(),
-        *[F.when(F.col(f"_ok_{n}"), F.col(n)).alias(n) for n in _FIELD_RULES],
-        errors.alias("error_fields"),
-    )
+    out = p.withColumn("error_fields", _all_errors())
     valid = F.size("error_fields") == 0
     return out.select(
-        *raw.columns,
-        valid.alias("valid"),
-        "event_type",
-        "event_id",
-        "session_id",
-        "user_id",
-        "occurred_at",
-        F.when(valid, _properties()).alias("properties"),
-        "error_fields",
+        *raw.columns, valid.alias("valid"), "event_type", *_ENVELOPE, F.when(valid, _properties()).alias("properties"), "error_fields"
     )
 
 
 def _properties() -> Column:
     """Properties text of a valid row: the fields of its type, nulls left out."""
-    packed = F.lit(None).cast("string")
-    for t in reversed(S.EVENT_TYPES):
-        fields = F.struct(*[F.col(r.name) for r in S.PAYLOAD_RULES[t]])
-        packed = F.when(F.col("event_type") == t, F.to_json(fields, {"ignoreNullFields": "true"})).otherwise(packed)
-    return packed
+    packed = {t: F.to_json(F.struct(*[_value_of(t, r) for r in rules]), {"ignoreNullFields": "true"}) for t, rules in S.PAYLOAD_RULES.items()}
+    return _by_type(packed, F.col("event_type"))
 
 
 def validate_raw_events(raw: DataFrame, key: str = "feed_offset") -> DataFrame:
@@ -263,40 +242,32 @@ def typed_events(events: DataFrame) -> DataFrame:
     """Stored events with their properties read into one typed column per
     payload field. A field is null when absent, null, of the wrong JSON type
     or not a field of the row's type."""
-    owners = _field_owners()
-    parsed = events.select(*S.EVENT_COLUMNS, J.parse(F.col("properties")).alias("_v"))
-    parsed = parsed.select("*", J.is_object(F.col("properties"), F.col("_v")).alias("_object"))
-    obj = F.col("_object")
-    step = parsed.select(
-        *S.EVENT_COLUMNS,
-        *[
-            F.when(obj & F.col("event_type").isin(*owners[n]), J.field(F.col("_v"), n)).alias(f"_f_{n}")
-            for n in S.TYPED_PAYLOAD_COLUMNS
-        ],
-    )
-    cols = []
-    for n in S.TYPED_PAYLOAD_COLUMNS:
-        rule = _FIELD_RULES[n]
-        v = F.col(f"_f_{n}")
-        k = J.kind(v)
-        if rule.kind == "whole":
-            value = F.when(k == "number", _whole_from_number(v))
-        elif rule.kind == "amount":
-            value = F.when(k == "number", J.as_type(v, "double"))
-        else:
-            value = F.when(k == "string", J.as_type(v, "string"))
-        cols.append(value.cast(rule.spark_type).alias(n))
-    return step.select(
-        "event_id", "session_id", "user_id", "event_type", "occurred_at", "event_month", *cols
-    )
+    text, event_type = F.col("properties"), F.col("event_type")
+    parsed = events.select(*S.EVENT_COLUMNS, J.marked_pair(text).alias("_pair"))
+    whole = J.is_object_text(text) & J.is_single(text, F.col("_pair"))
+    parsed = parsed.withColumn("_v", F.when(whole, J.first_of(F.col("_pair"))))
+    step = parsed.select("*", *[_slot_field(F.col("_v"), slot, event_type).alias(f"_f{i}") for i, slot in enumerate(SLOTS)])
+    step = step.select("*", *[J.kind(F.col(f"_f{i}")).alias(f"_k{i}") for i in range(len(SLOTS))])
+
+    def read(spark_type: str, value: Column, kind: Column) -> Column:
+        if spark_type == "string":
+            return F.when(kind == "string", J.as_type(value, "string"))
+        return F.when(kind == "number", _whole_from_number(value) if spark_type == "bigint" else J.as_type(value, "double"))
+
+    places = {r.name: {} for rules in S.PAYLOAD_RULES.values() for r in rules}
+    for i, slot in enumerate(SLOTS):
+        for t, rule in slot.items():
+            places[rule.name][t] = read(rule.spark_type, F.col(f"_f{i}"), F.col(f"_k{i}"))
+    values = [_by_type(places[n], event_type).alias(n) for n in S.TYPED_PAYLOAD_COLUMNS]
+    return step.select("event_id", "session_id", "user_id", "event_type", "occurred_at", "event_month", *values)
 
 
 def _typed_sql() -> str:
-    owners = _field_owners()
     cols = []
     for n in S.TYPED_PAYLOAD_COLUMNS:
-        rule = _FIELD_RULES[n]
-        types = ", ".join(f"'{t}'" for t in owners[n])
+        owners = {t: r for t, rules in S.PAYLOAD_RULES.items() for r in rules if r.name == n}
+        rule = next(iter(owners.values()))
+        types = ", ".join(f"'{t}'" for t in owners)
         jt = f"json_type(p, '$.{n}')"
         if rule.kind == "whole":
             value = (

@@ -171,17 +171,6 @@ PAYLOAD_RULES: dict[str, tuple[FieldRule, ...]] = {
 }
 
 
-def payload_field_rules() -> dict[str, FieldRule]:
-    """Every payload field name once, with its rule (shared names share a rule)."""
-    out: dict[str, FieldRule] = {}
-    for rules in PAYLOAD_RULES.values():
-        for rule in rules:
-            if rule.name in out and out[rule.name] != rule:
-                raise ValueError(f"field {rule.name} has two different rules")
-            out[rule.name] = rule
-    return out
-
-
 # Typed payload columns in the order analysis tables show them.
 TYPED_PAYLOAD_COLUMNS = (
     "url", "referrer", "duration_ms", "element_id", "page_url", "product_id",
