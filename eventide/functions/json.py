@@ -111,41 +111,43 @@ def normal_form(text: Column) -> Column:
     """A text key under which two payloads are equal exactly when they are
     equal as JSON values.
 
-    Valid JSON becomes ``J`` plus its canonical serialisation: ``to_json`` of
-    the variant sorts keys, drops spacing, decodes escapes, keeps the last of
-    a repeated key and numbers are written by value (``1.0`` and ``1e0``
-    alike). Anything else becomes ``T`` plus the text itself, so it only
-    equals byte-identical text.
+    Every number of the text gives way to a string of its exact value, so no
+    digit is lost to a double. Valid JSON then becomes ``J`` plus its canonical
+    serialisation: ``to_json`` of the variant sorts keys, drops spacing, decodes
+    escapes and keeps the last of a repeated key. Anything else becomes ``T``
+    plus the text itself, so it only equals byte-identical text.
     """
-    parsed = parse(text)
-    whole = parsed.isNotNull() & single_value(text)
     # Re-escape backslashes and quotes inside strings as \u005c and \u0022:
-    # the same JSON value, but every string is then a plain "[^"]*" run that
-    # the number pass skips without per-character recursion.
-    quoted = F.regexp_replace(F.regexp_replace(F.to_json(parsed), r"\\\\", r"\\u005c"), r'\\"', r"\\u0022")
+    # the same JSON value, but every string is then a plain "[^"]*" run.
+    quoted = F.regexp_replace(F.regexp_replace(text, r"\\\\", r"\\u005c"), r'\\"', r"\\u0022")
     tokens = F.regexp_extract_all(quoted, F.lit(_TOKEN), F.lit(0))
-    canonical = F.array_join(F.transform(tokens, _by_value), "")
-    return F.when(whole, F.concat(F.lit("J"), canonical)).otherwise(
-        F.concat(F.lit("T"), text)
-    )
+    exact = F.array_join(F.transform(tokens, _by_value), "")
+    return F.when(single_value(text), F.concat(F.lit("J"), F.to_json(parse(exact)))).otherwise(F.concat(F.lit("T"), text))
 
 
 #: A string (which holds no quote by then), a number or word, or a punctuation mark.
-_TOKEN = r'"[^"]*"|[^"\[\]{},:]+|[\[\]{},:]'
+_TOKEN = r'"[^"]*"|[^"\[\]{},:\s]+|[\[\]{},:]'
 _NUMBER = r"^(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?$"
+#: Begins the strings that stand for numbers. JSON can only spell this character
+#: this way, so doubling it keeps strings that begin with it apart.
+_MARK = r"\u0001"
 
 
 def _by_value(token: Column) -> Column:
-    """A number as its significant digits and a power of ten, other tokens as they are.
+    """A number as a marked string of its significant digits and a power of ten, other tokens as they are.
 
-    ``to_json`` prints a double as ``1.0E7`` and the same whole number as
-    ``10000000``; both become ``1e7``.
+    ``1.0E7`` and ``10000000`` both become ``1e7``. A power beyond 64 bits stays as written.
     """
     sign, whole, fraction, power = (F.regexp_extract(token, _NUMBER, i) for i in range(1, 5))
     digits = F.concat(whole, fraction)
     kept = F.rtrim(digits, F.lit("0"))
-    exponent = F.coalesce(power.try_cast("int"), F.lit(0)) - F.length(fraction) + F.length(digits) - F.length(kept)
+    given = F.when(power == "", F.lit(0).cast("long")).otherwise(power.try_cast("bigint"))
+    exponent = F.try_add(given, F.length(digits) - F.length(kept) - F.length(fraction))
     number = F.when(kept == "", F.lit("0")).otherwise(
-        F.concat(sign, F.ltrim(kept, F.lit("0")), F.lit("e"), exponent.cast("string"))
+        F.coalesce(F.concat(sign, F.ltrim(kept, F.lit("0")), F.lit("e"), exponent.cast("string")), F.lower(token))
+    )
+    return (
+        F.when(token.rlike(_NUMBER), F.concat(F.lit(f'"{_MARK}'), number, F.lit('"')))
+        .when(token.startswith(f'"{_MARK}'), F.concat(F.lit(f'"{_MARK}'), F.substring(token, F.lit(2), F.length(token))))
+        .otherwise(token)
     )
-    return F.when(token.rlike(_NUMBER), number).otherwise(token)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import configure
+from .warehouse import months_in
 
 SUMMARY_SCHEMA = "event_type string, events long, users long, sessions long, added long, day date"
 SUMMARY_COLUMNS = ["day", "event_type", "events", "users", "sessions", "added"]
@@ -55,7 +56,9 @@ def refresh_summary(spark: SparkSession, path: str, events: DataFrame, appended:
     configure(spark)
     added = appended.groupBy(_day(), "event_type").agg(F.count(F.lit(1)).alias("added"))
     changed_days = added.select("day").distinct()
-    changed = events.withColumn("day", F.to_date("occurred_at")).join(changed_days, "day", "left_semi")
+    # The months let a month-partitioned table skip the rest.
+    in_months = F.col("event_month").isin(*months_in(appended))
+    changed = events.where(in_months).withColumn("day", F.to_date("occurred_at")).join(changed_days, "day", "left_semi")
     rebuilt = daily_summary(changed).join(added, ["day", "event_type"], "left")
     _write_days(rebuilt.withColumn("added", F.coalesce("added", F.lit(0))), path)
     return spark.read.schema(SUMMARY_SCHEMA).parquet(path).select(*SUMMARY_COLUMNS).orderBy("day", "event_type")

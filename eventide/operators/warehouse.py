@@ -156,64 +156,78 @@ def append_events(
     append before anything is written. Returns one row: appended, repeats,
     orphans.
 
-    The batch is reduced to one row per distinct version (with its copy
-    count) and staged, so the conflict check, the write and the counts read
-    the staged result instead of recomputing the joins.
+    Keys and digests of the rows decide all of this. Payloads are only
+    regrouped for keys that the batch holds several times.
     """
     configure(spark)
     rows = batch.select(*S.EVENT_COLUMNS).withColumn("event_month", month_start(F.col("occurred_at")))
     flagged = flag_missing(flag_missing(rows, sessions, "session_id", "_no_session"), users, "user_id", "_no_user")
-    flagged = flagged.withColumn("orphan", F.col("_no_session") | F.col("_no_user"))
-    versions = flagged.groupBy(*S.EVENT_COLUMNS, "orphan").agg(F.count(F.lit(1)).alias("copies"))
-    versions.write.mode("overwrite").parquet(staging_path)
+    # Written once, so that the checks, the write and the counts see the same rows.
+    flagged.withColumn("orphan", F.col("_no_session") | F.col("_no_user")).drop("_no_session", "_no_user").write.mode(
+        "overwrite"
+    ).parquet(staging_path)
     staged = spark.read.parquet(staging_path)
 
-    fresh = staged.where(~F.col("orphan"))
-    months = months_in(fresh)
-    cols = list(S.EVENT_COLUMNS)
+    key = ["event_month", "event_id", "occurred_at"]
+    fresh = staged.where(~F.col("orphan")).drop("orphan")
+    versions = _versions(fresh)
     known = None
-    versions_by_key = fresh.select(*cols)
     if path_exists(spark, events_path):
-        known = read_events_table(spark, events_path).where(F.col("event_month").isin(*months)).select(*cols)
-        versions_by_key = versions_by_key.unionByName(known).distinct()
-    conflicts = (
-        versions_by_key.groupBy("event_month", "event_id", "occurred_at")
-        .agg(F.count(F.lit(1)).alias("versions"))
-        .where(F.col("versions") > 1)
-    )
-    if conflicts.limit(1).count() > 0:
+        known = read_events_table(spark, events_path).where(F.col("event_month").isin(*months_in(fresh)))
+        versions = versions.unionByName(_versions(known.join(fresh.select(*key), key, "left_semi")))
+    keys = versions.groupBy(*key).agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("copies").alias("copies"))
+    if not keys.where("low <> high").isEmpty():
         raise KeyConflict("rows sharing (event_id, occurred_at) differ; nothing was written")
-    new_rows = fresh if known is None else fresh.join(known.distinct(), cols, "left_anti")
-    appended = new_rows.count()
-    write_events(new_rows, events_path)
-    totals = staged.groupBy().agg(
-        F.sum(F.when(~F.col("orphan"), F.col("copies"))).alias("fresh"),
-        F.sum(F.when(F.col("orphan"), F.col("copies"))).alias("orphans"),
-    ).first()
-    fresh_rows = totals["fresh"] or 0
+
+    repeated = spark.read.schema("event_month date, event_id string, occurred_at timestamp").parquet(
+        _written(keys.where("copies > 1").select(*key), f"{staging_path}-repeated-keys")
+    )
+    once = fresh.join(repeated, key, "left_anti")
+    several = fresh.join(repeated, key, "left_semi").dropDuplicates(key)
+    if known is not None:
+        several = several.join(known.select(*key), key, "left_anti")
+    before = 0 if known is None else read_events_table(spark, events_path).count()
+    write_events(once.unionByName(several), events_path)
+    appended = read_events_table(spark, events_path).count() - before
+    orphans = staged.where("orphan").count()
     return spark.createDataFrame(
-        [(int(appended), int(fresh_rows - appended), int(totals["orphans"] or 0))],
-        "appended long, repeats long, orphans long",
+        [(appended, staged.count() - orphans - appended, orphans)], "appended long, repeats long, orphans long"
+    )
+
+
+def _versions(rows: DataFrame) -> DataFrame:
+    """Per event key, the number of rows and the smallest and largest digest of a whole row; equal rows give equal ones."""
+    digest = F.md5(F.to_json(F.struct(*S.EVENT_COLUMNS)))
+    return rows.groupBy("event_month", "event_id", "occurred_at").agg(
+        F.min(digest).alias("low"), F.max(digest).alias("high"), F.count(F.lit(1)).alias("copies")
     )
 
 
-def layout_events(events: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:
+def _written(rows: DataFrame, path: str) -> str:
+    rows.write.mode("overwrite").parquet(path)
+    return path
+
+
+#: A laid-out table has at least this many files, so that filters have something to skip.
+MIN_LAYOUT_FILES = 32
+
+
+def layout_events(events: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
     """Rewrite events for lookups by time range, type and user, changing no
     value: rows go to the partition of their stored ``event_month``.
 
-    Within a month, rows are cut by day, then type, then user (``event_id``
-    breaks ties, so even one busy user can be split). A file covers few days
-    when data is sparse, and one type and a range of users of one day when it
-    is dense, so min/max statistics let filters on any of the three skip files
-    and row groups. Parquet Bloom filters help user lookups further.
+    Files are cut by month, then type, then user (``event_id`` breaks ties, so
+    even one busy user can be split), which lets their min/max statistics skip
+    files for any of the three. Inside a file rows are in time order, so a time
+    range skips row groups. Parquet Bloom filters help user lookups further.
     """
-    day = F.date_trunc("day", "occurred_at")
+    # Named explicitly, as Spark would otherwise merge the parts of a small table.
+    files = max(MIN_LAYOUT_FILES, -(-events.count() // rows_per_file))
     (
         events.select(*S.EVENT_COLUMNS)
-        .repartitionByRange("event_month", day, "event_type", "user_id", "event_id")
-        .sortWithinPartitions("event_month", day, "event_type", "user_id", "occurred_at")
+        .repartitionByRange(files, "event_month", "event_type", "user_id", "event_id")
+        .sortWithinPartitions("event_month", "occurred_at")
         .write.mode("errorifexists")
-        .option("maxRecordsPerFile", max_records_per_file)
         .option("parquet.bloom.filter.enabled#user_id", "true")
         .partitionBy("event_month")
         .parquet(path)

@@ -282,7 +282,19 @@ FROM event_log GROUP BY event_month ORDER BY event_month
 
 def latest_events(events: DataFrame, k: int = 100) -> DataFrame:
     """The k latest events by event time (future-dated rows first), ties by
-    the other columns; planned as a top-k, never a full sort."""
+    the other columns; planned as a top-k, never a full sort.
+
+    Months are taken from the newest backwards until they hold k rows, so a
+    month-partitioned table reads no older ones. Counting them reads no column
+    but the month."""
+    months = events.where("event_month IS NOT NULL").groupBy("event_month").count().collect()
+    held, oldest = 0, None
+    for month, rows in sorted(months, reverse=True):
+        held, oldest = held + rows, month
+        if held >= k:
+            break
+    if held >= k:
+        events = events.where((F.col("event_month") >= F.lit(oldest)) | F.col("event_month").isNull())
     return events.select(*S.EVENT_COLUMNS).orderBy(
         F.desc("occurred_at"), "event_id", "session_id", "user_id", "event_type", "properties"
     ).limit(k)

@@ -1,10 +1,13 @@
 """Reports against their DuckDB statements on the sample tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventide import schema as S
+from eventide.operators.warehouse import write_events
 from eventide.plans import jobs
 from eventide.plans import reports as R
+from eventide.sources.tables import read_events_table, read_table
 
 from compare import assert_same_rows, duck_rows, spark_rows
 
@@ -75,3 +78,20 @@ def test_time_bounded_reports_prune_months(spark, tmp_path, sf001):
     counts = {r["event_type"]: r["count"] for r in R.type_counts_last(events, timedelta(hours=24), S.SAMPLE_AS_OF).collect()}
     flat = {r["event_type"]: r["count"] for r in jobs.type_counts_24h(spark, sf001).collect()}
     assert counts == flat
+
+
+def _months_read(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "PartitionFilters" in line and "event_month" in line.split("PartitionFilters")[1]]
+
+
+def test_latest_events_read_the_newest_months_only(spark, sf001, tmp_path):
+    stored = read_table(spark, sf001, "event_log")
+    write_events(stored, str(tmp_path / "events"))
+    events = read_events_table(spark, str(tmp_path / "events"))
+    for k in (1, 100, 5000):
+        latest = R.latest_events(events, k)
+        assert _months_read(latest)
+        expected = stored.orderBy(F.desc("occurred_at"), "event_id", "session_id", "user_id", "event_type", "properties").limit(k)
+        assert spark_rows(latest) == spark_rows(expected.select(*latest.columns))
+    assert R.latest_events(events, 10**6).count() == stored.count()

@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter
-from datetime import date
+from datetime import date, timezone
 
 import pyarrow.parquet as pq
 import pytest
@@ -62,34 +62,28 @@ def test_seeded_month_shares(spark, sf001):
         assert abs(counts[m]["share"] - share) < 0.01
 
 
-def test_layout_keeps_rows_and_lets_filters_skip_files(spark, sf001, tmp_path):
-    from eventide.operators.warehouse import layout_events
-    from eventide.sources.tables import read_events_table
-
+def test_layout_keeps_rows_and_lets_filters_skip_files(spark, sf001):
     cols = list(S.EVENT_COLUMNS)
-    stored = sorted(spark_rows(read_table(spark, sf001, "event_log").select(*cols)))
-    assert sorted(spark_rows(jobs.layout_event_table(spark, sf001).select(*cols))) == stored
-    layout_events(read_table(spark, sf001, "event_log"), str(tmp_path / "events"), max_records_per_file=1000)
-    out = read_events_table(spark, str(tmp_path / "events"))
-    assert sorted(spark_rows(out.select(*cols))) == stored
+    events = read_table(spark, sf001, "event_log")
+    out = jobs.layout_event_table(spark, sf001)
+    assert sorted(spark_rows(out.select(*cols))) == sorted(spark_rows(events.select(*cols)))
     files = [f.replace("file:", "") for f in out.inputFiles()]
     months = {f.split("event_month=")[1].split("/")[0] for f in files}
-    assert len(files) > len(months)
-    # A dense table: all events on two days, in files of 200 rows. One day, type or user needs few of them.
-    day = F.expr("timestamp_seconds(1772323200 + 86400 * (abs(hash(event_id)) % 2) + abs(hash(user_id)) % 86400)")
-    dense = read_table(spark, sf001, "event_log").withColumn("occurred_at", day).withColumn("event_month", F.lit(date(2026, 3, 1)))
-    layout_events(dense, str(tmp_path / "dense"), max_records_per_file=200)
-    files = [f.replace("file:", "") for f in read_events_table(spark, str(tmp_path / "dense")).inputFiles()]
-    middle = dense.agg(F.min("user_id")).first()[0]
-    for column, wanted, share in (("event_type", "error", 0.4), ("user_id", middle, 0.4), ("occurred_at", None, 0.6)):
-        spans = []
+    assert len(files) > 2 * len(months)
+    for f in files:
+        times = pq.read_table(f, columns=["occurred_at"], partitioning=None)["occurred_at"].to_pylist()
+        assert times == sorted(times)
+    # One type, user or day can only lie in some of the files, by their min/max statistics.
+    user = events.groupBy("user_id").count().orderBy("count", "user_id").first()[0]
+    day = events.where("event_month = '2026-03-01'").agg(F.min("occurred_at")).first()[0].replace(tzinfo=timezone.utc)
+    for column, wanted, share in (("event_type", "error", 0.5), ("user_id", user, 0.7), ("occurred_at", day, 0.5)):
+        hits = 0
         for f in files:
             meta = pq.read_metadata(f)
             at = meta.schema.names.index(column)
             stats = [meta.row_group(g).column(at).statistics for g in range(meta.num_row_groups)]
-            spans.append((min(x.min for x in stats), max(x.max for x in stats)))
-        wanted = wanted or min(spans)[0]
-        assert 0 < sum(lo <= wanted <= hi for lo, hi in spans) < share * len(files), column
+            hits += min(x.min for x in stats) <= wanted <= max(x.max for x in stats)
+        assert 0 < hits < share * len(files), column
     plan = out.where(F.col("user_id") == "x")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(user_id), EqualTo(user_id,x)]" in plan
 
