@@ -128,6 +128,14 @@ def _sorted_failures(pairs: list[tuple[str, Column]]) -> Column:
     return F.array_compact(F.array(*[F.when(~ok, F.lit(n)) for n, ok in names]))
 
 
+def _computed_once(rows: DataFrame, kept: list[str], made: list[Column | str]) -> DataFrame:
+    """The columns ``kept`` and ``made``, with a border below which no later
+    filter moves. Spark would otherwise copy the expressions behind a filtered
+    column into the filter, once for every time they refer to each other."""
+    one = F.explode(F.array(F.struct(*made))).alias("_made")
+    return rows.select(*[_c(c) for c in kept], one).select(*[_c(c) for c in kept], "_made.*")
+
+
 def parsed_payloads(raw: DataFrame, text: str = "raw_json", arrival: str = "received_at") -> DataFrame:
     """The payloads with every envelope and payload field checked and typed.
 
@@ -173,7 +181,7 @@ def parsed_payloads(raw: DataFrame, text: str = "raw_json", arrival: str = "rece
         cols += _slot_columns(i)
 
     tagged = F.col("_tag").isNotNull()
-    step = step.select(*raw.columns, "_object", tagged.alias("_tag_ok"), F.col("_tag").alias("event_type"), *cols)
+    step = _computed_once(step, raw.columns, ["_object", tagged.alias("_tag_ok"), F.col("_tag").alias("event_type"), *cols])
     return step.withColumns({n: F.when(F.col("_tag_ok") & F.col(f"_ok_{n}"), F.col(f"_val_{n}")) for n in _ENVELOPE})
 
 
@@ -247,7 +255,8 @@ def typed_events(events: DataFrame) -> DataFrame:
     whole = J.is_object_text(text) & J.is_single(text, F.col("_pair"))
     parsed = parsed.withColumn("_v", F.when(whole, J.first_of(F.col("_pair"))))
     step = parsed.select("*", *[_slot_field(F.col("_v"), slot, event_type).alias(f"_f{i}") for i, slot in enumerate(SLOTS)])
-    step = step.select("*", *[J.kind(F.col(f"_f{i}")).alias(f"_k{i}") for i in range(len(SLOTS))])
+    kinds = [J.kind(F.col(f"_f{i}")).alias(f"_k{i}") for i in range(len(SLOTS))]
+    step = _computed_once(step, S.EVENT_COLUMNS, [*[f"_f{i}" for i in range(len(SLOTS))], *kinds])
 
     def read(spark_type: str, value: Column, kind: Column) -> Column:
         if spark_type == "string":

@@ -31,8 +31,10 @@ from ..sources.feed import batch_ends
 from ..sources.tables import Tables, read_events_table, read_stream_table
 from ..streaming import reports as SR
 from ..streaming.ingest import StreamIngest
+from . import behaviour as B
 from . import reports as R
 from . import usage as U
+from .completeness import report_completeness as report_completeness_op
 
 
 # --- reports ---------------------------------------------------------------
@@ -144,6 +146,25 @@ def platform_error_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.platform_error_incidents(t.web_users, t.web_sessions, t.event_log)
 
 
+def visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return B.visits(t.web_users, t.web_sessions, t.event_log)
+
+
+def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return B.recommend_products(t.web_users, t.web_sessions, t.event_log)
+
+
+def predict_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return B.predict_buyers(t.web_users, t.web_sessions, t.event_log)
+
+
+def report_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report_completeness_op(Tables(spark, tables_dir).raw_events)
+
+
 # --- validation ------------------------------------------------------------
 
 def validate_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
