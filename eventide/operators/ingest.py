@@ -35,7 +35,7 @@ STATUSES = ("accepted", "invalid", "orphaned", "skipped")
 
 CLASSIFIED_COLUMNS = [
     "feed_offset", "received_at", "raw_json", "status", "event_id", "session_id", "user_id",
-    "event_type", "occurred_at", "properties", "event_month", "error_message", "dead_letter_id",
+    "event_type", "occurred_at", "properties", "event_month", "error_message", "dead_letter_id", "fields",
 ]
 
 
@@ -49,7 +49,7 @@ def classify(
     months: list | None = None,
 ) -> DataFrame:
     """Give each validated row a status, its final event columns and, when it
-    is rejected, a dead-letter id and message.
+    is rejected, a dead-letter id, a message and the ``fields`` at fault.
 
     ``events`` is the stored events table; only the months in ``months`` are
     read from it (all when None). ``validated_rows`` should be staged, as it is
@@ -71,6 +71,7 @@ def classify(
         rows.join(kept_out, key, "left")
         .withColumn("status", status.otherwise("accepted"))
         .withColumn("error_message", F.when(F.col("status") == "invalid", invalid).when(F.col("status") == "orphaned", orphaned))
+        .withColumn("fields", F.when(F.col("status") == "invalid", F.col("error_fields")).when(F.col("status") == "orphaned", F.col("missing")))
         .withColumn("dead_letter_id", F.when(F.col("status").isin("invalid", "orphaned"), rejected_id))
         .select(*[key if c == "feed_offset" else c for c in CLASSIFIED_COLUMNS])
     )

@@ -24,6 +24,8 @@ from ..operators.ingest import IngestRun, ingest_raw
 from ..operators.seed import seed_events as seed_events_op
 from ..operators.seed import seed_month_counts as seed_month_counts_op
 from ..operators.summary import refresh_summary, write_summary
+from ..operators.upkeep import clear_settled, compact_months, file_counts
+from ..operators.upkeep import erase_users as erase_users_op
 from ..operators.warehouse import Warehouse, drop_months_before, layout_events, write_events
 from ..operators.warehouse import append_events as append_events_op
 from ..session import new_run_dir
@@ -322,6 +324,46 @@ def replay_dead_letters(spark: SparkSession, tables_dir: str, as_of: datetime =
     return run.accepted()
 
 
+def clean_dead_letters(spark: SparkSession, tables_dir: str, as_of: datetime = S.SAMPLE_AS_OF) -> DataFrame:
+    """Replay the stored dead letters, clear the settled ones from their table
+    and list the rest with what is still wrong."""
+    run_dir = new_run_dir(spark, "clean-dead-letters")
+    wh = _load_dimensions(spark, tables_dir, run_dir, as_of)
+    dead = Tables(spark, tables_dir).broken_events
+    return clear_settled(dead, DL.replay_dead_letters(spark, dead, wh, f"{run_dir}/replay"), f"{run_dir}/dead-letters")
+
+
+def erase_users(spark: SparkSession, tables_dir: str, country: str = "JP") -> DataFrame:
+    """Carry out deletion requests, here of all users of a country, on a copy
+    of the stored tables, as the given ones are only read."""
+    run_dir = new_run_dir(spark, "erase-users")
+    t, root = Tables(spark, tables_dir), f"{run_dir}/warehouse"
+    for name, table in {"users": t.web_users, "sessions": t.web_sessions, "dead_letters": t.broken_events}.items():
+        table.write.parquet(f"{root}/{name}")
+    write_events(t.event_log, f"{root}/events")
+    return erase_users_op(spark, root, t.web_users.where(F.col("country") == country), f"{run_dir}/erased")
+
+
+def compact_event_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the stored events day by day, as daily loads do, then merge the
+    small files that this leaves in each month."""
+    run_dir = new_run_dir(spark, "compact")
+    events, path = Tables(spark, tables_dir).event_log, f"{run_dir}/events"
+    day = F.to_date("occurred_at")
+    for (one,) in sorted(events.select(day).distinct().collect()):  # one append per day
+        write_events(events.where(day == one), path, rebalance=True)
+    before = file_counts(spark, path)
+    compact_months(spark, path, f"{run_dir}/merges")
+    after = file_counts(spark, path)
+    rows = read_events_table(spark, path).groupBy("event_month").agg(F.count(F.lit(1)).alias("rows"))
+    return (
+        rows.join(before.withColumnRenamed("files", "files_before"), "event_month")
+        .join(after.withColumnRenamed("files", "files_after"), "event_month")
+        .select("event_month", "rows", "files_before", "files_after")
+        .orderBy("event_month")
+    )
+
+
 def append_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the stored events, as one batch, to a new events table."""
     run_dir = new_run_dir(spark, "append")
