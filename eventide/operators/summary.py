@@ -50,15 +50,18 @@ def write_summary(events: DataFrame, path: str) -> None:
     _write_days(daily_summary(events).withColumn("added", F.lit(0).cast("long")), path)
 
 
+def events_of_days(events: DataFrame, appended: DataFrame) -> DataFrame:
+    """The ``events`` of all days on which ``appended`` has rows. The months of
+    those days let a month-partitioned table skip the rest."""
+    in_months = F.col("event_month").isin(*months_in(appended))
+    return events.where(in_months).join(appended.select(_day()).distinct(), F.to_date("occurred_at") == F.col("day"), "left_semi")
+
+
 def refresh_summary(spark: SparkSession, path: str, events: DataFrame, appended: DataFrame) -> DataFrame:
     """Bring the stored summary up to date after ``appended`` rows joined
     ``events``, and return all of it; ``added`` counts the appended rows."""
     configure(spark)
     added = appended.groupBy(_day(), "event_type").agg(F.count(F.lit(1)).alias("added"))
-    changed_days = added.select("day").distinct()
-    # The months let a month-partitioned table skip the rest.
-    in_months = F.col("event_month").isin(*months_in(appended))
-    changed = events.where(in_months).withColumn("day", F.to_date("occurred_at")).join(changed_days, "day", "left_semi")
-    rebuilt = daily_summary(changed).join(added, ["day", "event_type"], "left")
+    rebuilt = daily_summary(events_of_days(events, appended)).join(added, ["day", "event_type"], "left")
     _write_days(rebuilt.withColumn("added", F.coalesce("added", F.lit(0))), path)
     return spark.read.schema(SUMMARY_SCHEMA).parquet(path).select(*SUMMARY_COLUMNS).orderBy("day", "event_type")

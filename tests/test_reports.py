@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide import schema as S
+from eventide.operators.summary import events_of_days
 from eventide.operators.warehouse import write_events
 from eventide.plans import jobs
 from eventide.plans import reports as R
@@ -95,3 +96,14 @@ def test_latest_events_read_the_newest_months_only(spark, sf001, tmp_path):
         expected = stored.orderBy(F.desc("occurred_at"), "event_id", "session_id", "user_id", "event_type", "properties").limit(k)
         assert spark_rows(latest) == spark_rows(expected.select(*latest.columns))
     assert R.latest_events(events, 10**6).count() == stored.count()
+
+
+def test_a_summary_refresh_reads_the_changed_months_only(spark, sf001, tmp_path):
+    stored = read_table(spark, sf001, "event_log")
+    write_events(stored, str(tmp_path / "events"))
+    events = read_events_table(spark, str(tmp_path / "events"))
+    appended = stored.where("event_month = '2026-03-01'").limit(3)
+    days = {r[0] for r in appended.select(F.to_date("occurred_at")).distinct().collect()}
+    changed = events_of_days(events, appended)
+    assert _months_read(changed)
+    assert changed.count() == stored.where(F.to_date("occurred_at").isin(*days)).count()
