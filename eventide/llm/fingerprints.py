@@ -2,9 +2,10 @@
 
 A text is a list of word triples. A triple's repetitions are numbered, so each
 counts. Hashes of the numbered triples are split into 32 ranges, and each range
-keeps the two smallest. The two are hashed together in the order in which they
-stand in the text, so moving text changes a fingerprint as well as replacing
-it. The likeness of two texts is the share of ranges whose hashes agree.
+keeps the two smallest; a range with only one borrows the next hash above it.
+The two are hashed together in the order in which they stand in the text, so
+moving text changes a fingerprint as well as replacing it. The likeness of two
+texts is the share of ranges whose hashes agree.
 
 Everything is built-in array functions over one text, in time that grows with
 its length; sorting arrays of longs is the main cost.
@@ -18,15 +19,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import read, stored
+from eventide.llm.tables import read
 
 #: Low bits of a number that hold a position in the text; the hash is above them.
 POSITION_BITS = 28
 POSITION = (1 << POSITION_BITS) - 1
 #: The top five bits of a hash name its range.
 RANGE_SHIFT = 59
-#: Documents with neighbouring ids are compared within groups of this many ids.
-IDS_PER_GROUP = 1024
+#: Neighbouring documents are compared within groups of about this many rows.
+ROWS_PER_GROUP = 1024
+#: Beyond so many groups, groups grow instead, so that the list of their borders stays within 2 MB.
+MOST_GROUPS = 1 << 16
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -76,9 +79,8 @@ def sketch(text: Column) -> Column:
 
     def ordered(ranked: Column) -> Column:
         def pair(i: Column) -> Column:
-            a, b = ranked[i], F.get(ranked, i + 1)
-            b = F.when(F.shiftright(b, RANGE_SHIFT) == F.shiftright(a, RANGE_SHIFT), b)
-            a_first = F.coalesce(a.bitwiseAND(F.lit(POSITION)) < b.bitwiseAND(F.lit(POSITION)), F.lit(True))
+            a, b = ranked[i], F.coalesce(F.get(ranked, i + 1), ranked[0])
+            a_first = a.bitwiseAND(F.lit(POSITION)) < b.bitwiseAND(F.lit(POSITION))
             a_id, b_id = F.shiftright(a, POSITION_BITS), F.shiftright(b, POSITION_BITS)
             both = F.when(a_first, F.xxhash64(a_id, b_id)).otherwise(F.xxhash64(b_id, a_id))
             return F.shiftleft(F.shiftrightunsigned(a, RANGE_SHIFT), 32).bitwiseOR(both.bitwiseAND(F.lit(0xFFFFFFFF)))
@@ -107,31 +109,59 @@ def as_text(s: Column) -> Column:
     return F.array_join(F.transform(s, lambda x: F.lower(F.lpad(F.hex(x), 10, "0"))), "")
 
 
+def _place() -> Column:
+    """Text that sorts documents by descending ``doc_id``, null ids last, and rows with one id by a hash of their text."""
+    descending = F.col("doc_id").cast("long").bitwiseXOR(F.lit((1 << 63) - 1))
+    return F.concat(*[F.coalesce(F.lpad(F.hex(n), 16, "0"), F.lit("null")) for n in (descending, F.xxhash64("text"))])
+
+
+def _borders(places: DataFrame) -> list[str]:
+    """Every so many rows in the order of ``place``, the place of a row, beginning with the first row of all."""
+    rows = places.count()
+    step = max(ROWS_PER_GROUP, -(-rows // MOST_GROUPS))
+    parts = max(1, rows // (1 << 20))
+    # The lower 33 bits of these ids count the rows of a partition.
+    count = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    ordered = places.repartitionByRange(parts, "place").sortWithinPartitions("place").withColumn("count", count)
+    return sorted({r.place for r in ordered.where(F.col("count") % step == 0).select("place").collect()})
+
+
+def _group_of(place: Column, borders: list[str]) -> Column:
+    """The index of the last border at or before ``place``, by binary search."""
+    listed = F.split(F.lit(",".join(borders)), ",")
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(borders).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(listed, at + step) <= place, at + step).otherwise(at))
+
+
 def beside_next(docs: DataFrame) -> DataFrame:
     """Put the next document, by descending ``doc_id``, beside each row of ``docs (doc_id, text)``.
 
-    The last document's next is the first. Ids are grouped, so that only groups
-    are sorted; each group also receives the document that follows its last one.
-    Adds ``sketch`` and ``next (text, sketch)``. Null ids come last; of repeated ids, the
-    smaller text comes first.
+    The last document's next is the first. Adds ``sketch`` and ``next (text,
+    sketch)``. Null ids come last; rows with one id are ordered by a hash of
+    their text.
+
+    The sorted rows are cut into groups of similar size, whatever the ids are,
+    and only groups are sorted with their texts. The row at which a group
+    begins also joins the group before, as the next of its last row. Only rows
+    equal in both id and text can't be parted.
     """
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 62)))
-    keyed = docs.withColumn("key", key).withColumn("group", F.floor(F.col("key") / IDS_PER_GROUP))
-    # One row per group: its highest id follows the lowest id of the group above.
-    tops = keyed.groupBy("group").agg(F.max("key").alias("key"))
-    up = W.orderBy("group")
-    first = F.min("group").over(W.partitionBy())
-    # Written first, so that Spark knows how small it is and need not shuffle texts to join it.
-    follows = stored(tops.select("key", F.coalesce(F.lead("group").over(up), first).alias("guest_of")), "group-borders")
-    guests = keyed.drop("group").join(follows, "key").withColumnRenamed("guest_of", "group").withColumn("guest", F.lit(True))
-    down = W.partitionBy("group").orderBy("guest", F.desc("key"), "text")
+    placed = docs.withColumn("place", _place())
+    borders = _borders(placed.select("place"))
+    if not borders:
+        borders = [""]
+    group = _group_of(F.col("place"), borders)
+    before = F.when(F.col("group") == 0, len(borders) - 1).otherwise(F.col("group") - 1)
+    begins = F.col("place") == F.get(F.split(F.lit(",".join(borders)), ","), F.col("group"))
+    own = F.struct(F.col("group"), F.lit(False).alias("guest"))
+    visited = F.struct(before.alias("group"), F.lit(True).alias("guest"))
+    seats = F.when(begins, F.array(own, visited)).otherwise(F.array(own))
     return (
-        keyed.withColumn("guest", F.lit(False))
-        .unionByName(guests)
+        placed.withColumn("group", group)
         .withColumn("sketch", sketch(F.col("text")))
-        .withColumn("next", F.lead(F.struct("text", "sketch")).over(down))
+        .select("doc_id", "text", "place", "sketch", F.inline(seats))
+        .withColumn("next", F.lead(F.struct("text", "sketch")).over(W.partitionBy("group").orderBy("guest", "place")))
         .where("NOT guest")
-        .drop("key", "group", "guest")
+        .drop("place", "group", "guest")
     )
 
 
