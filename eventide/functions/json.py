@@ -83,28 +83,42 @@ def as_type(value: Column, spark_type: str) -> Column:
     return F.try_variant_get(value, "$", spark_type)
 
 
-def json_contains(text: Column, pattern: dict) -> Column:
-    """True when ``text`` is a JSON object holding every key of the flat
-    ``pattern`` with an equal scalar value (strings exactly, numbers by value,
-    booleans, or null)."""
-    parsed = parse(text)
-    # Field comparisons come first: ``&`` stops at the first false term, so
-    # the whole-text object check only runs on rows whose fields match.
+def field_as(parsed: Column, name: str, spark_type: str) -> Column:
+    """The value under a top-level key, cast to a type; null when absent or of no use as that type.
+
+    A plain path is read straight from the column, so a scan of a variant that
+    is stored by field reads that field only.
+    """
+    if any(c in name for c in "'\"\\"):
+        return as_type(field(parsed, name), spark_type)
+    return F.try_variant_get(parsed, f"$['{name}']", spark_type)
+
+
+def holds(parsed: Column, pattern: dict) -> Column:
+    """True when a variant has every key of the flat ``pattern`` with an equal
+    scalar value (strings exactly, numbers by value, booleans, or null)."""
     cond = parsed.isNotNull()
     for key, expected in pattern.items():
-        v = field(parsed, key)
-        k = kind(v)
+        k = kind(field(parsed, key))
         if expected is None:
             cond = cond & (k == "null")
         elif isinstance(expected, bool):
-            cond = cond & (k == "boolean") & (as_type(v, "boolean") == F.lit(expected))
+            cond = cond & (k == "boolean") & (field_as(parsed, key, "boolean") == F.lit(expected))
         elif isinstance(expected, (int, float)):
-            cond = cond & (k == "number") & (as_type(v, "double") == F.lit(float(expected)))
+            cond = cond & (k == "number") & (field_as(parsed, key, "double") == F.lit(float(expected)))
         elif isinstance(expected, str):
-            cond = cond & (k == "string") & (as_type(v, "string") == F.lit(expected))
+            cond = cond & (k == "string") & (field_as(parsed, key, "string") == F.lit(expected))
         else:
             raise TypeError(f"pattern values must be scalars, got {json.dumps(expected)}")
-    return cond & is_object(text, parsed)
+    return cond
+
+
+def json_contains(text: Column, pattern: dict) -> Column:
+    """True when ``text`` is a JSON object that :func:`holds` the pattern."""
+    parsed = parse(text)
+    # Field comparisons come first: ``&`` stops at the first false term, so
+    # the whole-text object check only runs on rows whose fields match.
+    return holds(parsed, pattern) & is_object(text, parsed)
 
 
 def normal_form(text: Column) -> Column:

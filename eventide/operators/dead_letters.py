@@ -66,6 +66,38 @@ def dead_letter_lookup(dead_letters: DataFrame, payload: Column | str | None = N
     return nf.join(target, "_nf", "left_semi").select("id", "raw_json", "error_message", "received_at").orderBy("id")
 
 
+def write_digests(dead_letters: DataFrame, path: str) -> None:
+    """Store dead letters with ``digest``, which is equal for payloads that are equal as JSON.
+
+    Each payload is parsed once, here. Rows lie in the order of their digests,
+    with Bloom filters, so a lookup reads only the row groups that may match.
+    """
+    (
+        dead_letters.withColumn("digest", F.sha2(J.normal_form(F.col("raw_json")), 256))
+        .repartitionByRange("digest", "id")  # the id parts the copies of a frequent payload
+        .sortWithinPartitions("digest")
+        .write.option("parquet.bloom.filter.enabled#digest", "true")
+        .parquet(path)
+    )
+
+
+def payload_digest(spark: SparkSession, payload: str) -> str:
+    """The digest under which :func:`write_digests` stores payloads equal to this one."""
+    one = spark.createDataFrame([(payload,)], "payload string")
+    return one.select(F.sha2(J.normal_form(F.col("payload")), 256)).first()[0]
+
+
+def first_repeated(digested: DataFrame) -> str | None:
+    """The digest of the first payload stored more than once; if none is, of the smallest id. None for an empty table."""
+    groups = digested.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("rows"))
+    found = groups.orderBy((F.col("rows") > 1).desc(), "first").first()
+    return found and found.digest
+
+
+def with_digest(digested: DataFrame, digest: str | None) -> DataFrame:
+    return digested.where(F.col("digest") == F.lit(digest)).select("id", "raw_json", "error_message", "received_at").orderBy("id")
+
+
 def dead_letter_error_summary(dead_letters: DataFrame) -> DataFrame:
     """Rows per exact error message, distinct payload texts among them, and
     the first and last arrival. The distinct count is planned as a grouping

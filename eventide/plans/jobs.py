@@ -21,6 +21,8 @@ from ..operators import validate as V
 from ..operators.dimensions import load_sessions as load_sessions_op
 from ..operators.dimensions import load_users as load_users_op
 from ..operators.ingest import IngestRun, ingest_raw
+from ..operators.properties import errors_with_code as errors_with_code_op
+from ..operators.properties import read_property_table, write_property_table
 from ..operators.seed import seed_events as seed_events_op
 from ..operators.seed import seed_month_counts as seed_month_counts_op
 from ..operators.summary import refresh_summary, write_summary
@@ -241,8 +243,13 @@ def session_user_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- dead letters ----------------------------------------------------------
 
-def dead_letter_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return DL.dead_letter_lookup(Tables(spark, tables_dir).broken_events)
+def dead_letter_lookup(spark: SparkSession, tables_dir: str, payload: str | None = None) -> DataFrame:
+    """The stored dead letters equal as JSON to a payload, by default the first
+    repeated one, looked up by digest."""
+    path = f"{new_run_dir(spark, 'dead-letter-digests')}/dead-letters"
+    DL.write_digests(Tables(spark, tables_dir).broken_events, path)
+    digested = spark.read.parquet(path)
+    return DL.with_digest(digested, DL.first_repeated(digested) if payload is None else DL.payload_digest(spark, payload))
 
 
 def dead_letter_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -380,6 +387,13 @@ def layout_event_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_events_table(spark, path)
 
 
+def errors_with_code(spark: SparkSession, tables_dir: str, code: str = "500") -> DataFrame:
+    """The error events of one code, looked up where properties are stored by field."""
+    path = f"{new_run_dir(spark, 'properties')}/events"
+    write_property_table(Tables(spark, tables_dir).event_log, path)
+    return errors_with_code_op(read_property_table(spark, path), code)
+
+
 RETENTION_CUTOFF = datetime(2026, 2, 10, tzinfo=S.SAMPLE_AS_OF.tzinfo)
 
 RETENTION_DROP_MONTHS_SQL = """
