@@ -1,8 +1,7 @@
 """Reports kept up to date while events arrive as a stream.
 
-Each report is a stateful streaming aggregation without a watermark (late
-rows still update their group) whose result is published after every
-micro-batch under ``batch_id=N`` in a result folder. Writing a whole batch's
+Each report adds up all rows read so far, without a watermark (late rows still
+update their group). Its result is published after every micro-batch under ``batch_id=N`` in a result folder. Writing a whole batch's
 result under its own id makes a replayed batch overwrite, not duplicate, its
 output; the current result is the one of the largest batch id.
 """
@@ -132,6 +131,80 @@ def current_hourly_counts(result: Published) -> DataFrame:
     return result.latest().select("hour", "event_type", "total").orderBy("hour", "event_type")
 
 
+#: Parts in which the totals per user are stored; a batch rewrites those that hold users of its events.
+USER_PARTS = 64
+PART = "part int"
+TOTALS = "user_id string, country string, platform string, total_events long, error_count long"
+STANDINGS = f"{PART}, batch long, {TOTALS}, error_rate_pct double"
+
+
+@dataclass
+class UserTotals:
+    """Events and errors per user, kept up to date one micro-batch at a time.
+
+    Users are dealt over :data:`USER_PARTS` parts. A batch writes new totals for
+    the parts that it touches under its own id. Its standings, the ``k`` first
+    users of every part with the batch that wrote the part, carry the others
+    over, so the first ``k`` of all users are found without reading their totals.
+    A replayed batch starts from the standings before it and writes the same again;
+    what only earlier batches needed is removed, if this object wrote it.
+    """
+
+    spark: SparkSession
+    path: str
+    k: int
+
+    def __post_init__(self) -> None:
+        self.standings = Published(self.spark, f"{self.path}/standings")
+        self.own: set[int] = set()
+        self.replaced: dict[int, list[str]] = {}  # folders that a batch was the last to need
+
+    def _clean(self, batch_id: int) -> None:
+        for done in [i for i in self.replaced if i < batch_id]:
+            for folder in self.replaced.pop(done):
+                fs, path = hadoop_fs(self.spark, folder)
+                fs.delete(path, True)
+
+    def add(self, rates: DataFrame, batch_id: int) -> DataFrame:
+        """Add the counts of one batch, a row per user, and return the standings after it."""
+        self._clean(batch_id)
+        counts = rates.drop("error_rate_pct").withColumn("part", F.pmod(F.xxhash64("user_id"), F.lit(USER_PARTS)).cast("int"))
+        added_path = f"{self.path}/added/batch_id={batch_id}"
+        counts.write.mode("overwrite").parquet(added_path)
+        added = self.spark.read.schema(f"{TOTALS}, {PART}").parquet(added_path)
+        touched = [row.part for row in added.select("part").distinct().collect()]  # a part's number each
+        earlier = [i for i in self.standings.batch_ids() if i < batch_id][-1:]
+        before = self.spark.createDataFrame([], STANDINGS)
+        if earlier:
+            before = self.spark.read.schema(STANDINGS).parquet(f"{self.standings.path}/batch_id={earlier[0]}")
+        known = before.where(F.col("part").isin(touched)).select("part", "batch").distinct().collect()
+
+        root = f"{self.path}/totals"
+        folders = {f"{root}/batch_id={row.batch}/part={row.part}": row.batch for row in known}
+        rows = added
+        if folders:
+            stored = self.spark.read.schema(f"{TOTALS}, {PART}").option("basePath", root).parquet(*folders)
+            rows = added.unionByName(stored.select(added.columns))
+        summed = rows.groupBy("part", "user_id").agg(
+            *[F.first(c).alias(c) for c in ("country", "platform")],
+            *[F.sum(c).alias(c) for c in ("total_events", "error_count")],
+        )
+        new_path = f"{root}/batch_id={batch_id}"
+        summed.hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(new_path)
+
+        new = self.spark.read.schema(f"{TOTALS}, {PART}").parquet(new_path)
+        rated = new.withColumn("error_rate_pct", pct_half_up(F.col("error_count"), F.col("total_events")))
+        order = Window.partitionBy("part").orderBy(F.desc("error_rate_pct"), F.desc("total_events"), "user_id")
+        first = rated.withColumn("place", F.row_number().over(order)).where(F.col("place") <= self.k).drop("place")
+        kept = before.where(~F.col("part").isin(touched))
+        self.standings.write(kept.unionByName(first.withColumn("batch", F.lit(batch_id).cast("long"))), batch_id)
+        self.own.add(batch_id)
+        needed = [f for f, batch in folders.items() if batch in self.own]
+        needed += [f"{self.standings.path}/batch_id={i}" for i in earlier if i in self.own]
+        self.replaced[batch_id] = [*needed, added_path]
+        return self.spark.read.schema(STANDINGS).parquet(f"{self.standings.path}/batch_id={batch_id}")
+
+
 def stream_error_rate_top_users(
     spark: SparkSession,
     events: DataFrame,
@@ -143,19 +216,20 @@ def stream_error_rate_top_users(
 ) -> Published:
     """The k users with the highest error share over every row read so far.
 
-    The streaming state counts events and errors per session (a hot session
-    is one state row, combined map-side); after each micro-batch the
-    per-session totals are joined with the static sessions and users and
-    ranked exactly as the batch report does.
+    Each micro-batch is counted per session and user as the batch report does,
+    and added to stored totals, of which only the parts with users of the batch
+    are read and rewritten. Users and sessions are taken as they are when their
+    events arrive.
     """
     configure(spark)
     out = Published(spark, f"{state_dir}/result")
-    per_session = R.session_counts(events)
+    totals = UserTotals(spark, f"{state_dir}/users", k)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        out.write(R.rank_by_error_rate(R.rates_from_session_counts(batch, users, sessions), k), batch_id)
+        standings = totals.add(R.user_error_rates(users, sessions, batch), batch_id)
+        out.write(R.rank_by_error_rate(standings.drop("part", "batch"), k), batch_id)
 
-    _run(per_session.writeStream.outputMode("complete").foreachBatch(publish), f"{state_dir}/checkpoint", available_now)
+    _run(events.writeStream.foreachBatch(publish), f"{state_dir}/checkpoint", available_now)
     return out
 
 

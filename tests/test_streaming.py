@@ -88,6 +88,27 @@ def test_stream_report_restarts_without_double_counting(spark, tmp_path, sf001,
     assert spark_rows(SR.latest_events_by_type(result)) == spark_rows(R.events_by_type(read_table(spark, sf001, "event_log")))
 
 
+def test_user_totals_rewrite_touched_parts_and_survive_replays(spark, tmp_path):
+    users = spark.range(300).selectExpr("'u' || id AS user_id", "'KR' AS country", "'web' AS platform")
+    sessions = users.selectExpr("'s' || user_id AS session_id", "user_id")
+    rows = spark.range(3000).selectExpr(
+        "'su' || (id * id % 300) AS session_id", "IF(id % 7 = 0, 'error', 'click') AS event_type", "id"
+    )
+    batches = [rows.where("id < 1500"), rows.where("id = 1507"), rows.where("id >= 1500 AND id <> 1507"), rows.where("false")]
+    totals = SR.UserTotals(spark, str(tmp_path / "totals"), 10)
+    for batch_id, batch in enumerate(batches):
+        for _ in range(2):  # the second time as a replay
+            standings = totals.add(R.user_error_rates(users, sessions, batch), batch_id)
+        so_far = rows.where("false")
+        for earlier in batches[: batch_id + 1]:
+            so_far = so_far.union(earlier)
+        top = R.rank_by_error_rate(standings.drop("part", "batch"))
+        assert spark_rows(top) == spark_rows(R.error_rate_top_users(users, sessions, so_far))
+        written = [p.name for p in (tmp_path / f"totals/totals/batch_id={batch_id}").glob("part=*")]
+        assert len(written) == {1: 1, 3: 0}.get(batch_id, len(written))
+    assert len(list((tmp_path / "totals/standings").glob("batch_id=*"))) <= 2
+
+
 def test_batches_end_at_every_nth_position(spark):
     feed = spark.range(1000).selectExpr("id * id AS feed_offset", "id").repartition(7)
     positions = [i * i for i in range(1000)]
