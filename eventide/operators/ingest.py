@@ -21,6 +21,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ from .warehouse import Warehouse, months_in, write_events
 
 STATUSES = ("accepted", "invalid", "orphaned", "skipped")
 
+EVENT_KEY = ["event_month", "event_id", "occurred_at"]
+
 CLASSIFIED_COLUMNS = [
     "feed_offset", "received_at", "raw_json", "status", "event_id", "session_id", "user_id",
     "event_type", "occurred_at", "properties", "event_month", "error_message", "dead_letter_id", "fields",
@@ -47,13 +50,16 @@ def classify(
     key: str = "feed_offset",
     id_label: str = "event",
     months: list | None = None,
+    more_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Give each validated row a status, its final event columns and, when it
     is rejected, a dead-letter id, a message and the ``fields`` at fault.
 
     ``events`` is the stored events table; only the months in ``months`` are
-    read from it (all when None). ``validated_rows`` should be staged, as it is
-    read several times. ``key`` names its unique column.
+    read from it (all when None). ``more_keys``, made by :func:`laid_out_keys`,
+    holds the keys of stored events that are not in ``events``.
+    ``validated_rows`` should be staged, as it is read several times. ``key``
+    names its unique column.
     """
     has_id = F.coalesce(F.col("event_id"), digest_uuid(F.lit(id_label), F.col(key), F.col("raw_json")))
     rows = validated_rows.withColumns(
@@ -62,7 +68,10 @@ def classify(
             "event_month": F.when(F.col("valid"), month_start(F.col("occurred_at"))),
         }
     )
-    kept_out = _kept_out(rows.where("valid"), events, users, sessions, key, months)
+    stored_keys = [events.select(*EVENT_KEY)] + ([] if more_keys is None else [more_keys])
+    if months is not None:
+        stored_keys = [keys.where(F.col("event_month").isin(*months)) for keys in stored_keys]
+    kept_out = _kept_out(rows.where("valid"), stored_keys, users, sessions, key)
     invalid = F.concat(F.lit("invalid: "), F.array_join("error_fields", ", "))
     orphaned = F.concat(F.lit("orphan: "), F.array_join(F.transform("missing", lambda m: F.concat(F.lit("missing:"), m)), ", "))
     status = F.when(~F.col("valid"), "invalid").when(F.size("missing") > 0, "orphaned").when(F.col("missing").isNotNull(), "skipped")
@@ -77,25 +86,36 @@ def classify(
     )
 
 
-def _kept_out(valid: DataFrame, events: DataFrame, users: DataFrame, sessions: DataFrame, key: str, months: list | None) -> DataFrame:
+def laid_out_keys(events: DataFrame) -> DataFrame:
+    """The keys of stored events, dealt out and sorted as a join on them needs.
+
+    Kept on the executors' disks from first use until ``unpersist``, so that
+    many batches can be compared with a large table while only the keys of the
+    batch move.
+    """
+    parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = events.select(*EVENT_KEY).repartition(parts, *EVENT_KEY)
+    return keys.sortWithinPartitions(*EVENT_KEY).persist(StorageLevel.DISK_ONLY)
+
+
+def _kept_out(valid: DataFrame, stored_keys: list[DataFrame], users: DataFrame, sessions: DataFrame, key: str) -> DataFrame:
     """The valid rows that don't become events: ``key`` and ``missing``, the
     references that don't exist, or none of them where the event key is taken.
 
     Works on identifiers and times alone. Most rows pass, so what is joined
     back to the payloads is small.
     """
-    event_key = ["event_month", "event_id", "occurred_at"]
-    ids = valid.select(key, *event_key, "session_id", "user_id")
+    ids = valid.select(key, *EVENT_KEY, "session_id", "user_id")
     ids = flag_missing(flag_missing(ids, sessions, "session_id", "no_session"), users, "user_id", "no_user")
     missing = F.array_compact(F.array(F.when(F.col("no_session"), "session_id"), F.when(F.col("no_user"), "user_id")))
-    ids = ids.select(key, *event_key, missing.alias("missing"))
+    ids = ids.select(key, *EVENT_KEY, missing.alias("missing"))
     known = ids.where(F.size("missing") == 0)
-    if months is not None:
-        events = events.where(F.col("event_month").isin(*months))
     # The earliest row of each key wins unless the key is stored. Taking the
     # minimum per key folds a hot key inside each task; the winners then meet
     # the rows on their position, which spreads evenly.
-    winners = known.groupBy(*event_key).agg(F.min(key).alias(key)).join(events.select(*event_key), event_key, "left_anti")
+    winners = known.groupBy(*EVENT_KEY).agg(F.min(key).alias(key))
+    for keys in stored_keys:
+        winners = winners.join(keys, EVENT_KEY, "left_anti")
     beaten = known.join(winners, key, "left_anti")
     return ids.where(F.size("missing") > 0).unionByName(beaten).select(key, "missing")
 

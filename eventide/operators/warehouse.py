@@ -85,10 +85,18 @@ class Warehouse:
         stored = self._stored("web_sessions")
         return own if stored is None else stored.unionByName(own)
 
-    def events(self) -> DataFrame:
-        own = self._own("events", S.EVENTS, lambda p: read_events_table(self.spark, p))
+    def stored_events(self) -> DataFrame | None:
+        """The events stored before, which no run changes; None if the table under ``root`` holds them."""
         stored = None if self.owns_events else self._stored("event_log")
-        return own if stored is None else stored.select(*S.EVENT_COLUMNS).unionByName(own)
+        return None if stored is None else stored.select(*S.EVENT_COLUMNS)
+
+    def appended_events(self) -> DataFrame:
+        """The events table under ``root``."""
+        return self._own("events", S.EVENTS, lambda p: read_events_table(self.spark, p))
+
+    def events(self) -> DataFrame:
+        own, stored = self.appended_events(), self.stored_events()
+        return own if stored is None else stored.unionByName(own)
 
     def dead_letters(self) -> DataFrame:
         own = self._own("dead_letters", S.DEAD_LETTERS, lambda p: read_dead_letter_table(self.spark, p))

@@ -9,6 +9,7 @@ jobs use :data:`eventide.schema.SAMPLE_AS_OF` unless given another ``as_of``.
 
 from __future__ import annotations
 
+from contextlib import closing
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -517,8 +518,9 @@ def stream_ingest_bounded(
     ends = batch_ends(feed, batch_size or max(1, -(-rows // 10)))
     total = -(-rows // 4) if total is None else total
     runs = []
-    while (run := ingest.run_bounded(feed, ends, duration_s, total))["batches"]:
-        runs.append((len(runs) + 1, *run.values()))
+    with closing(ingest):
+        while (run := ingest.run_bounded(feed, ends, duration_s, total))["batches"]:
+            runs.append((len(runs) + 1, *run.values()))
     return spark.createDataFrame(runs, RUN_COLUMNS)
 
 

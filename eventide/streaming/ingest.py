@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..functions.columns import month_start
-from ..operators.ingest import IngestRun, classify, stage_validated, write_dead_letters
+from ..operators.ingest import IngestRun, classify, laid_out_keys, stage_validated, write_dead_letters
 from ..operators.warehouse import Warehouse, months_in, write_events
 from ..session import configure, path_exists
 from ..sources.feed import read_feed_ranges, rows_between
@@ -48,6 +48,8 @@ class StreamIngest:
     state_dir: str
     #: Rows of each micro-batch finished by this object, by what became of them.
     done: list[dict[str, int]] = field(default_factory=list)
+    #: Keys of the events stored before, laid out for the micro-batches of bounded runs.
+    stored_keys: DataFrame | None = None
 
     @property
     def checkpoint(self) -> str:
@@ -68,8 +70,10 @@ class StreamIngest:
         if not replayed:
             v = stage_validated(spark, batch, f"{self.state_dir}/validated/batch={batch_id}")
             months = months_in(v.where("valid").select(month_start(F.col("occurred_at")).alias("m")), "m")
-            wh = self.warehouse
-            classify(v, wh.events(), wh.users(), wh.sessions(), months=months).write.mode("overwrite").parquet(staged)
+            wh, keys = self.warehouse, self.stored_keys
+            events = wh.events() if keys is None else wh.appended_events()
+            classified = classify(v, events, wh.users(), wh.sessions(), months=months, more_keys=keys)
+            classified.write.mode("overwrite").parquet(staged)
         run = IngestRun(spark, staged)
         fresh = run.accepted()
         if replayed:
@@ -100,13 +104,19 @@ class StreamIngest:
         events or has taken ``duration_s``, or when the feed is used up; 0
         lifts either limit. A batch is always finished, and the next run takes
         up the one after it. Returns the run's number of batches and counts.
+
+        The keys of the events stored before are laid out once and serve later
+        runs too; :meth:`close` gives up their space.
         """
         started, first = time.monotonic(), len(self.done)
         stream = read_feed_ranges(self.spark, ends)
+        if self.stored_keys is None and (stored := self.warehouse.stored_events()) is not None:
+            self.stored_keys = laid_out_keys(stored)
 
         def process(batch: DataFrame, batch_id: int) -> None:
             for after, upto in batch.collect():  # one range
-                self.process(rows_between(feed, after, upto), batch_id)
+                # A range may lie in one or two files, so its rows are dealt out before they are validated.
+                self.process(rows_between(feed, after, upto).repartition("feed_offset"), batch_id)
 
         while True:
             before = len(self.done)
@@ -116,6 +126,12 @@ class StreamIngest:
             if len(self.done) == before or late or (total and run["accepted"] >= total):
                 return {"batches": len(self.done) - first, **run}
 
+    def close(self) -> None:
+        """Give up the space that bounded runs hold between their batches."""
+        if self.stored_keys is not None:
+            self.stored_keys.unpersist()
+            self.stored_keys = None
+
     def accepted(self) -> DataFrame:
         """Events this stream appended, with their feed positions. Events of a
         micro-batch that was staged but not yet written are left out."""

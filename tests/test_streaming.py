@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide import schema as S
+from eventide.operators.ingest import EVENT_KEY, laid_out_keys
 from eventide.operators.warehouse import Warehouse
 from eventide.plans import jobs
 from eventide.plans import reports as R
+from eventide.session import SESSION_SETTINGS
 from eventide.sources.feed import batch_ends
 from eventide.sources.tables import read_stream_table, read_table
 from eventide.streaming import reports as SR
@@ -148,6 +150,42 @@ def test_a_run_stops_when_its_time_is_up_and_the_next_goes_on(spark, tmp_path, s
     assert spark.read.parquet(again.staged_root).count() == feed.count()
 
 
+def test_bounded_batches_share_one_reading_of_the_stored_events(spark, tmp_path, sf0001, monkeypatch):
+    reads, stored = [], Warehouse._stored
+    monkeypatch.setattr(Warehouse, "_stored", lambda self, name: reads.append(name) or stored(self, name))
+    # So that a small batch is dealt out too.
+    monkeypatch.setitem(SESSION_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    wh = Warehouse.from_tables(spark, sf0001, str(tmp_path / "shared"))
+    ingest = StreamIngest(spark, wh, str(tmp_path / "shared-state"))
+    feed = read_table(spark, sf0001, "raw_events")
+    try:
+        ends = batch_ends(feed, -(-feed.count() // 3))
+        assert ingest.run_bounded(feed, ends, total=1)["batches"] == 1
+        assert ingest.run_bounded(feed, ends)["batches"] == 2
+        assert reads.count("event_log") == 1
+        keys = ingest.stored_keys
+        assert keys.storageLevel.useDisk
+        ingest.close()
+        assert not keys.storageLevel.useDisk
+        # The rows of a batch come from one file, and several tasks validate them.
+        assert feed.select(F.input_file_name()).distinct().count() == 1
+        assert len(list((tmp_path / "shared-state/validated/batch=0").glob("part-*"))) > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+
+
+def test_a_batch_meets_laid_out_keys_where_they_are(spark, sf001):
+    events = read_table(spark, sf001, "event_log")
+    stored = laid_out_keys(events.where("event_type <> 'click'"))
+    new = events.select(*EVENT_KEY).distinct().join(stored.hint("merge"), EVENT_KEY, "left_anti")
+    clicks = events.where("event_type = 'click'").select(*EVENT_KEY).distinct()
+    assert sorted(spark_rows(new)) == sorted(spark_rows(clicks.join(events.where("event_type <> 'click'"), EVENT_KEY, "left_anti")))
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    stored_side = plan.split("InMemoryTableScan")[0].split("FileScan")[-1]
+    assert "SortMergeJoin" in plan and "Exchange" not in stored_side and "Sort [" not in stored_side
+    stored.unpersist()
+
+
 def test_hourly_snapshots_do_not_pile_up(spark, tmp_path, sf001, split_feed):
     stream = read_stream_table(spark, split_feed, "event_log", max_files_per_trigger=1)
     result = SR.stream_hourly_counts(spark, stream, str(tmp_path / "hourly"))
